@@ -74,11 +74,18 @@ def join_fields(sep: str, *cols: Column | str) -> Column:
     return F.concat(*parts)
 
 
+# Unicode White_Space characters other than the no-break spaces U+00A0,
+# U+2007 and U+202F, as a regular-expression character class.
+BLANK_CHARS = ("[\\t\\n\\x0B\\f\\r \\x{85}\\x{1680}\\x{2000}-\\x{2006}"
+               "\\x{2008}-\\x{200A}\\x{2028}\\x{2029}\\x{205F}\\x{3000}]")
+
+
 def is_blank(c: Column | str) -> Column:
     """True for null, empty or white-space-only strings.
 
-    White space is any Unicode white space except the no-break spaces
-    (U+00A0, U+2007, U+202F), following ``Character.isWhitespace``.
+    White space is Unicode white space except the no-break spaces (see
+    :data:`BLANK_CHARS`); tabs and other separators count, so a plain
+    ``trim`` would not do.
     """
     c = _col(c)
-    return c.isNull() | ~c.rlike("\\P{javaWhitespace}")
+    return c.isNull() | c.rlike(f"\\A{BLANK_CHARS}*\\z")
