@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from weft.functions.avro_schema import Schema, SchemaError, nullable_branch, type_name
 
-_MAX_VARINT_BYTES = 10
-
 
 def _lit_hex_varint(n: int) -> str:
     z = (n << 1) ^ (n >> 63)
@@ -36,113 +34,146 @@ def _lit_hex_varint(n: int) -> str:
     return "".join(f"{b:02x}" for b in out)
 
 
-def zigzag(x: Column) -> Column:
-    """Zig-zag mapping of a signed long: 0, -1, 1, -2 ... -> 0, 1, 2, 3 ..."""
-    x = x.cast("bigint")
-    return F.shiftleft(x, 1).bitwiseXOR(F.shiftright(x, 63))
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
 
+def _sql_str(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def varint_hex(x: Column) -> Column:
-    """Hex text of the zig-zag variable-length encoding of an int or long.
 
-    Byte ``i`` holds bits ``7i..7i+6`` of the zig-zag value with the high bit
-    set when more bytes follow; bytes after the last non-zero group are
-    omitted (``concat_ws`` skips the null pieces).
+def _varint_sql(z: str, max_bytes: int) -> str:
+    """SQL text: hex of the variable-length encoding of the non-negative-as-unsigned long ``z``.
+
+    Byte ``i`` holds bits ``7i..7i+6`` with the high bit set when more bytes
+    follow; bytes after the last non-zero group are left out (``concat_ws``
+    skips nulls).
     """
-    z = zigzag(x)
     pieces = []
-    for i in range(_MAX_VARINT_BYTES):
-        group = F.shiftrightunsigned(z, 7 * i)
-        low = group.bitwiseAND(F.lit(0x7F))
-        if 7 * (i + 1) < 64:
-            more = F.shiftrightunsigned(z, 7 * (i + 1)) != 0
-            byte = F.when(more, low.bitwiseOR(F.lit(0x80))).otherwise(low)
+    for i in range(max_bytes):
+        group = f"shiftrightunsigned({z}, {7 * i})"
+        low = f"({group} & 127)"
+        if 7 * (i + 1) < 64 and i + 1 < max_bytes:
+            byte = f"if(shiftrightunsigned({z}, {7 * (i + 1)}) != 0, {low} | 128, {low})"
         else:
             byte = low
-        piece = F.lpad(F.hex(byte), 2, "0")
-        pieces.append(piece if i == 0 else F.when(group != 0, piece))
-    return F.concat_ws("", *pieces)
+        piece = f"lpad(hex({byte}), 2, '0')"
+        pieces.append(piece if i == 0 else f"if({group} != 0, {piece}, NULL)")
+    return f"concat_ws('', {', '.join(pieces)})"
+
 
+def zigzag_sql(x: str) -> str:
+    """SQL text of the zig-zag mapping of a signed long: 0, -1, 1, -2 -> 0, 1, 2, 3."""
+    return f"(shiftleft(CAST({x} AS BIGINT), 1) ^ shiftright(CAST({x} AS BIGINT), 63))"
+
+
+def varint_hex_sql(x: str, kind: str = "long") -> str:
+    """SQL text: hex of an Avro ``int``/``long``; ``kind='length'`` for a known non-negative int.
+
+    Values in -64..63 (lengths below 64) take a one-byte fast path, so the
+    general expression is only evaluated for larger values.
+    """
+    if kind == "length":
+        z = f"shiftleft(CAST({x} AS BIGINT), 1)"
+        return f"if({x} < 64, lpad(hex({z}), 2, '0'), {_varint_sql(z, 5)})"
+    z = zigzag_sql(x)
+    return (f"if(CAST({x} AS BIGINT) BETWEEN -64 AND 63, lpad(hex({z}), 2, '0'), "
+            f"{_varint_sql(z, 5 if kind == 'int' else 10)})")
 
-def _little_endian_hex(bits: Column, width: int) -> Column:
-    return F.concat(*[F.lpad(F.hex(F.shiftright(bits, 8 * k).bitwiseAND(F.lit(0xFF))), 2, "0")
-                      for k in range(width)])
 
+def _little_endian_sql(bits: str, width: int) -> str:
+    return "concat(" + ", ".join(
+        f"lpad(hex(shiftright({bits}, {8 * k}) & 255), 2, '0')" for k in range(width)) + ")"
 
-def _bytes_hex(b: Column) -> Column:
-    return F.concat(varint_hex(F.octet_length(b)), F.hex(b))
 
+def _bytes_hex_sql(b: str) -> str:
+    return f"concat({varint_hex_sql(f'octet_length({b})', 'length')}, hex({b}))"
 
-def _required(c: Column, hex_expr: Column, what: str) -> Column:
-    return F.when(c.isNull(), F.raise_error(F.lit(f"null value for non-null Avro {what}"))) \
-        .otherwise(hex_expr)
 
+def _required_sql(c: str, enc: str, what: str) -> str:
+    return f"if({c} IS NULL, raise_error({_sql_str('null value for non-null Avro ' + what)}), {enc})"
 
-def value_hex(node, c: Column, what: str = "value") -> Column:
-    """Hex text of the Avro binary encoding of column ``c`` under type ``node``."""
+
+def value_hex_sql(node, c: str, what: str = "value", depth: int = 0) -> str:
+    """SQL text: hex of the Avro binary encoding of SQL expression ``c`` under type ``node``."""
     nb = nullable_branch(node)
     if nb is not None:
         inner, null_index = nb
         if null_index is None:
-            return value_hex(inner, c, what)
+            return value_hex_sql(inner, c, what, depth)
         value_index = 1 - null_index
-        return F.when(c.isNull(), F.lit(_lit_hex_varint(null_index))).otherwise(
-            F.concat(F.lit(_lit_hex_varint(value_index)), value_hex(inner, c, what)))
+        return (f"if({c} IS NULL, '{_lit_hex_varint(null_index)}', "
+                f"concat('{_lit_hex_varint(value_index)}', {value_hex_sql(inner, c, what, depth)}))")
     t = type_name(node)
     if t == "null":
-        return F.lit("")
+        return "''"
     if t == "boolean":
-        enc = F.when(c, F.lit("01")).otherwise(F.lit("00"))
-    elif t in ("int", "long"):
-        enc = varint_hex(c)
+        enc = f"if({c}, '01', '00')"
+    elif t == "int":
+        enc = (f"if(CAST({c} AS BIGINT) BETWEEN -2147483648 AND 2147483647, {varint_hex_sql(c, t)}, "
+               f"raise_error({_sql_str('value out of Avro int range in ' + what)}))")
+    elif t == "long":
+        enc = varint_hex_sql(c, t)
     elif t == "float":
-        bits = F.java_method(F.lit("java.lang.Float"), F.lit("floatToRawIntBits"),
-                             c.cast("float")).cast("bigint")
-        enc = _little_endian_hex(bits, 4)
+        bits = f"CAST(java_method('java.lang.Float', 'floatToRawIntBits', CAST({c} AS FLOAT)) AS BIGINT)"
+        enc = _little_endian_sql(bits, 4)
     elif t == "double":
-        bits = F.java_method(F.lit("java.lang.Double"), F.lit("doubleToRawLongBits"),
-                             c.cast("double")).cast("bigint")
-        enc = _little_endian_hex(bits, 8)
+        bits = (f"CAST(java_method('java.lang.Double', 'doubleToRawLongBits', CAST({c} AS DOUBLE))"
+                " AS BIGINT)")
+        enc = _little_endian_sql(bits, 8)
     elif t == "string":
-        enc = _bytes_hex(c.cast("string"))
+        enc = _bytes_hex_sql(f"CAST({c} AS STRING)")
     elif t == "bytes":
-        enc = _bytes_hex(c.cast("binary"))
+        enc = _bytes_hex_sql(f"CAST({c} AS BINARY)")
     elif t == "fixed":
-        enc = F.when(F.octet_length(c) == node["size"], F.hex(c)).otherwise(
-            F.raise_error(F.lit(f"fixed {node['name']} needs {node['size']} bytes")))
+        msg = _sql_str(f"fixed {node['name']} needs {node['size']} bytes")
+        enc = f"if(octet_length({c}) = {node['size']}, hex({c}), raise_error({msg}))"
     elif t == "enum":
-        pos = F.array_position(F.array(*[F.lit(s) for s in node["symbols"]]), c)
-        enc = F.when(pos > 0, varint_hex(pos - 1)).otherwise(
-            F.raise_error(F.concat(F.lit("unknown enum symbol: "), c)))
-    elif t == "array":
-        items = F.transform(c, lambda e: value_hex(node["items"], e, "array item"))
-        enc = F.when(F.size(c) == 0, F.lit("00")).otherwise(
-            F.concat(varint_hex(F.size(c)), F.array_join(items, ""), F.lit("00")))
-    elif t == "map":
-        entries = F.transform(F.map_entries(c), lambda e: F.concat(
-            _bytes_hex(e["key"]), value_hex(node["values"], e["value"], "map value")))
-        enc = F.when(F.size(c) == 0, F.lit("00")).otherwise(
-            F.concat(varint_hex(F.size(c)), F.array_join(entries, ""), F.lit("00")))
+        symbols = ", ".join(_sql_str(x) for x in node["symbols"])
+        pos = f"array_position(array({symbols}), {c})"
+        enc = (f"if({pos} > 0, {varint_hex_sql(f'({pos} - 1)', 'int')}, "
+               f"raise_error(concat('unknown enum symbol: ', {c})))")
+    elif t in ("array", "map"):
+        v = f"e{depth}"
+        if t == "array":
+            item = value_hex_sql(node["items"], v, "array item", depth + 1)
+            items = f"transform({c}, {v} -> {item})"
+        else:
+            item = (f"concat({_bytes_hex_sql(f'{v}.key')}, "
+                    f"{value_hex_sql(node['values'], f'{v}.value', 'map value', depth + 1)})")
+            items = f"transform(map_entries({c}), {v} -> {item})"
+        enc = (f"if(size({c}) = 0, '00', concat({varint_hex_sql(f'size({c})', 'length')}, "
+               f"array_join({items}, ''), '00'))")
     elif t == "record":
-        enc = F.concat(*[value_hex(f["type"], c.getField(f["name"]), f"field {f['name']}")
-                         for f in node["fields"]]) if node["fields"] else F.lit("")
+        parts = [value_hex_sql(f["type"], f"{c}.{_q(f['name'])}", f"field {f['name']}", depth)
+                 for f in node["fields"]]
+        enc = f"concat({', '.join(parts)})" if parts else "''"
     else:
         raise SchemaError(f"unsupported type {t}")
-    return _required(c, enc, what)
+    return _required_sql(c, enc, what)
 
 
-def record_hex(schema: Schema, columns: dict[str, Column] | None = None) -> Column:
-    """Hex text of a whole record whose fields are columns of the same names."""
+def record_hex_sql(schema: Schema, columns: dict[str, str] | None = None) -> str:
+    """SQL text: hex of a whole record whose fields are SQL expressions (default: same-named columns)."""
     parts = []
     for f in schema.fields:
-        c = columns[f["name"]] if columns and f["name"] in columns else F.col(f["name"])
-        parts.append(value_hex(f["type"], c, f"field {f['name']}"))
-    return F.concat(*parts) if parts else F.lit("")
+        c = columns[f["name"]] if columns and f["name"] in columns else _q(f["name"])
+        parts.append(value_hex_sql(f["type"], c, f"field {f['name']}"))
+    return f"concat({', '.join(parts)})" if parts else "''"
+
 
+def record_hex(schema: Schema, columns: dict[str, str] | None = None) -> Column:
+    """Hex text of a whole record as a Column."""
+    return F.expr(record_hex_sql(schema, columns))
 
-def encode_record(schema: Schema, columns: dict[str, Column] | None = None) -> Column:
-    """Avro binary encoding (no header) of the record held in same-named columns."""
-    return F.unhex(record_hex(schema, columns))
+
+def encode_record(schema: Schema, columns: dict[str, str] | None = None) -> Column:
+    """Avro binary encoding (no header) of the record held in same-named columns.
+
+    ``columns`` maps field names to SQL expressions when the values live
+    elsewhere (for example ``{"emp_id": "_rec.emp_id"}``).
+    """
+    return F.expr(f"unhex({record_hex_sql(schema, columns)})")
 
 
 def frame_header_hex(schema_id: int) -> str:
@@ -151,9 +182,10 @@ def frame_header_hex(schema_id: int) -> str:
 
 
 def encode_framed(schema: Schema, schema_id: int,
-                  columns: dict[str, Column] | None = None) -> Column:
+                  columns: dict[str, str] | None = None) -> Column:
     """Registry-framed message: header followed by the Avro binary record."""
-    return F.unhex(F.concat(F.lit(frame_header_hex(schema_id)), record_hex(schema, columns)))
+    header = frame_header_hex(schema_id)
+    return F.expr(f"unhex(concat('{header}', {record_hex_sql(schema, columns)}))")
 
 
 def json_value(node, c: Column) -> Column:

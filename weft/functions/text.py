@@ -31,7 +31,11 @@ def split_fields(c: Column | str, sep: str) -> Column:
     """
     c = _col(c)
     quoted = re.escape(sep)
-    stripped = F.regexp_replace(c, f"(?:{quoted})+\\z", "")
+    if len(sep) == 1:
+        # A plain right trim of the separator character; no regex needed.
+        stripped = F.rtrim(c, F.lit(sep))
+    else:
+        stripped = F.regexp_replace(c, f"(?:{quoted})+\\z", "")
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
