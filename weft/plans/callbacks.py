@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import os
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,19 +39,24 @@ def map_rows_departments(spark: SparkSession, base_dir: str) -> DataFrame:
 class NumberFileClient:
     """A client that stores batches of integer lines in one file per task.
 
-    A batch holding a line that is not a strict 32-bit integer is refused
-    as a whole (``send`` raises), as a remote store refuses a bad request.
+    The file is named after the task's partition, so a retried task
+    rewrites the same file instead of adding a second one. A batch holding a
+    line that is not a strict 32-bit integer is refused as a whole
+    (``send`` raises), as a remote store refuses a bad request.
     """
 
     def __init__(self, folder: str):
         from pyarrow import fs
+        from pyspark import TaskContext
 
         if "://" in folder:
             self.fs, root = fs.FileSystem.from_uri(folder)
         else:
             self.fs, root = fs.LocalFileSystem(), os.path.abspath(folder)
         self.fs.create_dir(root, recursive=True)
-        self.out = self.fs.open_output_stream(f"{root}/part-{uuid.uuid4().hex}.txt")
+        ctx = TaskContext.get()
+        part = ctx.partitionId() if ctx else 0
+        self.out = self.fs.open_output_stream(f"{root}/part-{part:05d}.txt")
 
     def send(self, rows: list[dict]) -> None:
         lines = []
