@@ -143,7 +143,8 @@ def combine_by_key(df: DataFrame, key: str, value: str,
     combiners are shuffled, and ``merge_combiners`` joins the at most one
     combiner per task of each key. ``finish`` maps the final combiner to a
     value of ``result_type``. A key holding most rows therefore moves one
-    small combiner per task, not its rows.
+    small combiner per task, not its rows. Each task keeps one combiner per
+    distinct key it sees.
     """
     spark = df.sparkSession
     key_type = df.schema[key].dataType
@@ -166,14 +167,16 @@ def combine_by_key(df: DataFrame, key: str, value: str,
     final_schema = T.StructType([T.StructField(key, key_type), T.StructField("result", rtype)])
     final_arrow = to_arrow_schema(final_schema)
 
-    def final(table: pa.Table) -> pa.Table:
-        combiners = [pickle.loads(c) for c in table.column("combiner").to_pylist()]
-        merged = combiners[0]
-        for c in combiners[1:]:
-            merged = merge_combiners(merged, c)
-        return pa.Table.from_pylist([{key: table.column("key")[0].as_py(), "result": finish(merged)}],
-                                    schema=final_arrow)
+    def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged: dict = {}
+        for batch in batches:
+            keys = batch.column("key").to_pylist()
+            for k, raw in zip(keys, batch.column("combiner").to_pylist()):
+                c = pickle.loads(raw)
+                merged[k] = merge_combiners(merged[k], c) if k in merged else c
+        rows = [{key: k, "result": finish(c)} for k, c in merged.items()]
+        yield pa.RecordBatch.from_pylist(rows, schema=final_arrow)
 
     partials = df.select(key, value).mapInArrow(partial, partial_schema)
-    return partials.groupBy("key").applyInArrow(final, final_schema)
-
+    # All combiners of a key meet in one task: at most one per upstream task.
+    return partials.repartition("key").mapInArrow(final, final_schema)

@@ -126,7 +126,7 @@ def word_count_whitespace_tsv(spark: SparkSession, base_dir: str, output: str |
     counts = whitespace_counts(table(spark, base_dir, "text_lines"))
     result = counts.withColumn("line", join_fields("\t", "word", "n"))
     if output:
-        write_sorted_lines(result, "word", "line", output, num_files=num_files)
+        write_sorted_lines(result, "word", "line", output, num_files=num_files, unique_keys=True)
     return result
 
 

@@ -30,14 +30,22 @@ def write_lines(df: DataFrame, line: Column | str, path: str,
 
 
 def write_sorted_lines(df: DataFrame, key: str, line: Column | str, path: str,
-                       num_files: int | None = None, mode: str = "errorifexists") -> None:
+                       num_files: int | None = None, mode: str = "errorifexists",
+                       unique_keys: bool = False) -> None:
     """Write lines so that each key lands in exactly one file, each file sorted by key.
 
     Rows are hash-partitioned on ``key`` (one file per partition), then sorted
-    inside each partition by the key's bytes.
+    inside each partition by the key's bytes. With ``unique_keys`` (one row
+    per key, as after an aggregation) and no file count, the existing
+    partitioning is kept and no shuffle is added.
     """
     line_col = F.col(line) if isinstance(line, str) else line
-    parts = df.repartition(num_files, key) if num_files else df.repartition(key)
+    if num_files:
+        parts = df.repartition(num_files, key)
+    elif unique_keys:
+        parts = df
+    else:
+        parts = df.repartition(key)
     (parts.sortWithinPartitions(key)
           .select(line_col.alias("value"))
           .write.mode(mode).text(path))

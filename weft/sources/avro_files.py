@@ -24,10 +24,12 @@ import os
 import uuid
 from dataclasses import dataclass
 
+import pyarrow as pa
+
 from pyspark.sql.datasource import (
     DataSource,
+    DataSourceArrowWriter,
     DataSourceReader,
-    DataSourceWriter,
     InputPartition,
     WriterCommitMessage,
 )
@@ -207,7 +209,6 @@ class AvroContainerReader(DataSourceReader):
 
         fs_, _ = _filesystem(self.path)
         reader = avro_schema.parse(self.reader_json)
-        names = [f["name"] for f in reader.fields]
         with fs_.open_input_file(partition.path) as handle:
             head = _Stream(handle, 0, partition.size)
             meta, sync = read_header(head)
@@ -219,7 +220,7 @@ class AvroContainerReader(DataSourceReader):
             if not ok:
                 raise ValueError(f"reader schema cannot read {partition.path}: {why}")
             read_rec, resolve = _compile(writer.root), _resolver(reader.root, writer.root)
-            convert = [_python_converter(f["type"]) for f in reader.fields]
+            arrow_struct = _arrow_struct_of(reader)
             pos = head.pos if partition.start == 0 else self._next_sync(handle, partition, sync)
             if pos is None:
                 return
@@ -230,10 +231,14 @@ class AvroContainerReader(DataSourceReader):
                 if stream.read(SYNC_SIZE) != sync:
                     raise ValueError(f"sync marker mismatch in {partition.path}")
                 at = 0
+                records = []
                 for _ in range(count):
                     rec, at = read_rec(block, at)
-                    rec = resolve(rec)
-                    yield tuple(conv(rec[n]) for conv, n in zip(convert, names))
+                    records.append(resolve(rec))
+                if at != len(block):
+                    raise ValueError(f"block size mismatch in {partition.path}")
+                if records:
+                    yield pa.RecordBatch.from_struct_array(pa.array(records, type=arrow_struct))
 
     @staticmethod
     def _next_sync(handle, split: FileSplit, sync: bytes):
@@ -252,27 +257,15 @@ class AvroContainerReader(DataSourceReader):
         return None
 
 
-def _python_converter(node):
-    """Turn a decoded value into the Python value Spark expects for ``node``."""
-    from weft.functions.avro_schema import nullable_branch, type_name
+def _arrow_struct_of(schema):
+    """Arrow struct type of a record schema, as Spark reads it."""
+    from pyspark.sql.pandas.types import to_arrow_type
 
-    nb = nullable_branch(node)
-    if nb is not None:
-        return _python_converter(nb[0])
-    t = type_name(node)
-    if t == "map":
-        inner = _python_converter(node["values"])
-        return lambda v: None if v is None else {k: inner(x) for k, x in v}
-    if t == "array":
-        inner = _python_converter(node["items"])
-        return lambda v: None if v is None else [inner(x) for x in v]
-    if t == "record":
-        subs = [(f["name"], _python_converter(f["type"])) for f in node["fields"]]
-        return lambda v: None if v is None else tuple(c(v[n]) for n, c in subs)
-    return lambda v: v
+    from weft.functions import avro_schema
+    return to_arrow_type(avro_schema.struct_type(schema))
 
 
-class AvroContainerWriter(DataSourceWriter):
+class AvroContainerWriter(DataSourceArrowWriter):
     def __init__(self, options, overwrite: bool):
         self.path = options["path"]
         self.schema_json = options["schema"]
@@ -296,19 +289,20 @@ class AvroContainerWriter(DataSourceWriter):
         rows = 0
         with fs_.open_output_stream(target) as out:
             out.write(header_bytes(self.schema_json, sync))
-            block, size, count = [], 0, 0
-            for row in iterator:
-                rec = bytes(row[self.column])
-                block.append(rec)
-                size += len(rec)
-                count += 1
-                if count >= BLOCK_RECORDS or size >= BLOCK_BYTES:
-                    out.write(_zigzag_bytes(count) + _zigzag_bytes(size) + b"".join(block) + sync)
-                    rows += count
-                    block, size, count = [], 0, 0
-            if count:
-                out.write(_zigzag_bytes(count) + _zigzag_bytes(size) + b"".join(block) + sync)
-                rows += count
+            block, size = [], 0
+            for batch in iterator:
+                for rec in batch.column(self.column).to_pylist():
+                    if rec is None:
+                        raise ValueError("a record to write is null")
+                    block.append(rec)
+                    size += len(rec)
+                    if len(block) >= BLOCK_RECORDS or size >= BLOCK_BYTES:
+                        out.write(_block(block, size, sync))
+                        rows += len(block)
+                        block, size = [], 0
+            if block:
+                out.write(_block(block, size, sync))
+                rows += len(block)
         return AvroCommitMessage(file=target, name=name, rows=rows)
 
     def commit(self, messages):
@@ -325,6 +319,11 @@ class AvroContainerWriter(DataSourceWriter):
             fs_.delete_dir(self.staging)
 
 
+def _block(records: list[bytes], size: int, sync: bytes) -> bytes:
+    """One data block: record count, byte size, the records, the sync marker."""
+    return _zigzag_bytes(len(records)) + _zigzag_bytes(size) + b"".join(records) + sync
+
+
 def _exists(fs_, path: str) -> bool:
     from pyarrow import fs
     return fs_.get_file_info(path).type != fs.FileType.NotFound
