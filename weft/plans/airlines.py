@@ -12,6 +12,8 @@ nothing trimmed; lines with fewer than two fields are malformed and skipped.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from weft.operators.records import parse_pair_lines
 from weft.session import table
 from weft.sinks.files import write_lines
 
+log = logging.getLogger(__name__)
+
 _PAIRS_CTE = """
 WITH lf AS (SELECT string_split(regexp_replace(value, ',+$', ''), ',') AS f
             FROM country_city_lines WHERE value <> ''),
@@ -86,7 +90,9 @@ def _write_with_counts(result: DataFrame, line: str, output: str, spark: SparkSe
     write_lines(result, line, output)
     bad_right = city_airline(spark, base_dir).where("malformed").count()
     bad_left = country_city(spark, base_dir).where("malformed").count()
-    return {"malformed_left": bad_left, "malformed_right": bad_right}
+    counts = {"malformed_left": bad_left, "malformed_right": bad_right}
+    log.info("skipped malformed lines: %s", counts)
+    return counts
 
 
 def country_airline_map_side_join(spark: SparkSession, base_dir: str,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from weft.operators.records import parse_layout
 from weft.session import table
 from weft.sinks.files import write_lines, write_routed
 
+log = logging.getLogger(__name__)
+
 STRICT_INT_SQL_EXPR = ("CASE WHEN regexp_full_match(value, '[+-]?[0-9]+') "
                        "THEN TRY_CAST(value AS INTEGER) END")
 
@@ -87,7 +91,9 @@ def write_even_odd_lines(routed: DataFrame, output: str) -> dict[str, int]:
         F.count_if(F.col("route") == "odd").alias("odd"),
     )
     write_routed(observed, "route", output, line=F.col("number").cast("string"))
-    return {k: int(v) for k, v in obs.get.items()}
+    counts = {k: int(v) for k, v in obs.get.items()}
+    log.info("rows written per route: %s", counts)
+    return counts
 
 
 def route_counts(spark: SparkSession, base_dir: str) -> DataFrame:

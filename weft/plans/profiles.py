@@ -8,6 +8,8 @@ not trimmed.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from weft.session import table
 from weft.sinks.files import write_parquet
 from weft.sources.text import read_lines_recursive
 
+log = logging.getLogger(__name__)
+
 FAMILY = "general"
 FETCH_QUALIFIERS = ["col1", "col2", "col3"]
 
@@ -71,7 +75,9 @@ def write_fetched(cells: DataFrame, output: str) -> dict[str, int]:
     counted = cells.observe(obs, *[F.count_if(F.col("qualifier") == q).alias(q)
                                    for q in FETCH_QUALIFIERS])
     write_parquet(counted, output)
-    return {k: int(v) for k, v in obs.get.items()}
+    counts = {k: int(v) for k, v in obs.get.items()}
+    log.info("cells written per qualifier: %s", counts)
+    return counts
 
 
 def fetch_from_key_folders(spark: SparkSession, key_paths: str | list[str], rows: DataFrame,
