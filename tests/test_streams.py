@@ -43,12 +43,16 @@ def test_restart_resumes_without_loss_or_repeat(spark, sf001, scratch):
 
     run_until_caught_up(jobs.archive_values(stream(), root + "/archive", ck + "/a", 3))
     run_until_caught_up(jobs.upsert_key_ip(stream(), root + "/keyed", ck + "/k"))
+    folded = jobs.fold_key_ip(spark, root + "/keyed")
+    assert folded is not None
     # The same folder receives the rest of the topic, then both jobs restart.
     second.write.parquet(os.path.join(source, "b"))
     run_until_caught_up(jobs.archive_values(stream(), root + "/archive", ck + "/a", 3))
     run_until_caught_up(jobs.upsert_key_ip(stream(), root + "/keyed", ck + "/k"))
     assert_same(spark.read.text(root + "/archive"), sf001, messages.STREAM_ARCHIVE_SQL)
     assert_same(jobs.current_key_ip(spark, root + "/keyed"), sf001, messages.STREAM_IP_UPSERT_SQL)
+    assert jobs.fold_key_ip(spark, root + "/keyed") > folded
+    assert_same(jobs.current_key_ip(spark, root + "/keyed"), sf001, messages.STREAM_IP_UPSERT_SQL)
 
 
 def test_replayed_batch_changes_nothing(spark, scratch):

@@ -86,11 +86,61 @@ def upsert_key_ip(stream: DataFrame, root: str, checkpoint: str, available_now:
     return _start(writer, checkpoint, available_now, processing_time).start()
 
 
-def current_key_ip(spark, root: str) -> DataFrame:
-    """The keyed table: for each key, the ip of its winning message over all batches."""
+KEY_IP_ORDER = ["ts", "partition", "offset"]
+SNAPSHOTS = "snapshots"
+
+
+def _latest_snapshot(spark, root: str):
+    """The newest folded snapshot as ``(rows, through_batch)``, or ``None``."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        snaps = spark.read.parquet(f"{root}/{SNAPSHOTS}")
+    except AnalysisException:
+        return None
+    through = snaps.agg(F.max("through")).first()[0]
+    if through is None:
+        return None
+    return snaps.where(F.col("through") == through).drop("through"), int(through)
+
+
+def _winning_rows(spark, root: str, upto: int | None = None) -> DataFrame:
     updates = spark.read.parquet(f"{root}/{UPDATES}")
-    best = latest_per_key(updates.drop("batch_id"), "key", ["ts", "partition", "offset"])
-    return best.select("key", "ip")
+    snap = _latest_snapshot(spark, root)
+    if upto is not None:
+        updates = updates.where(F.col("batch_id") <= upto)
+    if snap is not None:
+        rows, through = snap
+        updates = updates.where(F.col("batch_id") > through).drop("batch_id").unionByName(rows)
+    else:
+        updates = updates.drop("batch_id")
+    return latest_per_key(updates, "key", KEY_IP_ORDER)
+
+
+def current_key_ip(spark, root: str) -> DataFrame:
+    """The keyed table: for each key, the ip of its winning message over all batches.
+
+    Reads the newest snapshot written by :func:`fold_key_ip` plus only the
+    batches after it (the batch folders are pruned by ``batch_id``).
+    """
+    return _winning_rows(spark, root).select("key", "ip")
+
+
+def fold_key_ip(spark, root: str) -> int | None:
+    """Fold all batches written so far into ``<root>/snapshots/through=N``.
+
+    The snapshot keeps the ordering columns, so later folds and reads merge
+    it with newer batches exactly. Returns ``N``, the last folded batch.
+    """
+    through = spark.read.parquet(f"{root}/{UPDATES}").agg(F.max("batch_id")).first()[0]
+    if through is None:
+        return None
+    snap = _latest_snapshot(spark, root)
+    if snap is not None and snap[1] >= through:
+        return snap[1]
+    _winning_rows(spark, root, upto=through).write.mode("overwrite") \
+        .parquet(f"{root}/{SNAPSHOTS}/through={through}")
+    return int(through)
 
 
 def ingest_framed(stream: DataFrame, schemas: DataFrame, reader: Schema, root: str,
