@@ -257,3 +257,10 @@ def test_read_files_written_by_avro_library(spark, scratch):
     back = read_avro_files(spark, path).collect()
     assert sorted((r.k, tuple(r.tags)) for r in back) == [(i, tuple(f"t{t}" for t in range(i % 3)))
                                                           for i in range(300)]
+
+
+def test_container_files_at_file_uri(spark, sf0001, scratch):
+    path = "file:" + os.path.join(scratch, "uri")
+    back = avro_records.avro_file_export(spark, sf0001, output=path)
+    assert back.count() == spark.read.parquet(os.path.join(sf0001, "employee_records.parquet")).count()
+    assert [f for f in os.listdir(os.path.join(scratch, "uri")) if f.endswith(".avro")]

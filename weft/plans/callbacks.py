@@ -3,7 +3,6 @@ per-key combiner."""
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,13 +45,11 @@ class NumberFileClient:
     """
 
     def __init__(self, folder: str):
-        from pyarrow import fs
         from pyspark import TaskContext
 
-        if "://" in folder:
-            self.fs, root = fs.FileSystem.from_uri(folder)
-        else:
-            self.fs, root = fs.LocalFileSystem(), os.path.abspath(folder)
+        from weft.session import filesystem_for
+
+        self.fs, root = filesystem_for(folder)
         self.fs.create_dir(root, recursive=True)
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0

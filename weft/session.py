@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import os
-import shutil
-import tempfile
 import threading
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +19,20 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def filesystem_for(path: str):
+    """``(pyarrow filesystem, path on it)`` for a local path, a ``file:`` URI or ``scheme://`` URI."""
+    from pyarrow import fs
+
+    if path.startswith("file:"):
+        local = path[len("file:"):]
+        while local.startswith("//"):
+            local = local[1:]
+        return fs.LocalFileSystem(), os.path.abspath(local)
+    if "://" in path:
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), os.path.abspath(path)
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -42,22 +56,37 @@ def new_work_path(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def _package_zip() -> bytes:
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, dirs, files in os.walk(pkg_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    return buf.getvalue()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make the ``weft`` package importable on Python workers.
 
     Python UDFs, Arrow UDFs and Python data sources refer to functions of this
     package by module name, so executors must be able to import it. The
-    package is zipped once per SparkContext and added with ``addPyFile``.
+    package is zipped in memory once per application, written to the shared
+    work folder and added with ``addPyFile``.
     """
     sc = spark.sparkContext
     key = sc.applicationId
     with _shipped_lock:
         if key in _shipped:
             return
-        pkg_dir = os.path.dirname(os.path.abspath(__file__))
-        staging = tempfile.mkdtemp(prefix="weft-pkg-")
-        archive = shutil.make_archive(
-            os.path.join(staging, "weft"), "zip", os.path.dirname(pkg_dir), "weft"
-        )
-        sc.addPyFile(archive)
+        target = f"{new_work_path(spark, 'package')}/weft.zip"
+        filesystem, path = filesystem_for(target)
+        filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        with filesystem.open_output_stream(path) as out:
+            out.write(_package_zip())
+        sc.addPyFile(target)
         _shipped.add(key)

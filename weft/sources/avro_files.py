@@ -42,10 +42,8 @@ BLOCK_BYTES = 1 << 20
 
 
 def _filesystem(path: str):
-    from pyarrow import fs
-    if "://" in path:
-        return fs.FileSystem.from_uri(path)
-    return fs.LocalFileSystem(), os.path.abspath(path)
+    from weft.session import filesystem_for
+    return filesystem_for(path)
 
 
 def _zigzag_bytes(n: int) -> bytes:
