@@ -18,6 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def _schema(schema: T.StructType | str, spark) -> T.StructType:
+    from weft.session import ship_package
+
+    ship_package(spark)
     if isinstance(schema, T.StructType):
         return schema
     return spark.createDataFrame([], schema).schema
@@ -68,6 +71,7 @@ def call_per_partition(df: DataFrame, open_client: Callable[[], Any], batch_size
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
+    _schema(REPORT_SCHEMA, df.sparkSession)
     arrow_schema = to_arrow_schema(REPORT_SCHEMA)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,6 +151,7 @@ def combine_by_key(df: DataFrame, key: str, value: str,
     distinct key it sees.
     """
     spark = df.sparkSession
+    _schema(T.StructType([]), spark)
     key_type = df.schema[key].dataType
     partial_schema = T.StructType([T.StructField("key", key_type),
                                    T.StructField("combiner", T.BinaryType())])

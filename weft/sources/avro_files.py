@@ -335,7 +335,10 @@ class AvroCommitMessage(WriterCommitMessage):
 
 
 def register(spark) -> None:
-    """Register the ``avro_container`` format with the session."""
+    """Register the ``avro_container`` format with the session (and ship the package)."""
+    from weft.session import ship_package
+
+    ship_package(spark)
     spark.dataSource.register(AvroContainerDataSource)
 
 
