@@ -89,3 +89,18 @@ def test_publish_framed(spark, sf0001, scratch):
     assert all(bytes(r.value)[:5].hex() == "0000000066" for r in back.collect())
     schema = employee_schema(spark, sf0001)
     assert schema.fields[0]["name"] == "emp_id"
+
+
+def test_several_batches_in_one_run(spark, sf001, scratch):
+    source = os.path.join(scratch, "topic")
+    msgs = spark.read.parquet(os.path.join(sf001, "messages.parquet"))
+    for part in range(3):
+        msgs.where(F.col("offset") % 3 == part).write.parquet(os.path.join(source, f"f{part}"))
+    stream = read_topic_stream(spark, source + "/*", "ip-events", max_files_per_trigger=1)
+    root = os.path.join(scratch, "keyed")
+    query = jobs.upsert_key_ip(stream, root, root + "/_ck")
+    run_until_caught_up(query)
+    batches = {r.batch_id for r in spark.read.parquet(root + "/updates").select("batch_id").distinct().collect()}
+    assert len(batches) >= 3
+    assert_same(jobs.current_key_ip(spark, root), sf001, messages.STREAM_IP_UPSERT_SQL)
+    assert_same(spark.read.text(root + "/archive").select("value"), sf001, messages.STREAM_ARCHIVE_SQL)
