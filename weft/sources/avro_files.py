@@ -229,14 +229,18 @@ class AvroContainerReader(DataSourceReader):
                 if stream.read(SYNC_SIZE) != sync:
                     raise ValueError(f"sync marker mismatch in {partition.path}")
                 at = 0
-                records = []
+                columns: dict[str, list] = {f.name: [] for f in arrow_struct}
                 for _ in range(count):
                     rec, at = read_rec(block, at)
-                    records.append(resolve(rec))
+                    rec = resolve(rec)
+                    for name, values in columns.items():
+                        values.append(rec[name])
                 if at != len(block):
                     raise ValueError(f"block size mismatch in {partition.path}")
-                if records:
-                    yield pa.RecordBatch.from_struct_array(pa.array(records, type=arrow_struct))
+                if count:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(columns[f.name], type=f.type) for f in arrow_struct],
+                        schema=pa.schema(list(arrow_struct)))
 
     @staticmethod
     def _next_sync(handle, split: FileSplit, sync: bytes):
