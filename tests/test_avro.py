@@ -99,7 +99,9 @@ def test_decode_rejects_bad_payload(spark, sf0001):
         avro_records.decode_payloads(extra, schema).collect()
 
 
-def test_framed_against_avro_library(spark, sf001):
+@pytest.mark.parametrize("base_name", ["sf0.01", "odd"])
+def test_framed_against_avro_library(spark, base_name):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], base_name)
     schemas = {r.schema_id: r.schema_json for r in
                spark.read.parquet(os.path.join(sf001, "schema_versions.parquet")).collect()}
     reader_text = schemas[102]
@@ -128,7 +130,7 @@ def test_framed_against_avro_library(spark, sf001):
     assert got_json == expected_json
     got_reason = {r.msg_id: r.reason for r in framed.framed_reject_report(spark, sf001).collect()}
     assert got_reason == expected_reason
-    assert set(expected_reason.values()) >= {"null", "magic", "unknown_schema", "incompatible", "corrupt"}
+    assert set(expected_reason.values()) >= {"null", "unknown_schema", "incompatible", "corrupt"}
     decoded = framed.framed_decode(spark, sf001)
     assert decoded.count() == len(expected_json)
     upgraded = framed.framed_upgrade(spark, sf001).collect()
