@@ -2,7 +2,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, spark_rows
 from weft.functions.text import split_fields, tokenize

@@ -8,8 +8,6 @@ array, each optional (a ``[null, T]`` union with default null).
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -165,7 +163,3 @@ def avro_file_ingest(spark: SparkSession, path: str, reader_schema_json: str) ->
 def grade_schema_text(spark: SparkSession, base_dir: str) -> str:
     """The newer Employee schema (with the optional ``grade`` field)."""
     return avro_schema_text(spark, base_dir, EMPLOYEE_WITH_GRADE_SCHEMA_ID)
-
-
-def schema_json(schema: Schema) -> str:
-    return json.dumps(schema.root)

@@ -19,7 +19,6 @@ schema (default: the writer schema of the first file).
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
 from dataclasses import dataclass
@@ -360,7 +359,3 @@ def read_avro_files(spark, path: str, reader_schema_json: str | None = None):
     if reader_schema_json:
         reader = reader.option("readerSchema", reader_schema_json)
     return reader.load(path)
-
-
-def schema_text(schema) -> str:
-    return json.dumps(schema.root) if hasattr(schema, "root") else schema

@@ -49,12 +49,6 @@ def parse_json_lines(lines: DataFrame, column: str = "value",
                          F.col(f"_j.{CORRUPT}").alias(corrupt))
 
 
-def json_objects(lines: DataFrame, fields: Sequence[str], column: str = "value") -> DataFrame:
-    """Only the lines that are JSON objects, with the named members as text."""
-    parsed = parse_json_lines(lines, column, fields=fields, corrupt="_bad")
-    return parsed.where(F.col("_bad").isNull()).drop("_bad")
-
-
 def read_json_files(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """JSON-lines files; a declared schema skips the inference pass."""
     reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
