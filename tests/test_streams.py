@@ -104,3 +104,14 @@ def test_several_batches_in_one_run(spark, sf001, scratch):
     assert len(batches) >= 3
     assert_same(jobs.current_key_ip(spark, root), sf001, messages.STREAM_IP_UPSERT_SQL)
     assert_same(spark.read.text(root + "/archive").select("value"), sf001, messages.STREAM_ARCHIVE_SQL)
+
+
+def test_dedup_state_stays_small(spark, sf001, scratch):
+    root = os.path.join(scratch, "arch")
+    stream = read_topic_stream(spark, sf001, "ip-events", file_glob="messages.parquet")
+    run_until_caught_up(jobs.archive_values(stream, root + "/data", root + "/ck", 2))
+    state = spark.read.format("statestore").load(root + "/ck")
+    sizes = [r.n for r in state.select(F.size("value.groupState.starts").alias("n")).collect()]
+    partitions = spark.read.parquet(os.path.join(sf001, "messages.parquet")) \
+        .where("topic = 'ip-events'").select("partition").distinct().count()
+    assert len(sizes) == partitions and sum(sizes) == partitions

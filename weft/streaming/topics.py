@@ -53,9 +53,15 @@ def read_topic_batch(spark: SparkSession, source: str, topic: str,
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Each message once, identified by ``(topic, partition, offset)``.
 
-    On a stream this keeps the identities seen so far in the state store
-    (no watermark, so late duplicates are still caught).
+    A batch is de-duplicated with ``dropDuplicates``. A stream keeps the
+    offsets it has seen as intervals per partition and offset bucket (see
+    :mod:`weft.streaming.dedup`), so its state follows the gaps in the
+    offsets rather than the number of messages; no watermark is used, so
+    late copies are still caught.
     """
+    if messages.isStreaming:
+        from weft.streaming.dedup import distinct_offsets
+        return distinct_offsets(messages)
     return messages.dropDuplicates(MESSAGE_ID)
 
 
