@@ -266,3 +266,14 @@ def test_container_files_at_file_uri(spark, sf0001, scratch):
     back = avro_records.avro_file_export(spark, sf0001, output=path)
     assert back.count() == spark.read.parquet(os.path.join(sf0001, "employee_records.parquet")).count()
     assert [f for f in os.listdir(os.path.join(scratch, "uri")) if f.endswith(".avro")]
+
+
+def test_unusable_registry_entry(spark, sf0001):
+    from weft.operators.framing import decode_frames
+    schema = employee_schema(spark, sf0001)
+    # Made-up registry: id 7 holds text that is not a schema.
+    registry_df = spark.createDataFrame([(7, "{not json")], "schema_id int, schema_json string")
+    msgs = spark.createDataFrame([(1, bytearray(bytes.fromhex("0000000007") + b"\x02")), (2, None)],
+                                 "msg_id bigint, payload binary")
+    got = {r.msg_id: (r.schema_id, r.reason) for r in decode_frames(msgs, registry_df, schema).collect()}
+    assert got == {1: (7, "incompatible"), 2: (None, "null")}
