@@ -44,3 +44,20 @@ def test_key_folders_with_subfolders(spark, tmp_path):
     assert got == [("k1", "col1", "v1"), ("k1", "col1", "v1")]
     with pytest.raises(Exception):
         fetch_from_key_folders(spark, [str(tmp_path / "missing")], rows).collect()
+
+
+def test_jobs_read_folders(spark, tmp_path, sf0001):
+    from weft.plans import airlines, numbers, profiles, store
+    _write(str(tmp_path / "air" / "a.txt"), ["Berlin,Tegel", "x"])
+    _write(str(tmp_path / "air" / "b.txt"), ["Berlin,Tegel"])
+    joined = airlines.country_airline_map_side_join(
+        spark, sf0001, side_files=[str(tmp_path / "air" / "a.txt"), str(tmp_path / "air" / "b.txt")])
+    assert all(r.airline == "Tegel" for r in joined.collect())
+    _write(str(tmp_path / "st" / "p.txt"), ["Ann,5"])
+    assert [tuple(r) for r in numbers.student_union(spark, sf0001, folders=[(str(tmp_path / "st"), "name,id")])
+            .collect()] == [("Ann", 5, "Ann\t5")]
+    _write(str(tmp_path / "keys" / "sub" / "k.txt"), ["7", "007", "x"])
+    store_rows = store.employee_store_lookup_nulls(spark, sf0001, key_paths=str(tmp_path / "keys" / "sub"))
+    assert sorted(r.emp_id for r in store_rows.collect()) == [7, 7]
+    cells = profiles.profile_fetch(spark, sf0001, key_paths=[str(tmp_path / "keys")])
+    assert all(r.row_key == "7" for r in cells.collect())

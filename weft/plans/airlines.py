@@ -76,9 +76,9 @@ def read_side_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     return parse_pair_lines(lines, "value", "city", "airline", keep=["source_file"])
 
 
-def _sides(spark: SparkSession, base_dir: str):
+def _sides(spark: SparkSession, base_dir: str, side_files: list[str] | None = None):
     left = country_city(spark, base_dir)
-    right = city_airline(spark, base_dir)
+    right = read_side_files(spark, side_files) if side_files else city_airline(spark, base_dir)
     good_left = left.where(~F.col("malformed")).select("country", "city")
     good_right = right.where(~F.col("malformed")).select("city", "airline")
     return good_left, good_right
@@ -96,13 +96,15 @@ def _write_with_counts(result: DataFrame, line: str, output: str, spark: SparkSe
 
 
 def country_airline_map_side_join(spark: SparkSession, base_dir: str,
-                                  output: str | None = None) -> DataFrame:
+                                  output: str | None = None,
+                                  side_files: list[str] | None = None) -> DataFrame:
     """Each valid left line times the distinct airlines of its city, as ``(country,airline)``.
 
-    The right side is merged over all side files, made distinct and
+    The right side is merged over all side files (the ``city_airline_lines``
+    table, or the text files listed in ``side_files``), made distinct and
     broadcast when its measured size allows; left lines keep their repeats.
     """
-    left, right = _sides(spark, base_dir)
+    left, right = _sides(spark, base_dir, side_files)
     joined = join_lookup_set(left, right, "city", "airline")
     result = joined.select("country", "airline", render_pair("country", "airline").alias("line"))
     if output:
@@ -111,9 +113,11 @@ def country_airline_map_side_join(spark: SparkSession, base_dir: str,
 
 
 def country_airline_side_file_join(spark: SparkSession, base_dir: str,
-                                   output: str | None = None) -> DataFrame:
-    """The map-side join written as ``country<TAB>airline`` lines."""
-    left, right = _sides(spark, base_dir)
+                                   output: str | None = None,
+                                   side_files: list[str] | None = None) -> DataFrame:
+    """The map-side join written as ``country<TAB>airline`` lines; ``side_files``
+    lists text side files to read instead of the ``city_airline_lines`` table."""
+    left, right = _sides(spark, base_dir, side_files)
     joined = join_lookup_set(left, right, "city", "airline")
     result = joined.select("country", "airline",
                            join_fields("\t", "country", "airline").alias("line"))

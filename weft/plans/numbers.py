@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weft.functions.numbers import parity, parse_int
 from weft.functions.text import join_fields
-from weft.operators.records import parse_layout
+from weft.operators.records import parse_layout, union_layouts
 from weft.session import table
 from weft.sinks.files import write_lines, write_routed
 
@@ -112,16 +112,21 @@ def route_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def student_union(spark: SparkSession, base_dir: str, output: str | None = None,
-                  rejects: str | None = None) -> DataFrame:
+                  rejects: str | None = None,
+                  folders: list[tuple[str, str]] | None = None) -> DataFrame:
     """Merge ``name,id`` and ``id,name`` student lines into one ``(name, id)`` list.
 
     Each row of ``student_lines`` carries the layout of the folder it came
-    from, so both folders are parsed in one scan without a shuffle. With
-    ``output``, ``name<TAB>id`` lines are written; with ``rejects``,
-    malformed lines are written apart.
+    from, so both folders are parsed in one scan without a shuffle; with
+    ``folders`` (``[(path, layout), ...]``) the text folders are read
+    instead. With ``output``, ``name<TAB>id`` lines are written; with
+    ``rejects``, malformed lines are written apart.
     """
-    lines = table(spark, base_dir, "student_lines")
-    parsed = parse_layout(lines, "value", F.col("layout"))
+    if folders:
+        parsed = read_student_folders(spark, folders)
+    else:
+        lines = table(spark, base_dir, "student_lines")
+        parsed = parse_layout(lines, "value", F.col("layout"))
     good = parsed.where(~F.col("malformed")).select(
         "name", "id", join_fields("\t", "name", "id").alias("line"))
     if output:
@@ -133,6 +138,5 @@ def student_union(spark: SparkSession, base_dir: str, output: str | None = None,
 
 def read_student_folders(spark: SparkSession, folders: list[tuple[str, str]]) -> DataFrame:
     """Read several text folders, each with its own layout, into ``(name, id, malformed, line)``."""
-    from weft.operators.records import union_layouts
     inputs = [(spark.read.text(path), layout) for path, layout in folders]
     return union_layouts(inputs, "value")

@@ -56,14 +56,21 @@ def _fetch(keys: DataFrame, rows: DataFrame) -> DataFrame:
     return fetch_cells(keys, "value", rows, "row_key", FAMILY, FETCH_QUALIFIERS)
 
 
-def profile_fetch(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+def profile_fetch(spark: SparkSession, base_dir: str, output: str | None = None,
+                  key_paths: str | list[str] | None = None, skip_bad_files: bool = False) -> DataFrame:
     """Non-blank ``col1``..``col3`` cells for the key lines of ``number_lines``.
 
     Key lines are row keys as written (not trimmed or parsed); empty lines
-    are skipped. With ``output`` the cells are written as Parquet while the
-    cells per qualifier are counted in the same pass.
+    are skipped. ``key_paths`` reads the key lines from text folders instead
+    (several roots, subfolders included; an unreadable file fails the job
+    unless ``skip_bad_files``). With ``output`` the cells are written as
+    Parquet while the cells per qualifier are counted in the same pass.
     """
-    cells = _fetch(table(spark, base_dir, "number_lines"), table(spark, base_dir, "profile_rows"))
+    rows = table(spark, base_dir, "profile_rows")
+    if key_paths:
+        cells = fetch_from_key_folders(spark, key_paths, rows, skip_bad_files)
+    else:
+        cells = _fetch(table(spark, base_dir, "number_lines"), rows)
     if output:
         write_fetched(cells, output)
     return cells

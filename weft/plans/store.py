@@ -14,6 +14,7 @@ from weft.functions.numbers import parse_int
 from weft.operators.keyed import lookup, upsert
 from weft.session import table
 from weft.sinks.files import write_lines, write_parquet
+from weft.sources.text import read_lines
 
 STRICT_INT = ("CASE WHEN regexp_full_match(value, '[+-]?[0-9]+') "
               "THEN TRY_CAST(value AS INTEGER) END")
@@ -69,20 +70,22 @@ def employee_store_upsert(spark: SparkSession, base_dir: str, output: str | None
     return result
 
 
-def _keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = table(spark, base_dir, "number_lines")
+def _keys(spark: SparkSession, base_dir: str, key_paths: str | list[str] | None = None) -> DataFrame:
+    lines = read_lines(spark, key_paths) if key_paths else table(spark, base_dir, "number_lines")
     return lines.select("value", parse_int("value").alias("key"))
 
 
 def employee_store_lookup(spark: SparkSession, base_dir: str, rejects: str | None = None,
-                          missing: str | None = None) -> DataFrame:
+                          missing: str | None = None,
+                          key_paths: str | list[str] | None = None) -> DataFrame:
     """Employee rows for the integer key lines found in the store.
 
-    Malformed lines and unknown keys give no row. With ``rejects`` the
-    malformed lines, and with ``missing`` the valid keys the store lacks,
-    are written apart as text.
+    Key lines come from ``number_lines`` or, with ``key_paths``, from text
+    files. Malformed lines and unknown keys give no row. With ``rejects``
+    the malformed lines, and with ``missing`` the valid keys the store
+    lacks, are written apart as text.
     """
-    keys = _keys(spark, base_dir)
+    keys = _keys(spark, base_dir, key_paths)
     valid = keys.where(F.col("key").isNotNull())
     store = table(spark, base_dir, "employee_store")
     found = lookup(valid, store, "key", "emp_id", ["emp_name", "emp_country"], on_missing="drop")
@@ -95,9 +98,10 @@ def employee_store_lookup(spark: SparkSession, base_dir: str, rejects: str | Non
 
 
 def employee_store_lookup_nulls(spark: SparkSession, base_dir: str,
-                                rejects: str | None = None) -> DataFrame:
+                                rejects: str | None = None,
+                                key_paths: str | list[str] | None = None) -> DataFrame:
     """One Employee row per valid key line; bins are null for keys the store lacks."""
-    keys = _keys(spark, base_dir)
+    keys = _keys(spark, base_dir, key_paths)
     store = table(spark, base_dir, "employee_store")
     found = lookup(keys.where(F.col("key").isNotNull()), store, "key", "emp_id",
                    ["emp_name", "emp_country"], on_missing="null")
