@@ -83,10 +83,31 @@ def test_framed_stream_matches_batch(spark, sf001):
 
 def test_publish_framed(spark, sf0001, scratch):
     target = os.path.join(scratch, "topic")
-    msgs = messages.stream_publish_framed(spark, sf0001, target=target)
+    msgs = messages.stream_publish_framed(spark, sf0001, target=target, topic="employees-framed")
     back = spark.read.parquet(target)
-    assert spark_rows(back) == spark_rows(msgs)
+    assert spark_rows(back.select("key", "value")) == spark_rows(msgs)
     assert all(bytes(r.value)[:5].hex() == "0000000066" for r in back.collect())
+    streamed = read_topic_stream(spark, target, "employees-framed", value_type="BINARY")
+    out = os.path.join(scratch, "copy")
+    run_until_caught_up(jobs.copy_topic(streamed, out + "/data", out + "/ck"))
+    assert spark.read.parquet(out + "/data").count() == msgs.count()
+
+
+def test_publish_then_stream_upsert(spark, sf0001, scratch):
+    target = os.path.join(scratch, "topic")
+    published = messages.stream_publish(spark, sf0001, target=target, topic="employees")
+    messages.stream_publish(spark, sf0001, target=target, topic="employees")
+    ids = spark.read.parquet(target).select("partition", "offset")
+    assert ids.distinct().count() == ids.count() == 2 * published.count()
+    root = os.path.join(scratch, "keyed")
+    stream = read_topic_stream(spark, target, "employees")
+    run_until_caught_up(jobs.upsert_key_ip(stream, root, root + "/_ck"))
+    got = spark_rows(jobs.current_key_ip(spark, root))
+    store = spark.read.parquet(os.path.join(sf0001, "employee_store.parquet")).where("emp_name IS NOT NULL")
+    want = spark_rows(store.selectExpr("CAST(emp_id AS STRING) AS key",
+                                       "element_at(split(emp_name, ','), 1) AS ip")
+                      .where("ip <> '' OR ip IS NULL"))
+    assert got == want
     schema = employee_schema(spark, sf0001)
     assert schema.fields[0]["name"] == "emp_id"
 

@@ -17,8 +17,8 @@ from weft.functions.avro_encode import encode_framed
 from weft.plans.employees import EMPLOYEE_SCHEMA_ID, employee_schema
 from weft.session import new_work_path, table
 from weft.streaming import jobs
-from weft.streaming.topics import distinct_messages, parse_key_ip, read_topic_batch, \
-    read_topic_stream, run_until_caught_up
+from weft.streaming.topics import distinct_messages, parse_key_ip, publish_to_folder, \
+    read_topic_batch, read_topic_stream, run_until_caught_up
 
 IP_EVENTS = "ip-events"
 DEFAULT_ARCHIVE_WRITERS = 4
@@ -104,7 +104,7 @@ def _publish(messages: DataFrame, target: str | None, kafka_options: dict | None
     if kafka_options is not None:
         (messages.write.format("kafka").options(**kafka_options).option("topic", topic).save())
     elif target:
-        messages.write.mode("append").parquet(target)
+        publish_to_folder(messages, target, topic or "employees")
 
 
 def stream_publish(spark: SparkSession, base_dir: str, target: str | None = None,

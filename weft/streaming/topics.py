@@ -13,9 +13,15 @@ MESSAGE_SCHEMA = ("topic STRING, partition INT, offset BIGINT, key STRING, value
 MESSAGE_ID = ["topic", "partition", "offset"]
 
 
+def message_schema(value_type: str = "STRING") -> str:
+    """Declared schema of message files; ``value_type`` is STRING or BINARY."""
+    return MESSAGE_SCHEMA.replace("value STRING", f"value {value_type}")
+
+
 def read_topic_stream(spark: SparkSession, source: str, topic: str, file_glob: str | None = None,
                       kafka_options: dict[str, str] | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      value_type: str = "STRING") -> DataFrame:
     """Stream the records of one topic from the earliest offset.
 
     With ``kafka_options`` (at least ``kafka.bootstrap.servers``) the
@@ -33,7 +39,7 @@ def read_topic_stream(spark: SparkSession, source: str, topic: str, file_glob: s
                           F.col("key").cast("string").alias("key"),
                           F.col("value").cast("string").alias("value"),
                           F.col("timestamp").alias("ts"))
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(message_schema(value_type))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -41,6 +47,31 @@ def read_topic_stream(spark: SparkSession, source: str, topic: str, file_glob: s
     return reader.parquet(source).where(F.col("topic") == topic)
 
 
+def publish_to_folder(messages: DataFrame, folder: str, topic: str, partitions: int = 12) -> None:
+    """Append ``(key, value)`` messages to a topic folder that :func:`read_topic_stream` reads.
+
+    Each message gets the topic, a partition chosen by hashing its key
+    (null keys spread round-robin by row position), an offset that is unique
+    and increasing within the write, offset past every offset already in
+    the folder, and the publish time. Offsets are not dense.
+    """
+    from pyspark.errors import AnalysisException
+
+    spark = messages.sparkSession
+    try:
+        done = spark.read.parquet(folder).agg(F.max("offset")).first()[0]
+    except AnalysisException:
+        done = None
+    base = 0 if done is None else int(done) + 1
+    row_id = F.monotonically_increasing_id()
+    part = F.when(F.col("key").isNull(), F.pmod(row_id, F.lit(partitions)).cast("int")) \
+        .otherwise(F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
+    out = messages.select(F.lit(topic).alias("topic"), part.alias("partition"),
+                          (row_id + F.lit(base)).alias("offset"), "key", "value",
+                          F.current_timestamp().alias("ts"))
+    out.write.mode("append").parquet(folder)
+
+
 def read_topic_batch(spark: SparkSession, source: str, topic: str,
                      file_glob: str | None = None) -> DataFrame:
     """The same records as :func:`read_topic_stream`, read once as a batch."""
