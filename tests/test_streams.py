@@ -23,6 +23,8 @@ def test_stream_oracles(spark, sf001):
     assert_same(messages.stream_ip_upsert(spark, sf001), sf001, messages.STREAM_IP_UPSERT_SQL)
     assert_same(messages.stream_ip_rejects(spark, sf001), sf001, messages.STREAM_IP_REJECTS_SQL)
     assert_same(messages.stream_publish(spark, sf001), sf001, messages.STREAM_PUBLISH_SQL)
+    assert_same(messages.stream_ip_upsert_with_retries(spark, sf001), sf001,
+                messages.STREAM_IP_UPSERT_WITH_RETRIES_SQL)
 
 
 def test_odd_tables(spark, odd_dir):

@@ -21,6 +21,7 @@ from weft.streaming.topics import distinct_messages, parse_key_ip, publish_to_fo
     read_topic_batch, read_topic_stream, run_until_caught_up
 
 IP_EVENTS = "ip-events"
+IP_EVENTS_RETRY = "ip-events-retry"
 DEFAULT_ARCHIVE_WRITERS = 4
 FRAMED_SCHEMA = "msg_id BIGINT, payload BINARY, ts TIMESTAMP"
 
@@ -43,6 +44,19 @@ ranked AS (SELECT key, ip, row_number() OVER (PARTITION BY key ORDER BY ts DESC,
 SELECT key, ip FROM ranked WHERE rn = 1
 """
 
+STREAM_IP_UPSERT_WITH_RETRIES_SQL = """
+WITH m AS (SELECT DISTINCT topic, partition, "offset", key, value, ts FROM messages
+           WHERE topic IN ('ip-events', 'ip-events-retry')),
+f AS (SELECT topic, partition, "offset", ts,
+             CASE WHEN value = '' THEN [''] ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS f
+      FROM m WHERE value IS NOT NULL),
+ok AS (SELECT f[1] AS key, f[2] AS ip, ts, partition, "offset", topic FROM f
+       WHERE len(f) >= 2 AND f[1] <> ''),
+ranked AS (SELECT key, ip, row_number() OVER (PARTITION BY key ORDER BY ts DESC, partition DESC,
+                                                   "offset" DESC, topic DESC) AS rn FROM ok)
+SELECT key, ip FROM ranked WHERE rn = 1
+"""
+
 STREAM_IP_REJECTS_SQL = f"""
 WITH m AS ({_IP_EVENTS}),
 f AS (SELECT partition, "offset", value, CASE WHEN value IS NULL THEN NULL ELSE {_FIELDS} END AS f FROM m)
@@ -92,6 +106,20 @@ def stream_ip_upsert(spark: SparkSession, base_dir: str, output: str | None = No
     return jobs.current_key_ip(spark, root)
 
 
+def stream_ip_upsert_with_retries(spark: SparkSession, base_dir: str,
+                                  output: str | None = None) -> DataFrame:
+    """Latest ip per key over ``ip-events`` and its retry topic ``ip-events-retry``.
+
+    Retried deliveries are ordinary messages of a second topic; both topics
+    are read as one stream, each message once, and a key's winner is the
+    message with the latest ``ts`` whichever topic carried it.
+    """
+    root = output or new_work_path(spark, "ip-upsert-retries")
+    stream = read_topic_stream(spark, base_dir, [IP_EVENTS, IP_EVENTS_RETRY], file_glob="messages.parquet")
+    run_until_caught_up(jobs.upsert_key_ip(stream, root, f"{root}/_checkpoint"))
+    return jobs.current_key_ip(spark, root)
+
+
 def stream_ip_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """``ip-events`` messages whose value is not a valid ``key,ip``, with the reason."""
     messages = distinct_messages(read_topic_batch(spark, base_dir, IP_EVENTS, "messages.parquet"))

@@ -11,6 +11,9 @@ from weft.operators.aggregates import latest_per_key
 from weft.operators.framing import decode_frames
 from weft.streaming.topics import distinct_messages, parse_key_ip
 
+# Winning message per key: latest ts, then partition, offset and topic.
+KEY_IP_ORDER = ["ts", "partition", "offset", "topic"]
+
 UPDATES = "updates"
 ARCHIVE = "archive"
 REJECTS = "rejects"
@@ -59,14 +62,14 @@ def write_key_ip_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     batch = batch.persist()
     try:
         key, ip, reason = parse_key_ip("value")
-        parsed = batch.select("partition", "offset", "ts", "value",
+        parsed = batch.select("topic", "partition", "offset", "ts", "value",
                               key.alias("key"), ip.alias("ip"), reason.alias("reason"))
-        good = parsed.where(F.col("reason").isNull()).select("key", "ip", "ts", "partition", "offset")
-        latest_per_key(good, "key", ["ts", "partition", "offset"]) \
+        good = parsed.where(F.col("reason").isNull()).select("key", "ip", *KEY_IP_ORDER)
+        latest_per_key(good, "key", KEY_IP_ORDER) \
             .write.mode("overwrite").parquet(_batch_path(root, UPDATES, batch_id))
         batch.where(F.col("value").isNotNull()).select("value") \
             .write.mode("overwrite").text(_batch_path(root, ARCHIVE, batch_id))
-        parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason") \
+        parsed.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "value", "reason") \
             .write.mode("overwrite").parquet(_batch_path(root, REJECTS, batch_id))
     finally:
         batch.unpersist()
@@ -86,7 +89,6 @@ def upsert_key_ip(stream: DataFrame, root: str, checkpoint: str, available_now:
     return _start(writer, checkpoint, available_now, processing_time).start()
 
 
-KEY_IP_ORDER = ["ts", "partition", "offset"]
 SNAPSHOTS = "snapshots"
 
 

@@ -18,11 +18,17 @@ def message_schema(value_type: str = "STRING") -> str:
     return MESSAGE_SCHEMA.replace("value STRING", f"value {value_type}")
 
 
-def read_topic_stream(spark: SparkSession, source: str, topic: str, file_glob: str | None = None,
+def _topic_filter(topic: str | list[str]) -> Column:
+    topics = [topic] if isinstance(topic, str) else list(topic)
+    return F.col("topic").isin(topics)
+
+
+def read_topic_stream(spark: SparkSession, source: str, topic: str | list[str],
+                      file_glob: str | None = None,
                       kafka_options: dict[str, str] | None = None,
                       max_files_per_trigger: int | None = None,
                       value_type: str = "STRING") -> DataFrame:
-    """Stream the records of one topic from the earliest offset.
+    """Stream the records of one topic (or a list of topics) from the earliest offset.
 
     With ``kafka_options`` (at least ``kafka.bootstrap.servers``) the
     Kafka source is used and ``source`` is ignored; key and value are cast
@@ -32,7 +38,7 @@ def read_topic_stream(spark: SparkSession, source: str, topic: str, file_glob: s
     """
     if kafka_options is not None:
         raw = (spark.readStream.format("kafka")
-               .option("subscribe", topic)
+               .option("subscribe", topic if isinstance(topic, str) else ",".join(topic))
                .option("startingOffsets", "earliest")
                .options(**kafka_options).load())
         return raw.select("topic", "partition", "offset",
@@ -44,7 +50,7 @@ def read_topic_stream(spark: SparkSession, source: str, topic: str, file_glob: s
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source).where(F.col("topic") == topic)
+    return reader.parquet(source).where(_topic_filter(topic))
 
 
 def publish_to_folder(messages: DataFrame, folder: str, topic: str, partitions: int = 12) -> None:
@@ -72,13 +78,13 @@ def publish_to_folder(messages: DataFrame, folder: str, topic: str, partitions:
     out.write.mode("append").parquet(folder)
 
 
-def read_topic_batch(spark: SparkSession, source: str, topic: str,
+def read_topic_batch(spark: SparkSession, source: str, topic: str | list[str],
                      file_glob: str | None = None) -> DataFrame:
     """The same records as :func:`read_topic_stream`, read once as a batch."""
     reader = spark.read.schema(MESSAGE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(source).where(F.col("topic") == topic)
+    return reader.parquet(source).where(_topic_filter(topic))
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
