@@ -277,3 +277,31 @@ def test_unusable_registry_entry(spark, sf0001):
                                  "msg_id bigint, payload binary")
     got = {r.msg_id: (r.schema_id, r.reason) for r in decode_frames(msgs, registry_df, schema).collect()}
     assert got == {1: (7, "incompatible"), 2: (None, "null")}
+
+
+def test_other_avro_types(spark):
+    text = json.dumps({"type": "record", "name": "R", "fields": [
+        {"name": "f", "type": "float"}, {"name": "d", "type": "double"},
+        {"name": "b", "type": "boolean"},
+        {"name": "e", "type": {"type": "enum", "name": "E", "symbols": ["A", "B", "C"]}},
+        {"name": "x", "type": "bytes"},
+        {"name": "n", "type": {"type": "record", "name": "N", "fields": [
+            {"name": "a", "type": ["null", "int"], "default": None}]}}]})
+    schema = avro_schema.parse(text)
+    df = spark.createDataFrame(
+        [(1.5, -2.25, True, "C", bytearray(b"\x00\xff"), (7,)), (0.0, 1e300, False, "A", bytearray(b""), (None,))],
+        "f float, d double, b boolean, e string, x binary, n struct<a:int>")
+    from weft.functions.avro_decode import RecordDecoder
+    decoder = RecordDecoder(schema, schema)
+    got = []
+    for r in df.select(encode_record(schema).alias("p"), avro_json(schema).alias("j")).collect():
+        payload = bytes(r.p)
+        assert _canon_json(_java_json(spark, payload, text, text)) == _canon_json(r.j)
+        got.append(decoder.decode(payload))
+    assert got == [{"f": 1.5, "d": -2.25, "b": True, "e": "C", "x": b"\x00\xff", "n": {"a": 7}},
+                   {"f": 0.0, "d": 1e300, "b": False, "e": "A", "x": b"", "n": {"a": None}}]
+    bad = spark.createDataFrame([("Z",)], "e string")
+    enum_only = avro_schema.parse({"type": "record", "name": "Q", "fields": [
+        {"name": "e", "type": {"type": "enum", "name": "E2", "symbols": ["A"]}}]})
+    with pytest.raises(Exception):
+        bad.select(encode_record(enum_only)).collect()

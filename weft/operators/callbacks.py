@@ -68,6 +68,10 @@ def call_per_partition(df: DataFrame, open_client: Callable[[], Any], batch_size
     batch is counted and the task goes on; with ``'fail'`` the task fails
     (and Spark retries it). Returns one report row per task: rows sent,
     batches, failed batches, and open/close counts.
+
+    A retried or speculative task sends its batches again, so delivery is
+    at least once; clients should make their writes idempotent (keyed puts,
+    or one output per task partition as ``NumberFileClient`` does).
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
