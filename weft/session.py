@@ -43,7 +43,11 @@ def work_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        try:
+            configured = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            # A Spark Connect session has no SparkContext; only the setting counts.
+            configured = None
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for job outputs"
@@ -78,8 +82,11 @@ def ship_package(spark: SparkSession) -> None:
     package is zipped in memory once per application, written to the shared
     work folder and added with ``addPyFile``.
     """
-    sc = spark.sparkContext
-    key = sc.applicationId
+    try:
+        sc = spark.sparkContext
+        key = sc.applicationId
+    except Exception:
+        sc, key = None, f"connect-{id(spark)}"
     with _shipped_lock:
         if key in _shipped:
             return
@@ -88,5 +95,8 @@ def ship_package(spark: SparkSession) -> None:
         filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
         with filesystem.open_output_stream(path) as out:
             out.write(_package_zip())
-        sc.addPyFile(target)
+        if sc is not None:
+            sc.addPyFile(target)
+        else:
+            spark.addArtifacts(path, pyfile=True)
         _shipped.add(key)
