@@ -178,12 +178,15 @@ def test_json_to_avro(spark, sf001, scratch):
         (2, '{"emp_name":"a","emp_country":"DE","bonus":null,"subordinates":null,"departments":null}'),
         (3, '{"emp_id":3,"emp_name":"a","emp_country":"DE","bonus":{"long":5},"subordinates":null,"departments":null}'),
         (4, 'not json'),
+        (5, '{"emp_id":5,"emp_name":7,"emp_country":"DE","bonus":null,"subordinates":null,"departments":null}'),
+        (6, '{"emp_id":6,"emp_name":"a","emp_country":"DE","bonus":{"long":"9"},"subordinates":null,'
+            '"departments":null}'),
     ], "emp_id long, json string")
     out = os.path.join(scratch, "rejected")
     ok = avro_records.json_to_avro(bad, schema, rejects=out).collect()
     assert [r.emp_id for r in ok] == [3]
     assert bytes(ok[0].payload).hex() == "060261044445020a0000"
-    assert sorted(r.emp_id for r in spark.read.parquet(out).collect()) == [1, 2, 4]
+    assert sorted(r.emp_id for r in spark.read.parquet(out).collect()) == [1, 2, 4, 5, 6]
 
 
 def test_avro_to_json(spark, sf0001):

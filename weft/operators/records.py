@@ -21,11 +21,13 @@ def parse_pair_lines(df: DataFrame, column: str, first: str, second: str,
     fields gets ``malformed = true`` and null fields. ``keep`` names input
     columns carried along.
     """
-    parts = split_fields(column, sep)
+    split = df.select(*keep, F.col(column).alias("_line"),
+                      evaluate_once(split_fields(column, sep)).alias("_parts"))
+    parts = F.col("_parts")
     ok = F.size(parts) >= 2
-    return df.select(
+    return split.select(
         *keep,
-        F.col(column).alias("_line"),
+        "_line",
         F.when(ok, F.get(parts, 0)).alias(first),
         F.when(ok, F.get(parts, 1)).alias(second),
         (~ok).alias("malformed"),
@@ -45,13 +47,14 @@ def parse_layout(df: DataFrame, column: str, layout: Column | str) -> DataFrame:
     unknown layout, the row is malformed.
     """
     lay = F.lit(layout) if isinstance(layout, str) else layout
-    parts = split_fields(column, sep=",")
+    split = df.select(F.col(column).alias("line"), lay.alias("_layout"),
+                      evaluate_once(split_fields(column, sep=",")).alias("_parts"))
+    parts, lay = F.col("_parts"), F.col("_layout")
     two = F.size(parts) >= 2
     f0, f1 = F.get(parts, 0), F.get(parts, 1)
     name = F.when(two & (lay == NAME_ID), f0).when(two & (lay == ID_NAME), f1)
     id_text = F.when(two & (lay == NAME_ID), f1).when(two & (lay == ID_NAME), f0)
-    parsed = df.select(F.col(column).alias("line"), name.alias("name"),
-                       parse_int(id_text).alias("id"))
+    parsed = split.select("line", name.alias("name"), parse_int(id_text).alias("id"))
     return parsed.withColumn("malformed", F.col("name").isNull() | F.col("id").isNull())
 
 
@@ -98,3 +101,15 @@ def conform(df: DataFrame, schema: T.StructType, required: Sequence[str] = (),
 def missing_required(required: Sequence[str]) -> Column:
     """Name of the first null required field of a row, or null when all are set."""
     return F.coalesce(*[F.when(F.col(n).isNull(), F.lit(n)) for n in required], F.lit(None))
+
+
+def evaluate_once(expr: Column) -> Column:
+    """Wrap an expensive expression so that it is evaluated once per row.
+
+    Catalyst may copy an aliased expression into every projection that
+    reads one of its fields (a parsed JSON struct would then be parsed once
+    per field). A generator is never merged into the projections above it,
+    so ``explode(array(expr))`` computes the value once and passes it on.
+    Use it as the only generator of a ``select``.
+    """
+    return F.explode(F.array(expr))

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from weft.functions import avro_decode
 from weft.functions.avro_encode import avro_json, encode_record
 from weft.functions.avro_schema import Schema, nullable_branch, spark_type, type_name
+from weft.operators.records import evaluate_once
 from weft.plans.employees import EMPLOYEE_SCHEMA_ID, EMPLOYEE_WITH_GRADE_SCHEMA_ID, employee_schema
 from weft.session import new_work_path, table
 from weft.sinks.files import write_parquet
@@ -103,24 +104,69 @@ def _json_checks(node, c, path: str):
     return c.isNotNull(), c
 
 
+# JSON value kinds (as named by ``schema_of_variant``) accepted for each Avro primitive.
+_JSON_KINDS = {
+    "string": "STRING",
+    "bytes": "STRING",
+    "int": "(TINYINT|SMALLINT|INT|BIGINT)",
+    "long": "(TINYINT|SMALLINT|INT|BIGINT)",
+    "float": "(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)",
+    "double": "(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)",
+    "boolean": "BOOLEAN",
+}
+
+
+def _kind_check(node, parsed, path: str):
+    """Whether the JSON value at ``path`` has the kind the Avro primitive needs.
+
+    ``from_json`` turns a number into text for a string field; Avro JSON
+    does not, so primitive fields are checked on the parsed variant. Returns
+    None for types checked by ``from_json`` alone.
+    """
+    nb = nullable_branch(node)
+    if nb is not None and nb[1] is not None:
+        inner = nb[0]
+        branch = inner if isinstance(inner, str) else inner.get("name", type_name(inner))
+        inner_path = f"{path}['{branch}']"
+        check = _kind_check(inner, parsed, inner_path)
+        if check is None:
+            return None
+        present = F.try_variant_get(parsed, inner_path, "variant").isNotNull()
+        return ~present | check
+    t = type_name(node)
+    if t not in _JSON_KINDS:
+        return None
+    kind = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+    return F.coalesce(kind.rlike(f"\\A{_JSON_KINDS[t]}\\z"), F.lit(False))
+
+
 def json_to_avro(texts: DataFrame, schema: Schema, key: str = "emp_id", column: str = "json",
                  rejects: str | None = None) -> DataFrame:
     """Check Avro JSON texts against ``schema`` and encode the valid ones as Avro binary.
 
     A text is rejected when it is not a JSON object of the schema's shape,
-    when a required field is missing or null, or when a non-null optional
-    value is not wrapped in an object naming its branch. Rejected texts
+    when a required field is missing or null, when a non-null optional
+    value is not wrapped in an object naming its branch, or when a primitive
+    value has the wrong JSON kind (a number for a string, text for a long). Rejected texts
     give no row; with ``rejects`` they are written apart as Parquet.
     """
     read_type = T.StructType(
         list(_json_read_type(schema.root).fields) + [T.StructField("_corrupt", T.StringType())])
-    parsed = texts.select(F.col(key).alias("_key"), column, F.from_json(column, read_type, {
-        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}).alias("_j"))
+    both = F.struct(
+        F.from_json(column, read_type, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+        .alias("j"),
+        F.try_parse_json(F.col(column)).alias("v"))
+    parsed = (texts.select(F.col(key).alias("_key"), column, evaluate_once(both).alias("_p"))
+                   .select("_key", column, F.col("_p.j").alias("_j"), F.col("_p.v").alias("_v")))
     valid = F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
     values = {}
     for f in schema.fields:
         ok, val = _json_checks(f["type"], F.col(f"_j.{f['name']}"), f["name"])
         valid = valid & ok
+        # Avro field names are plain identifiers, so they need no quoting in the path.
+        kind_ok = _kind_check(f["type"], F.col("_v"), f"$['{f['name']}']")
+        if kind_ok is not None:
+            valid = valid & F.when(F.col(f"_j.{f['name']}").isNull(), F.lit(True)).otherwise(kind_ok)
         values[f["name"]] = val
     checked = parsed.select("_key", column, valid.alias("_valid"),
                             *[v.alias(n) for n, v in values.items()])

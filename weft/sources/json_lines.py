@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weft.functions.text import is_blank
+from weft.operators.records import evaluate_once
 
 CORRUPT = "_corrupt_record"
 MAX_INFERRED_MEMBERS = 10_000
@@ -42,9 +43,8 @@ def parse_json_lines(lines: DataFrame, column: str = "value",
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names]
                           + [T.StructField(CORRUPT, T.StringType())])
     parsed = (lines.where(~is_blank(column))
-                   .select(F.from_json(column, schema, {"mode": "PERMISSIVE",
-                                                        "columnNameOfCorruptRecord": CORRUPT})
-                           .alias("_j")))
+                   .select(evaluate_once(F.from_json(column, schema, {
+                       "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})).alias("_j")))
     return parsed.select(*[F.col(f"_j.{n}").alias(n) for n in names],
                          F.col(f"_j.{CORRUPT}").alias(corrupt))
 
