@@ -17,7 +17,7 @@ from weft.functions.avro_encode import encode_framed
 from weft.plans.employees import EMPLOYEE_SCHEMA_ID, employee_schema
 from weft.session import new_work_path, table
 from weft.streaming import jobs
-from weft.streaming.topics import distinct_messages, parse_key_ip, publish_to_folder, \
+from weft.streaming.topics import distinct_messages, publish_to_folder, with_key_ip, \
     read_topic_batch, read_topic_stream, run_until_caught_up
 
 IP_EVENTS = "ip-events"
@@ -123,9 +123,8 @@ def stream_ip_upsert_with_retries(spark: SparkSession, base_dir: str,
 def stream_ip_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """``ip-events`` messages whose value is not a valid ``key,ip``, with the reason."""
     messages = distinct_messages(read_topic_batch(spark, base_dir, IP_EVENTS, "messages.parquet"))
-    _, _, reason = parse_key_ip("value")
-    return (messages.select("partition", "offset", "value", reason.alias("reason"))
-                    .where(F.col("reason").isNotNull()))
+    parsed = with_key_ip(messages.select("partition", "offset", "value"))
+    return parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
 
 
 def _publish(messages: DataFrame, target: str | None, kafka_options: dict | None, topic: str | None):

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from weft.functions.avro_schema import Schema
 from weft.operators.aggregates import latest_per_key
 from weft.operators.framing import decode_frames
-from weft.streaming.topics import distinct_messages, parse_key_ip
+from weft.streaming.topics import distinct_messages, with_key_ip
 
 # Winning message per key: latest ts, then partition, offset and topic.
 KEY_IP_ORDER = ["ts", "partition", "offset", "topic"]
@@ -61,9 +61,8 @@ def write_key_ip_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """
     batch = batch.persist()
     try:
-        key, ip, reason = parse_key_ip("value")
-        parsed = batch.select("topic", "partition", "offset", "ts", "value",
-                              key.alias("key"), ip.alias("ip"), reason.alias("reason"))
+        parsed = with_key_ip(batch.select("topic", "partition", "offset", "ts", "value")) \
+            .withColumnRenamed("value_key", "key")
         good = parsed.where(F.col("reason").isNull()).select("key", "ip", *KEY_IP_ORDER)
         latest_per_key(good, "key", KEY_IP_ORDER) \
             .write.mode("overwrite").parquet(_batch_path(root, UPDATES, batch_id))

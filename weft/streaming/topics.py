@@ -102,21 +102,27 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_ID)
 
 
-def parse_key_ip(value: Column | str) -> tuple[Column, Column, Column]:
-    """``(key, ip, reason)`` of a ``key,ip`` message value.
-
-    The value is split at every comma with trailing empty fields dropped and
-    nothing trimmed; later fields are ignored. ``reason`` is ``'null'`` for
-    a null value, ``'fields'`` for fewer than two fields, ``'key'`` for an
-    empty first field, and null for a valid value.
+def with_key_ip(messages: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``value_key``, ``ip`` and ``reason`` parsed from ``key,ip`` message values.
+
+    The value is split once at every comma with trailing empty fields
+    dropped and nothing trimmed; later fields are ignored. ``reason`` is
+    ``'null'`` for a null value, ``'fields'`` for fewer than two fields,
+    ``'key'`` for an empty first field, and null for a valid value; the
+    parsed key and ip are null unless the value is valid.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    parts = split_fields(v, ",")
+    from weft.operators.records import evaluate_once
+
+    split = messages.select("*", evaluate_once(split_fields(value, ",")).alias("_parts"))
+    parts, v = F.col("_parts"), F.col(value)
     reason = (F.when(v.isNull(), F.lit("null"))
                .when(F.size(parts) < 2, F.lit("fields"))
                .when(F.get(parts, 0) == "", F.lit("key")))
-    ok = reason.isNull()
-    return F.when(ok, F.get(parts, 0)), F.when(ok, F.get(parts, 1)), reason
+    valid = F.col("reason").isNull()
+    return (split.withColumn("reason", reason)
+                 .withColumn("value_key", F.when(valid, F.get(parts, 0)))
+                 .withColumn("ip", F.when(valid, F.get(parts, 1)))
+                 .drop("_parts"))
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
