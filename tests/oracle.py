@@ -19,9 +19,6 @@ def canon(v):
     if isinstance(v, dict):
         return ("map", tuple(sorted((canon(k), canon(x)) for k, x in v.items())))
     if isinstance(v, (list, tuple)):
-        if v and all(isinstance(x, tuple) and len(x) == 2 for x in v) and isinstance(v, list) \
-                and getattr(v, "_is_map", False):
-            return ("map", tuple(sorted(v)))
         return tuple(canon(x) for x in v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
