@@ -68,3 +68,14 @@ def test_parquet_outputs(spark, sf0001, scratch):
         spark_rows(framed.framed_reject_report(spark, sf0001))
     with pytest.raises(Exception):
         framed.framed_ingest_to_store(spark, sf0001, output=out)
+
+
+def test_lookup_reports(spark, sf0001, scratch):
+    bad, missing = os.path.join(scratch, "bad_keys"), os.path.join(scratch, "missing_keys")
+    found = store.employee_store_lookup(spark, sf0001, rejects=bad, missing=missing)
+    parsed = numbers.parse_int_lines(spark, sf0001)
+    valid = parsed.where("valid").count()
+    assert found.count() + len(_lines(missing)) == valid
+    assert len(_lines(bad)) == parsed.where(~F.col("valid")).count()
+    known = {r.emp_id for r in spark.read.parquet(os.path.join(sf0001, "employee_store.parquet")).collect()}
+    assert not {int(x) for x in _lines(missing)} & known
