@@ -79,3 +79,18 @@ def test_lookup_reports(spark, sf0001, scratch):
     assert len(_lines(bad)) == parsed.where(~F.col("valid")).count()
     known = {r.emp_id for r in spark.read.parquet(os.path.join(sf0001, "employee_store.parquet")).collect()}
     assert not {int(x) for x in _lines(missing)} & known
+
+
+def test_csv_is_standard(spark, scratch):
+    import csv
+    from weft.sinks.files import write_csv
+    # Made-up names with a comma, quotes, a line break and padding.
+    names = ['a,b', 'say "hi"', "two\nlines", "  padded  ", "plain", ""]
+    df = spark.createDataFrame(list(enumerate(names)), "emp_id long, emp_name string").coalesce(1)
+    out = os.path.join(scratch, "csv")
+    write_csv(df, out)
+    (f,) = glob.glob(os.path.join(out, "part-*.csv"))
+    with open(f, newline="", encoding="utf-8") as fh:
+        rows = list(csv.reader(fh))
+    assert rows[0] == ["emp_id", "emp_name"]
+    assert [r[1] for r in rows[1:]] == names

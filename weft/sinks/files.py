@@ -55,11 +55,13 @@ def write_csv(df: DataFrame, path: str, header: bool = True,
               mode: str = "errorifexists") -> None:
     """Write CSV with a header line in every part file and values untrimmed.
 
-    Values holding the separator, a quote or a line break are quoted by the
-    usual CSV rules; other values are written as they are.
+    Values holding the separator, a quote or a line break are quoted, with
+    quotes inside doubled (standard CSV; Spark's default would escape them
+    with a backslash); other values are written as they are.
     """
     (df.write.mode(mode)
        .option("header", header)
+       .option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
