@@ -50,7 +50,12 @@ def parse_json_lines(lines: DataFrame, column: str = "value",
 
 
 def read_json_files(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """JSON-lines files; a declared schema skips the inference pass."""
+    """JSON-lines files; a declared schema skips the inference pass.
+
+    Malformed lines keep their text in ``_corrupt_record``. Spark refuses a
+    query over raw JSON files that reads only that column; read it together
+    with a data column (or use :func:`parse_json_lines` on a line table).
+    """
     reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
     if schema is not None:
         reader = reader.schema(schema)
