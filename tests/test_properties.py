@@ -5,6 +5,7 @@ import re
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from weft.functions import avro_schema
 from weft.functions.avro_decode import RecordDecoder
@@ -110,3 +111,39 @@ def test_string_length_boundaries(spark):
                                 "subordinates map<string,string>, departments array<string>")
     with pytest.raises(Exception):
         bad.select(encode_record(SCHEMA)).collect()
+
+
+PAIRS = st.lists(st.tuples(st.sampled_from(["x", "y", "Z", "é", ""]), st.sampled_from(["a", "b", "a "])),
+                 min_size=0, max_size=25)
+
+
+@SETTINGS
+@given(left=PAIRS, right=PAIRS)
+def test_joins_against_brute_force(spark, left, right):
+    from collections import Counter
+
+    from weft.operators.joins import join_distinct_pairs, join_lookup_set
+    ldf = spark.createDataFrame(left, "country string, city string")
+    rdf = spark.createDataFrame([(b, a) for a, b in right], "city string, airline string")
+    distinct_right = set((c, a) for c, a in ((b, a) for a, b in right))
+    want_lookup = Counter((co, a) for co, ci in left for c, a in distinct_right if c == ci)
+    got_lookup = Counter(tuple(r) for r in join_lookup_set(ldf, rdf, "city", "airline")
+                         .select("country", "airline").collect())
+    assert got_lookup == want_lookup
+    want_pairs = Counter((co, a) for co, ci in set(left) for c, a in distinct_right if c == ci)
+    got_pairs = Counter(tuple(r) for r in join_distinct_pairs(ldf, rdf, "city")
+                        .select("country", "airline").collect())
+    assert got_pairs == want_pairs
+
+
+@SETTINGS
+@given(lines=st.lists(st.text(alphabet=st.sampled_from(list("ab,é ")), max_size=6), min_size=1, max_size=25))
+def test_line_lists_against_brute_force(spark, lines):
+    from weft.operators.aggregates import collect_by_key
+    from weft.functions.text import first_field
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    got = {r.key: r.items for r in collect_by_key(df, first_field("value"), F.col("value")).collect()}
+    want = {}
+    for v in lines:
+        want.setdefault(v.split(",", 1)[0], []).append(v)
+    assert got == {k: sorted(v, key=lambda s: s.encode("utf-8")) for k, v in want.items()}
