@@ -147,3 +147,13 @@ def test_line_lists_against_brute_force(spark, lines):
     for v in lines:
         want.setdefault(v.split(",", 1)[0], []).append(v)
     assert got == {k: sorted(v, key=lambda s: s.encode("utf-8")) for k, v in want.items()}
+
+
+@SETTINGS
+@given(lines=st.lists(st.text(alphabet=st.sampled_from(list("ab|.x")), max_size=10), min_size=1, max_size=20))
+def test_multi_character_separator(spark, lines):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, v string")
+    for sep in ("||", "a."):
+        rows = df.select("i", split_fields("v", sep).alias("p")).collect()
+        for r in rows:
+            assert r.p == java_split(lines[r.i], sep)
