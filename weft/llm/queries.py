@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm import exact_dedup, licenses, packing, secrets, url_filter
+from weft.llm import exact_dedup, licenses, packing, quality_classifier, quality_rules, secrets, url_filter
+from weft.llm.words import id_remainder, stored
 from weft.session import table
 
 #: Verdicts for a host's top-level domain, site or section; of those that fit, the longest decides.
@@ -79,3 +80,30 @@ def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     rules = [url_filter.prefix_rule(rule, verdict) for rule, verdict in URL_PREFIXES.items()]
     rules += [url_filter.host_word_rule(word) for word in BLOCKED_HOST_WORDS]
     return url_filter.judge_urls(table(spark, base_dir, "pages"), rules).withColumnRenamed("id", "page_id")
+
+
+def quality_rules_verdict(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text statistics of every document, the fixed length and repetition limits, and the learned rules' verdict."""
+    statistics = stored(quality_rules.text_statistics(table(spark, base_dir, "documents")), "text-statistics")
+    rules = quality_rules.fit_rules(statistics, table(spark, base_dir, "labels"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    rule = quality_rules.decision_list(rules, quality_rules.features())
+    return statistics.select(
+        F.col("id").alias("doc_id"),
+        *quality_rules.COUNTS[:5],
+        failed.alias("base_failed"),
+        (~failed & rule.isNull()).alias("kept"),
+        rule.alias("rule"),
+    )
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document by a classifier that a third of the documents is held out from."""
+    docs, labels = table(spark, base_dir, "documents"), table(spark, base_dir, "labels")
+    model = quality_classifier.fit_classifier(docs, labels.where(id_remainder("doc_id", 3) != 1))
+    return quality_classifier.score_documents(docs, model).select(
+        F.col("id").alias("doc_id"),
+        (id_remainder("id", 3) == 1).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
