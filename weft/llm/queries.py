@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm import exact_dedup, licenses, packing, quality_classifier, quality_rules, secrets, url_filter
+from weft.llm import exact_dedup, licenses, near_dedup, packing, quality_classifier, quality_rules, secrets, url_filter
 from weft.llm.words import id_remainder, stored
 from weft.session import table
 
@@ -107,3 +107,10 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to; the one with the smallest id stays."""
+    return near_dedup.near_duplicates(table(spark, base_dir, "documents")).select(
+        F.col("id").alias("doc_id"), "class_id", "class_size", (F.col("id") == F.col("class_id")).alias("kept"), "n_words"
+    )
