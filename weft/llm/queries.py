@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm import exact_dedup, licenses, near_dedup, packing, quality_classifier, quality_rules, secrets, url_filter
+from weft.llm import exact_dedup, language_model, licenses, mixing, near_dedup, packing, quality_classifier, quality_rules, secrets, url_filter
 from weft.llm.words import id_remainder, stored
 from weft.session import table
 
@@ -114,3 +114,18 @@ def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(table(spark, base_dir, "documents")).select(
         F.col("id").alias("doc_id"), "class_id", "class_size", (F.col("id") == F.col("class_id")).alias("kept"), "n_words"
     )
+
+
+def mixture_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sampling probability of every document by source, language and topic, and whether it is drawn."""
+    return mixing.mix_report(table(spark, base_dir, "documents"), ("source", "lang")).select(
+        F.col("id").alias("doc_id"), F.col("dim0").alias("source"), F.col("dim1").alias("lang"), "topic", "n_tokens", "probability", "kept"
+    )
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of every document under models learned from four fifths of them."""
+    docs = table(spark, base_dir, "documents")
+    return language_model.score_texts(docs, id_remainder("doc_id", 5) != 1).select(
+        F.col("id").alias("doc_id"), (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
