@@ -65,7 +65,7 @@ def tempered_targets(cells: DataFrame, dimension: str, power: float) -> DataFram
     return sums.select(dimension, (F.pow("mass", F.lit(power)) / total).alias("share"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float, tolerance: float = 0.005, max_sweeps: int = 30) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float, tolerance: float = 0.01, max_sweeps: int = 12) -> DataFrame:
     """Add ``wanted``, the tokens to keep of each cell, so that each dimension's sums follow its targets.
 
     ``cells`` has the dimensions and ``mass``; each target table has a dimension
