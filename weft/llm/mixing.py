@@ -6,8 +6,8 @@ share of every source, every language and every topic at once; no cell keeps
 more than it has. A cell's kept share is the probability with which each of its
 documents is sampled, so the expected mixture meets the targets.
 
-All of it runs on the cell table with joins and aggregates; single numbers reach
-the driver.
+All of it runs on the cell table, which is small beside the documents and holds
+each combination once; single numbers reach the driver.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weft.llm.words import blocks, find_words, map_arrow, stored
@@ -58,44 +58,37 @@ def topic_column(profiles: DataFrame, topics: int) -> Column:
     return (F.array_position(F.array(*excess), F.array_max(F.array(*excess))) - 1).cast("int")
 
 
-def tempered_targets(cells: DataFrame, dimension: str, power: float) -> DataFrame:
-    """Target ``share`` of each value of a dimension: its present share to a power. 1 keeps it, 0 makes all equal."""
-    sums = cells.groupBy(dimension).agg(F.sum("mass").alias("mass"))
-    total = sums.agg(F.sum(F.pow("mass", F.lit(power)))).first()[0] or 1.0
-    return sums.select(dimension, (F.pow("mass", F.lit(power)) / total).alias("share"))
+def with_tempered_target(cells: DataFrame, dimension: str, power: float) -> DataFrame:
+    """Add ``share_<dimension>``: the target of the cell's value, its present share to a power. 1 keeps shares, 0 evens them out."""
+    sums = cells.groupBy(dimension).agg(F.sum("mass").alias("sum"))
+    total = sums.agg(F.sum(F.pow("sum", F.lit(power)))).first()[0] or 1.0
+    present = F.sum("mass").over(Window.partitionBy(dimension))
+    return cells.withColumn(f"share_{dimension}", F.pow(present, F.lit(power)) / total)
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], keep: float, tolerance: float = 0.01, max_sweeps: int = 12) -> DataFrame:
+def rake(cells: DataFrame, dimensions: list[str], keep: float, tolerance: float = 0.01, max_sweeps: int = 12) -> DataFrame:
     """Add ``wanted``, the tokens to keep of each cell, so that each dimension's sums follow its targets.
 
-    ``cells`` has the dimensions and ``mass``; each target table has a dimension
-    and the ``share`` of its values (a value without one gets nothing). In total
-    ``keep`` of all tokens are wanted. The sweeps end once none changes a cell by
-    more than ``tolerance`` of its mass, or after ``max_sweeps`` where the
-    targets cannot all be met.
+    ``cells`` has ``mass``, the dimensions, and for each of them the target
+    ``share_<dimension>`` of the cell's value (null: nothing). In total ``keep``
+    of all tokens are wanted. The sweeps end once none changes a cell by more
+    than ``tolerance`` of its mass, or after ``max_sweeps`` where the targets
+    cannot all be met.
     """
     total = cells.agg(F.sum("mass")).first()[0] or 0
     current = cells.withColumn("wanted", F.col("mass") * keep)
-    for _ in range(max_sweeps):
-        scaled = current.withColumn("before", F.col("wanted"))
-        for dimension, target in targets.items():
-            sums = scaled.groupBy(dimension).agg(F.sum("wanted").alias("sum")).alias("sums")
-            goal = target.alias("goal")
-            factors = sums.join(goal, F.col(f"sums.{dimension}").eqNullSafe(F.col(f"goal.{dimension}")), "left").select(
-                F.col(f"sums.{dimension}").alias("value"),
-                F.coalesce(F.try_divide(F.col("share") * keep * total, F.col("sum")), F.lit(0.0)).alias("factor"),
-            )
-            scaled = (
-                scaled.join(factors, scaled[dimension].eqNullSafe(factors["value"]))
-                .withColumn("wanted", F.least(F.col("mass").cast("double"), F.col("wanted") * F.col("factor")))
-                .drop("value", "factor")
-            )
-        current = stored(scaled, "raked-cells")
-        change = current.agg(F.max(F.abs(F.col("wanted") - F.col("before")) / F.col("mass"))).first()[0]
-        current = current.drop("before")
-        if change is None or change <= tolerance:
-            break
-    return current
+    for sweep in range(max_sweeps):
+        current = current.withColumn("before", F.col("wanted"))
+        for dimension in dimensions:
+            goal = F.coalesce(f"share_{dimension}", F.lit(0.0)) * keep * total
+            factor = F.coalesce(F.try_divide(goal, F.sum("wanted").over(Window.partitionBy(dimension))), F.lit(0.0))
+            current = current.withColumn("wanted", F.least(F.col("mass").cast("double"), F.col("wanted") * factor))
+        if sweep % 3 == 2 or sweep == max_sweeps - 1:
+            current = stored(current, "raked-cells")
+            change = current.agg(F.max(F.abs(F.col("wanted") - F.col("before")) / F.col("mass"))).first()[0]
+            if change is None or change <= tolerance:
+                break
+    return current.drop("before")
 
 
 def sampling_plan(profiles: DataFrame, dimensions: int, topics: int, power: float, keep: float) -> tuple[Column, DataFrame]:
@@ -103,7 +96,9 @@ def sampling_plan(profiles: DataFrame, dimensions: int, topics: int, power: floa
     topic = topic_column(profiles, topics)
     names = [*(f"dim{k}" for k in range(dimensions)), "topic"]
     cells = stored(profiles.withColumn("topic", topic).groupBy(*names).agg(F.sum("n_tokens").alias("mass")), "cells")
-    raked = rake(cells, {n: tempered_targets(cells, n, power) for n in names}, keep)
+    for name in names:
+        cells = with_tempered_target(cells, name, power)
+    raked = rake(stored(cells, "cell-targets"), names, keep)
     return topic, raked.select(*[F.col(n).alias(f"cell_{n}") for n in names], (F.col("wanted") / F.col("mass")).alias("probability"))
 
 
@@ -115,11 +110,11 @@ def _sampled(profiles: DataFrame, topic: Column, plan: DataFrame, seed: int) ->
 
 
 def mix_report(
-    docs: DataFrame, dimensions: tuple[str, ...] = ("source", "lang"), topics: int = 8, power: float = 0.8, keep: float = 0.8, seed: int = 5, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, dimensions: tuple[str, ...] = ("source", "lang"), topics: int = 8, power: float = 0.8, keep: float = 0.7, seed: int = 5, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """``id``, the dimensions as ``dim0``..., ``topic``, ``n_tokens``, ``probability`` and ``kept`` of each row.
 
-    Targets are tempered shares (see ``tempered_targets``); ``keep`` is the
+    Targets are tempered shares (see ``with_tempered_target``); ``keep`` is the
     share of all tokens to keep. Null is a value like others in each dimension.
     A null or empty text has one token. Rows that repeat an id share one draw.
     """
@@ -129,7 +124,7 @@ def mix_report(
 
 
 def sample_mixture(
-    docs: DataFrame, dimensions: tuple[str, ...] = ("source", "lang"), topics: int = 8, power: float = 0.8, keep: float = 0.8, seed: int = 5, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, dimensions: tuple[str, ...] = ("source", "lang"), topics: int = 8, power: float = 0.8, keep: float = 0.7, seed: int = 5, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The sampled rows with all their columns; the same choice as ``mix_report`` makes.
 

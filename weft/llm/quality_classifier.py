@@ -113,7 +113,7 @@ def train(x: np.ndarray, sizes: np.ndarray, labels: np.ndarray, epochs: int = 40
 
 
 def fit_classifier(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 6_000, max_passages: int = 32, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality"
+    docs: DataFrame, labels: DataFrame, max_rows: int = 4_000, max_passages: int = 32, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality"
 ) -> Model | None:
     """Learn from labelled documents; None where there are fewer than two kinds of label.
 
