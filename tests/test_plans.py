@@ -69,12 +69,3 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert "ReadSchema: struct<emp_id:bigint,emp_name:string>" in plan
     plan = _plan(store.employee_store_lookup(spark, sf0001))
     assert "PushedFilters: [IsNotNull(emp_id)]" in plan
-
-
-def test_spread_only_narrow_inputs(spark):
-    from weft.operators.records import spread_if_narrow
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread_if_narrow(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(1000).repartition(cores * 2)
-    assert spread_if_narrow(wide) is wide

@@ -2,8 +2,7 @@
 
 Framing is read with native expressions; only the Avro body goes to the
 decoding UDF. The schema registry is a small ``(schema_id, schema_json)``
-table; its rows are plan metadata and are fetched once, with a bound on
-their number, to build the decoder.
+table; its rows are plan metadata and are fetched once to build the decoder.
 """
 
 from __future__ import annotations
@@ -14,15 +13,12 @@ from pyspark.sql import functions as F
 from weft.functions import avro_decode
 from weft.functions.avro_schema import Schema
 
-MAX_REGISTRY_SCHEMAS = 10_000
 HEADER_BYTES = 5
 
 
 def registry(schemas: DataFrame) -> dict[int, str]:
-    """``schema_id -> schema_json`` of a registry table (at most 10,000 schemas)."""
-    rows = schemas.select("schema_id", "schema_json").limit(MAX_REGISTRY_SCHEMAS + 1).collect()
-    if len(rows) > MAX_REGISTRY_SCHEMAS:
-        raise ValueError("schema registry is larger than the supported bound")
+    """``schema_id -> schema_json`` of a registry table."""
+    rows = schemas.select("schema_id", "schema_json").collect()
     return {int(r["schema_id"]): r["schema_json"] for r in rows}
 
 
@@ -39,7 +35,7 @@ def frame_schema_id(payload: Column) -> Column:
 
 def frame_body(payload: Column) -> Column:
     """The bytes after the five-byte header."""
-    return F.substring(payload, HEADER_BYTES + 1, 1 << 30)
+    return F.substr(payload, F.lit(HEADER_BYTES + 1))
 
 
 def decode_frames(messages: DataFrame, schemas: DataFrame, reader: Schema,

@@ -21,15 +21,16 @@ def _row_bytes(df: DataFrame):
     for f in df.schema.fields:
         if isinstance(f.dataType, (T.StringType, T.BinaryType)):
             parts.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)))
+        elif isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            parts.append(F.coalesce(F.octet_length(F.to_json(F.struct(f.name))), F.lit(0)))
         else:
             parts.append(F.lit(16))
     return sum(parts[1:], parts[0]) if parts else F.lit(0)
 
 
-def measured_size(df: DataFrame, max_rows: int) -> tuple[int, int]:
-    """Rows and payload bytes of ``df``, reading at most ``max_rows + 1`` rows."""
-    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"),
-                                       F.sum(_row_bytes(df)).alias("bytes")).first()
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """Rows and payload bytes of ``df``, summed up by each task."""
+    probe = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(df)).alias("bytes")).first()
     return int(probe["rows"]), int(probe["bytes"] or 0)
 
 
@@ -41,7 +42,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     Beyond the bounds the side is left to a shuffle join, where adaptive
     execution still splits skewed partitions.
     """
-    rows, size = measured_size(df, max_rows)
+    rows, size = measured_size(df)
     if rows <= max_rows and size <= max_bytes:
         return F.broadcast(df), True
     return df, False
@@ -57,9 +58,25 @@ def equi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     """
     if broadcast_right:
         right, _ = broadcast_if_small(right)
+    if how == "full_outer":
+        return full_join(left, right, left_key, right_key)
     return left.join(right, left[left_key] == right[right_key], how)
 
 
+def full_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Full outer join that survives a hot key: columns of the left side, then of the right.
+
+    Adaptive execution splits the hot key of a left outer join but not of a
+    full outer one, so the right rows without a match are added apart.
+    """
+    names = [f"l{k}" for k in range(len(left.columns))] + [f"r{k}" for k in range(len(right.columns))]
+    one, two = left.toDF(*names[:len(left.columns)]), right.toDF(*names[len(left.columns):])
+    a, b = one.columns[left.columns.index(left_key)], two.columns[right.columns.index(right_key)]
+    matched = one.join(two, one[a] == two[b], "left")
+    alone = two.join(one.select(F.col(a).alias("found")).distinct(), F.col(b) == F.col("found"), "left_anti")
+    return matched.unionByName(alone, allowMissingColumns=True).toDF(*left.columns, *right.columns)
+
+
 def join_lookup_set(left: DataFrame, right: DataFrame, key: str, value: str,
                     right_key: str | None = None) -> DataFrame:
     """Map-side one-to-many join: each left row times the distinct values of its key.
@@ -90,4 +107,6 @@ def pair_by_key_full(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     A key only on the left gives its distinct left values with null right
     values, and the reverse; the key is output with every row.
     """
-    return left.distinct().join(right.distinct(), key, "full_outer")
+    pairs = full_join(left.distinct(), right.distinct().withColumnRenamed(key, "_other"), key, "_other")
+    rest = [c for c in (*left.columns, *right.columns) if c != key]
+    return pairs.select(F.coalesce(key, "_other").alias(key), *rest)

@@ -113,20 +113,3 @@ def evaluate_once(expr: Column) -> Column:
     Use it as the only generator of a ``select``.
     """
     return F.explode(F.array(expr))
-
-
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Spread a narrow input over all cores before CPU-heavy per-row work.
-
-    A small file stored as one row group is scanned by a single task, which
-    then tokenises all of it alone. When the input has fewer partitions than
-    the session's default parallelism, its rows are dealt round-robin over
-    that many tasks; a large input, split into many scan tasks, is left
-    exactly as it is (no shuffle is added).
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if parts < cores else df

@@ -134,6 +134,13 @@ def _kind_check(node, parsed, path: str):
         present = F.try_variant_get(parsed, inner_path, "variant").isNotNull()
         return ~present | check
     t = type_name(node)
+    if t in ("array", "map"):
+        item = type_name(node["items" if t == "array" else "values"])
+        if item not in _JSON_KINDS:
+            return None
+        whole = F.try_variant_get(parsed, path, "array<variant>" if t == "array" else "map<string,variant>")
+        fits = lambda v: F.coalesce(F.schema_of_variant(v).rlike(f"\\A{_JSON_KINDS[item]}\\z"), F.lit(False))
+        return F.coalesce(F.forall(whole if t == "array" else F.map_values(whole), fits), F.lit(False))
     if t not in _JSON_KINDS:
         return None
     kind = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.operators.joins import broadcast_if_small
+from weft.operators.joins import broadcast_if_small, equi_join
 from weft.session import table
 from weft.sinks.files import write_parquet
 from weft.sources.json_lines import parse_json_lines
@@ -59,14 +59,10 @@ FROM (SELECT value, CASE WHEN json_type(j) = 'OBJECT' THEN j END AS o
 def read_country_langs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every non-blank line of ``country_langs`` as ``(country, lang, script, corrupt)``.
 
-    Member names are inferred from the data and values are read as text;
+    Values are read as text, null where a line lacks the member;
     a line that is not a JSON object keeps its text in ``corrupt``.
     """
-    parsed = parse_json_lines(table(spark, base_dir, "country_langs"), "value")
-    cols = []
-    for name in ("country", "lang", "script"):
-        cols.append(F.col(name) if name in parsed.columns else F.lit(None).cast("string").alias(name))
-    return parsed.select(*cols, "corrupt")
+    return parse_json_lines(table(spark, base_dir, "country_langs"), "value", ("country", "lang", "script"))
 
 
 def languages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,7 +82,7 @@ def _join(spark: SparkSession, base_dir: str, how: str, broadcast: bool) -> Data
     langs = languages(spark, base_dir)
     if broadcast:
         langs, _ = broadcast_if_small(langs)
-    joined = employees.join(langs, employees["emp_country"] == langs["country"], how)
+    joined = equi_join(employees, langs, "emp_country", "country", how)
     return joined.select(*EMPLOYEE_COLUMNS, "country", "lang")
 
 

@@ -18,7 +18,8 @@ from weft.plans.employees import EMPLOYEE_SCHEMA_ID, employee_schema
 from weft.session import new_work_path, table
 from weft.streaming import jobs
 from weft.streaming.topics import distinct_messages, publish_to_folder, with_key_ip, \
-    read_topic_batch, read_topic_stream, run_until_caught_up
+    read_topic_batch, read_topic_stream, run_until_caught_up, \
+    stream_files
 
 IP_EVENTS = "ip-events"
 IP_EVENTS_RETRY = "ip-events-retry"
@@ -167,8 +168,7 @@ def stream_framed_ingest(spark: SparkSession, base_dir: str, output: str | None
     ``<output>/rejects``.
     """
     root = output or new_work_path(spark, "framed-ingest")
-    stream = (spark.readStream.schema(FRAMED_SCHEMA).option("pathGlobFilter", "framed_messages.parquet")
-              .parquet(base_dir))
+    stream = stream_files(spark, base_dir, FRAMED_SCHEMA, "framed_messages.parquet")
     reader = employee_schema(spark, base_dir)
     run_until_caught_up(jobs.ingest_framed(stream, table(spark, base_dir, "schema_versions"), reader,
                                            root, f"{root}/_checkpoint"))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from weft.functions.text import first_field, join_fields, render_pair, split_fields, tokenize
 from weft.operators.aggregates import collect_by_key, count_words, render_key_list
-from weft.operators.records import spread_if_narrow
 from weft.session import table
 from weft.sinks.files import write_lines, write_sorted_lines
 
@@ -66,12 +65,12 @@ GROUP BY key
 
 def space_split_counts(lines: DataFrame, column: str = "value") -> DataFrame:
     """``(word, n)`` for words cut at single spaces."""
-    return count_words(spread_if_narrow(lines.select(column)), split_fields(column, " "))
+    return count_words(lines.select(column), split_fields(column, " "))
 
 
 def whitespace_counts(lines: DataFrame, column: str = "value") -> DataFrame:
     """``(word, n)`` for whitespace-separated words; null text yields nothing."""
-    text = spread_if_narrow(lines.where(F.col(column).isNotNull()).select(column))
+    text = lines.where(F.col(column).isNotNull()).select(column)
     return count_words(text, tokenize(column))
 
 
@@ -99,7 +98,7 @@ def word_count_combine_by_key(spark: SparkSession, base_dir: str, output: str |
     not depend on the number of tasks and equals
     :func:`word_count_space_tuples`.
     """
-    lines = spread_if_narrow(table(spark, base_dir, "text_lines").select("value"))
+    lines = table(spark, base_dir, "text_lines").select("value")
     words = lines.select(F.explode(split_fields("value", " ")).alias("word"))
     counts = words.groupBy("word").agg(F.sum(F.lit(1).cast("bigint")).alias("n"))
     result = counts.withColumn("line", render_pair("word", "n"))

@@ -19,6 +19,13 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path, in any store that Spark reads, is a folder."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.exists(at) and files.getFileStatus(at).isDirectory()
+
+
 def filesystem_for(path: str):
     """``(pyarrow filesystem, path on it)`` for a local path, a ``file:`` URI or ``scheme://`` URI."""
     from pyarrow import fs

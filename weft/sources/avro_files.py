@@ -244,7 +244,7 @@ class AvroContainerReader(DataSourceReader):
     @staticmethod
     def _next_sync(handle, split: FileSplit, sync: bytes):
         """Offset just after the first sync marker that ends at or after ``split.start``."""
-        pos = max(0, split.start - SYNC_SIZE + 1)
+        pos = max(0, split.start - SYNC_SIZE)
         window = 1 << 20
         while pos < split.size:
             data = handle.read_at(min(window + SYNC_SIZE, split.size - pos), pos)

@@ -12,41 +12,27 @@ from weft.functions.text import is_blank
 from weft.operators.records import evaluate_once
 
 CORRUPT = "_corrupt_record"
-MAX_INFERRED_MEMBERS = 10_000
 
 
-def infer_member_names(lines: DataFrame, column: str = "value") -> list[str]:
-    """Distinct top-level member names over all JSON objects of ``column``, sorted.
-
-    Computed by a distributed ``distinct``; only the set of names (bounded by
-    :data:`MAX_INFERRED_MEMBERS`) reaches the driver.
-    """
-    names = (lines.select(F.explode(F.json_object_keys(column)).alias("name"))
-                  .distinct().limit(MAX_INFERRED_MEMBERS + 1).collect())
-    if len(names) > MAX_INFERRED_MEMBERS:
-        raise ValueError("too many distinct JSON member names to infer a schema; pass fields")
-    return sorted(r["name"] for r in names)
-
-
-def parse_json_lines(lines: DataFrame, column: str = "value",
-                     fields: Sequence[str] | None = None,
+def parse_json_lines(lines: DataFrame, column: str, fields: Sequence[str],
                      corrupt: str = "corrupt") -> DataFrame:
     """One row per non-blank line: its members as text, or the line in ``corrupt``.
 
-    A line that is a JSON object yields its members named in ``fields`` (all
-    members found in the data when ``fields`` is None), null when absent or
-    JSON null, with ``corrupt`` null. Any other line yields null members and
-    the line itself in ``corrupt``. Member values are kept as text:
-    strings unchanged, other JSON values as their JSON text.
+    A line that is one JSON object yields its members named in ``fields``, null
+    when absent or JSON null, with ``corrupt`` null. Any other line (also one
+    with text after the object, single quotes or a repeated member) yields null
+    members and the line itself in ``corrupt``. Strings stay unchanged, other
+    values become their JSON text. Members not named in ``fields`` are ignored.
     """
-    names = list(fields) if fields is not None else infer_member_names(lines, column)
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names]
-                          + [T.StructField(CORRUPT, T.StringType())])
-    parsed = (lines.where(~is_blank(column))
-                   .select(evaluate_once(F.from_json(column, schema, {
-                       "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})).alias("_j")))
-    return parsed.select(*[F.col(f"_j.{n}").alias(n) for n in names],
-                         F.col(f"_j.{CORRUPT}").alias(corrupt))
+    # Inside brackets, anything but one JSON value fails to parse or gives more than one element.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(column), F.lit("]")))
+    parsed = lines.where(~is_blank(column)).select(F.col(column).alias("_line"), evaluate_once(F.struct(wrapped.alias("v"))).alias("_p"))
+    value = F.col("_p.v")
+    kind = F.schema_of_variant(F.try_variant_get(value, "$[0]", "variant"))
+    single = F.size(F.try_variant_get(value, "$", "array<variant>")) == 1
+    good = F.coalesce(single & kind.startswith("OBJECT"), F.lit(False))
+    members = [F.when(good, F.try_variant_get(value, f"$[0]['{name}']", "string")).alias(name) for name in fields]
+    return parsed.select(*members, F.when(~good, F.col("_line")).alias(corrupt))
 
 
 def read_json_files(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weft.functions.text import split_fields
+from weft.session import is_folder
 
 MESSAGE_SCHEMA = ("topic STRING, partition INT, offset BIGINT, key STRING, value STRING, "
                   "ts TIMESTAMP")
@@ -33,7 +34,8 @@ def read_topic_stream(spark: SparkSession, source: str, topic: str | list[str],
     With ``kafka_options`` (at least ``kafka.bootstrap.servers``) the
     Kafka source is used and ``source`` is ignored; key and value are cast
     to text. Otherwise ``source`` is a folder of message files read under
-    the declared :data:`MESSAGE_SCHEMA` (``file_glob`` narrows the files),
+    the declared :data:`MESSAGE_SCHEMA` (``file_glob`` narrows the files;
+    a folder of that name is read as a whole),
     and the topic filter is pushed to the file scan.
     """
     if kafka_options is not None:
@@ -45,12 +47,21 @@ def read_topic_stream(spark: SparkSession, source: str, topic: str | list[str],
                           F.col("key").cast("string").alias("key"),
                           F.col("value").cast("string").alias("value"),
                           F.col("timestamp").alias("ts"))
-    reader = spark.readStream.schema(message_schema(value_type))
+    stream = stream_files(spark, source, message_schema(value_type), file_glob, max_files_per_trigger)
+    return stream.where(_topic_filter(topic))
+
+
+def stream_files(spark: SparkSession, source: str, schema: str, file_glob: str | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of a folder; ``file_glob`` names a single file or a folder within it."""
+    if file_glob and is_folder(spark, f"{source}/{file_glob}"):
+        source, file_glob = f"{source}/{file_glob}", None
+    reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source).where(_topic_filter(topic))
+    return reader.parquet(source)
 
 
 def publish_to_folder(messages: DataFrame, folder: str, topic: str, partitions: int = 12) -> None:
@@ -81,10 +92,8 @@ def publish_to_folder(messages: DataFrame, folder: str, topic: str, partitions:
 def read_topic_batch(spark: SparkSession, source: str, topic: str | list[str],
                      file_glob: str | None = None) -> DataFrame:
     """The same records as :func:`read_topic_stream`, read once as a batch."""
-    reader = spark.read.schema(MESSAGE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(source).where(_topic_filter(topic))
+    path = f"{source}/{file_glob}" if file_glob else source
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(path).where(_topic_filter(topic))
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
