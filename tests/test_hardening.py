@@ -1,15 +1,13 @@
 """Inputs that are easy to lose rows on, or that could stop a whole job."""
 
-import io
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
 from weft.functions.avro_decode import Corrupt, _long
-from weft.functions.avro_schema import Schema
+from weft.functions.avro_schema import parse
 from weft.operators.joins import equi_join, measured_size
 from weft.plans.avro_records import json_to_avro
+from weft.sources.avro_files import AvroContainerReader, header_bytes
 from weft.sources.json_lines import parse_json_lines
 from weft.sources.text import read_lines
 from weft.streaming.topics import MESSAGE_SCHEMA, read_topic_stream
@@ -53,3 +51,25 @@ def test_stream_reads_a_table_that_is_a_folder(spark, scratch):
     query = read_topic_stream(spark, scratch, "t", "messages.parquet").writeStream.trigger(availableNow=True)
     query.option("checkpointLocation", f"{scratch}/c").format("parquet").start(f"{scratch}/out").awaitTermination()
     assert spark.read.parquet(f"{scratch}/out").count() == 9
+
+
+def test_avro_blocks_are_read_once_whatever_the_split_size(scratch):
+    schema = '{"type":"record","name":"R","fields":[{"name":"n","type":"int"}]}'
+    sync = bytes(range(100, 116))
+    with open(f"{scratch}/r.avro", "wb") as out:
+        out.write(header_bytes(schema, sync))
+        for n in range(60):
+            out.write(bytes([2, 2, 2 * n]) + sync)
+    for size in range(15, 330, 3):
+        reader = AvroContainerReader({"path": scratch, "splitBytes": str(size)}, schema)
+        found = [n for part in reader.partitions() for batch in reader.read(part) for n in batch.column("n").to_pylist()]
+        assert found == list(range(60)), size
+
+
+def test_items_of_avro_json_lists_and_maps_are_checked(spark):
+    schema = parse('{"type":"record","name":"R","fields":[{"name":"l","type":["null",{"type":"array","items":"string"}],"default":null},'
+                   '{"name":"m","type":["null",{"type":"map","values":"string"}],"default":null}]}')
+    texts = ['{"l":{"array":["x"]},"m":null}', '{"l":{"array":["x",null]},"m":null}', '{"l":{"array":[1]},"m":null}',
+             '{"l":null,"m":{"map":{"k":5}}}', '{"l":{"array":[]},"m":{"map":{"k":"v"}}}']
+    rows = spark.createDataFrame(list(enumerate(texts)), "emp_id int, json string")
+    assert sorted(r.emp_id for r in json_to_avro(rows, schema).collect()) == [0, 4]
