@@ -14,6 +14,7 @@ from weft.plans import (
     store,
     words,
 )
+from weft.sinks import files
 
 NATIVE = [
     words.word_count_space_tuples, words.word_count_whitespace_tsv, words.word_count_space_csv,
@@ -32,6 +33,13 @@ NATIVE = [
     framed.framed_encode,
 ]
 
+
+@pytest.fixture(autouse=True)
+def computing_plans(monkeypatch):
+    """Jobs return what they saved; these tests look at the plan that computes it, so nothing is saved."""
+    monkeypatch.setattr(files, "save", lambda df, path: df)
+
+
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "PythonUDF")
 
 

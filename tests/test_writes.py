@@ -58,7 +58,7 @@ def test_parquet_outputs(spark, sf0001, scratch):
     out = os.path.join(scratch, "cells")
     cells = profiles.profile_fetch(spark, sf0001, output=out)
     assert spark_rows(spark.read.parquet(out)) == spark_rows(cells)
-    counts = profiles.write_fetched(cells, os.path.join(scratch, "cells2"))
+    _, counts = profiles.write_fetched(cells, os.path.join(scratch, "cells2"))
     assert counts == {r.qualifier: r.n for r in profiles.profile_cell_counts(spark, sf0001).collect()}
 
     out, bad = os.path.join(scratch, "ingested"), os.path.join(scratch, "quarantine")

@@ -17,8 +17,8 @@ from weft.functions.avro_encode import avro_json, encode_record
 from weft.functions.avro_schema import Schema, nullable_branch, spark_type, type_name
 from weft.operators.records import evaluate_once
 from weft.plans.employees import EMPLOYEE_SCHEMA_ID, EMPLOYEE_WITH_GRADE_SCHEMA_ID, employee_schema
-from weft.session import new_work_path, table
-from weft.sinks.files import write_parquet
+from weft.session import new_work_path, output_path, table
+from weft.sinks import files
 from weft.sources.avro_files import read_avro_files, write_avro_files
 
 EMPLOYEE_FIELDS = ["emp_id", "emp_name", "emp_country", "bonus", "subordinates", "departments"]
@@ -155,7 +155,8 @@ def json_to_avro(texts: DataFrame, schema: Schema, key: str = "emp_id", column:
     when a required field is missing or null, when a non-null optional
     value is not wrapped in an object naming its branch, or when a primitive
     value has the wrong JSON kind (a number for a string, text for a long). Rejected texts
-    give no row; with ``rejects`` they are written apart as Parquet.
+    give no row; they are written apart as Parquet to ``rejects``, by default a
+    fresh folder below the session's work folder.
     """
     read_type = T.StructType(
         list(_json_read_type(schema.root).fields) + [T.StructField("_corrupt", T.StringType())])
@@ -175,12 +176,16 @@ def json_to_avro(texts: DataFrame, schema: Schema, key: str = "emp_id", column:
         if kind_ok is not None:
             valid = valid & F.when(F.col(f"_j.{f['name']}").isNull(), F.lit(True)).otherwise(kind_ok)
         values[f["name"]] = val
-    checked = parsed.select("_key", column, valid.alias("_valid"),
+    checked = parsed.select("_key", column, F.coalesce(valid, F.lit(False)).alias("_valid"),
                             *[v.alias(n) for n, v in values.items()])
-    if rejects:
-        write_parquet(checked.where(~F.col("_valid")).select(F.col("_key").alias(key), column), rejects)
-    good = checked.where("_valid")
-    return good.select(F.col("_key").alias(key), encode_record(schema).alias("payload"))
+    encoded = checked.select(F.col("_key").alias(key), "_valid",
+                             F.when(~F.col("_valid"), F.col(column)).alias(column),
+                             F.when(F.col("_valid"), encode_record(schema)).alias("payload"))
+    spark = texts.sparkSession
+    encoded = files.save(encoded, new_work_path(spark, "avro-checked"))
+    files.write_parquet(encoded.where(~F.col("_valid")).select(key, column),
+                        output_path(spark, rejects, "avro-json-rejects"))
+    return encoded.where("_valid").select(key, "payload")
 
 
 def write_employee_avro(spark: SparkSession, base_dir: str, path: str) -> Schema:

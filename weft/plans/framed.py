@@ -4,7 +4,9 @@
 a 4-byte big-endian schema id, then an Employee record in Avro binary under
 that schema of ``schema_versions``. Messages are read under the current
 Employee schema (id 102): fields match by name, an int bonus widens to
-long, missing optional fields take null and extra fields are dropped.
+long, missing optional fields take null and extra fields are dropped. Rejects and
+outputs go to fresh folders below the session's work folder unless a path is
+given.
 """
 
 from __future__ import annotations
@@ -17,8 +19,8 @@ from weft.functions.avro_encode import avro_json, encode_framed
 from weft.operators.framing import decode_frames, frame_body, frame_schema_id, has_magic, registry
 from weft.operators.keyed import upsert
 from weft.plans.employees import EMPLOYEE_SCHEMA_ID, employee_schema
-from weft.session import table
-from weft.sinks.files import write_parquet
+from weft.session import new_work_path, output_path, table
+from weft.sinks import files
 
 OLDEST_SCHEMA_ID = 101
 
@@ -34,26 +36,26 @@ GROUP BY 1
 EMPLOYEE_FIELDS = ["emp_id", "emp_name", "emp_country", "bonus", "subordinates", "departments"]
 
 
+def _decoded_once(spark: SparkSession, base_dir: str, rejects: str | None) -> DataFrame:
+    """Decode the messages once, write the undecodable ones to ``rejects`` and return the others."""
+    decoded = files.save(_decoded(spark, base_dir), new_work_path(spark, "framed-decoded"))
+    bad = decoded.where(F.col("reason").isNotNull()).select("msg_id", "schema_id", "reason", "payload", "ts")
+    files.write_parquet(bad, output_path(spark, rejects, "framed-rejects"))
+    return decoded.where(F.col("reason").isNull())
+
+
 def _decoded(spark: SparkSession, base_dir: str) -> DataFrame:
     reader = employee_schema(spark, base_dir)
     return decode_frames(table(spark, base_dir, "framed_messages"),
                          table(spark, base_dir, "schema_versions"), reader)
 
 
-def _quarantine(decoded: DataFrame, rejects: str | None) -> None:
-    if rejects:
-        write_parquet(decoded.where(F.col("reason").isNotNull())
-                      .select("msg_id", "schema_id", "reason", "payload", "ts"), rejects)
-
-
 def framed_decode(spark: SparkSession, base_dir: str, rejects: str | None = None) -> DataFrame:
     """One typed row per decodable message: ``msg_id``, ``schema_id`` and the six fields.
 
-    With ``rejects`` the other messages are written apart with their reason.
+    The other messages are written apart with their reason, to ``rejects``.
     """
-    decoded = _decoded(spark, base_dir)
-    _quarantine(decoded, rejects)
-    return decoded.where(F.col("reason").isNull()).select("msg_id", "schema_id", *EMPLOYEE_FIELDS)
+    return _decoded_once(spark, base_dir, rejects).select("msg_id", "schema_id", *EMPLOYEE_FIELDS)
 
 
 def framed_reject_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,17 +67,13 @@ def framed_reject_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def framed_to_json(spark: SparkSession, base_dir: str, rejects: str | None = None) -> DataFrame:
     """Decodable messages as Avro JSON text under the current schema."""
     reader = employee_schema(spark, base_dir)
-    decoded = _decoded(spark, base_dir)
-    _quarantine(decoded, rejects)
-    return decoded.where(F.col("reason").isNull()).select("msg_id", avro_json(reader).alias("json"))
+    return _decoded_once(spark, base_dir, rejects).select("msg_id", avro_json(reader).alias("json"))
 
 
 def framed_upgrade(spark: SparkSession, base_dir: str, rejects: str | None = None) -> DataFrame:
     """Re-frame every decodable message under the current schema id, migrating older versions."""
     reader = employee_schema(spark, base_dir)
-    decoded = _decoded(spark, base_dir)
-    _quarantine(decoded, rejects)
-    return decoded.where(F.col("reason").isNull()).select(
+    return _decoded_once(spark, base_dir, rejects).select(
         "msg_id", encode_framed(reader, EMPLOYEE_SCHEMA_ID).alias("message"))
 
 
@@ -107,8 +105,8 @@ def _schema_text(schema) -> str:
 def avro_schema_migrate(spark: SparkSession, base_dir: str, rejects: str | None = None) -> DataFrame:
     """Messages framed under the oldest schema (101), read as current Employee records.
 
-    Only payloads with a valid header carrying id 101 are considered; with
-    ``rejects`` those whose body fails to decode are written apart.
+    Only payloads with a valid header carrying id 101 are considered;
+    those whose body fails to decode are written to ``rejects``.
     """
     reader = employee_schema(spark, base_dir)
     schemas = table(spark, base_dir, "schema_versions")
@@ -116,11 +114,12 @@ def avro_schema_migrate(spark: SparkSession, base_dir: str, rejects: str | None
     messages = table(spark, base_dir, "framed_messages")
     p = F.col("payload")
     oldest = messages.where(p.isNotNull() & has_magic(p) & (frame_schema_id(p) == OLDEST_SCHEMA_ID))
-    decoded = oldest.withColumn("_rec", avro_decode.decode(frame_body(p), reader, writer_json))
+    decoded = oldest.select("msg_id", "payload",
+                            avro_decode.decode(frame_body(p), reader, writer_json).alias("_rec"))
+    decoded = files.save(decoded, new_work_path(spark, "migrated"))
     err = F.col(f"_rec.{avro_decode.ERROR_FIELD}")
-    if rejects:
-        write_parquet(decoded.where(err.isNotNull()).select("msg_id", "payload", err.alias("reason")),
-                      rejects)
+    files.write_parquet(decoded.where(err.isNotNull()).select("msg_id", "payload", err.alias("reason")),
+                        output_path(spark, rejects, "migrated-rejects"))
     return decoded.where(err.isNull()).select(
         "msg_id", *[F.col(f"_rec.{f}").alias(f) for f in EMPLOYEE_FIELDS])
 
@@ -131,18 +130,14 @@ def framed_ingest_to_store(spark: SparkSession, base_dir: str, output: str | Non
 
     The winning message per employee has the greatest ``ts``, then the
     greatest ``msg_id``. Existing keys keep their country; new keys get a
-    null country. With ``output`` the new table is written to that location;
-    with ``rejects`` undecodable messages are quarantined.
+    null country. The new table is written to ``output`` and undecodable
+    messages to ``rejects``.
     """
-    decoded = _decoded(spark, base_dir)
-    _quarantine(decoded, rejects)
-    updates = decoded.where(F.col("reason").isNull()).select(
+    updates = _decoded_once(spark, base_dir, rejects).select(
         F.col("emp_id").cast("bigint").alias("emp_id"), "emp_name", "ts", "msg_id")
     store = table(spark, base_dir, "employee_store").select("emp_id", "emp_name", "emp_country")
     result = upsert(store, updates, "emp_id", ["emp_name"], ["ts", "msg_id"])
-    if output:
-        write_parquet(result, output)
-    return result
+    return files.save(result, output_path(spark, output, "employee-store"))
 
 
 def framed_encode(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,3 +145,23 @@ def framed_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     reader = employee_schema(spark, base_dir)
     records = table(spark, base_dir, "employee_records")
     return records.select("emp_id", encode_framed(reader, EMPLOYEE_SCHEMA_ID).alias("message"))
+
+
+def employee_master_merge(spark: SparkSession, base_dir: str, output: str | None = None,
+                          rejects: str | None = None) -> DataFrame:
+    """One row per employee of the records, the framed messages or the keyed store, from the latest entry.
+
+    Name, country and time come together from the entry with the greatest
+    time, then name, then country (null lowest). The master table is written
+    as Parquet to ``output``, undecodable messages with their reason to
+    ``rejects``.
+    """
+    columns = ["emp_name", "emp_country"]
+    messages = _decoded_once(spark, base_dir, rejects).select(
+        F.col("emp_id").cast("bigint").alias("emp_id"), *columns, F.col("ts").alias("updated_at"))
+    entries = messages
+    for name in ("employee_records", "employee_store"):
+        entries = entries.unionByName(table(spark, base_dir, name).select("emp_id", *columns, "updated_at"))
+    latest = entries.groupBy("emp_id").agg(F.max(F.struct("updated_at", *columns)).alias("last"))
+    master = latest.select("emp_id", "last.emp_name", "last.emp_country", "last.updated_at")
+    return files.save(master, output_path(spark, output, "employee-master"))

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators.joins import broadcast_if_small, equi_join
-from weft.session import table
-from weft.sinks.files import write_parquet
+from weft.session import output_path, table
+from weft.sinks import files
 from weft.sources.json_lines import parse_json_lines
 
 EMPLOYEE_COLUMNS = ["emp_id", "emp_name", "emp_country", "bonus", "subordinates",
@@ -89,13 +89,11 @@ def _join(spark: SparkSession, base_dir: str, how: str, broadcast: bool) -> Data
 def employee_language_join(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Employee records joined to languages; each matching pair is one row.
 
-    With ``output`` the rows are written as Parquet; the write fails if the
-    target exists.
+    The rows are written as Parquet to ``output``, by default a fresh folder
+    below the session's work folder; the write fails if the target exists.
     """
     result = _join(spark, base_dir, "inner", broadcast=False)
-    if output:
-        write_parquet(result, output)
-    return result
+    return files.save(result, output_path(spark, output, "employee-languages"))
 
 
 def employee_language_broadcast_join(spark: SparkSession, base_dir: str,
@@ -106,9 +104,7 @@ def employee_language_broadcast_join(spark: SparkSession, base_dir: str,
     size bounds; a larger one falls back to a shuffle join with the same rows.
     """
     result = _join(spark, base_dir, "inner", broadcast=True)
-    if output:
-        write_parquet(result, output)
-    return result
+    return files.save(result, output_path(spark, output, "employee-languages"))
 
 
 def employee_language_full_join(spark: SparkSession, base_dir: str) -> DataFrame:

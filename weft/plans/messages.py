@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from weft.functions.avro_encode import encode_framed
 from weft.plans.employees import EMPLOYEE_SCHEMA_ID, employee_schema
-from weft.session import new_work_path, table
+from weft.session import new_work_path, output_path, table
 from weft.streaming import jobs
 from weft.streaming.topics import distinct_messages, publish_to_folder, with_key_ip, \
     read_topic_batch, read_topic_stream, run_until_caught_up, \
@@ -129,18 +129,20 @@ def stream_ip_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _publish(messages: DataFrame, target: str | None, kafka_options: dict | None, topic: str | None):
+    topic = topic or "employees"
     if kafka_options is not None:
         (messages.write.format("kafka").options(**kafka_options).option("topic", topic).save())
-    elif target:
-        publish_to_folder(messages, target, topic or "employees")
+    else:
+        publish_to_folder(messages, output_path(messages.sparkSession, target, "topic"), topic)
 
 
 def stream_publish(spark: SparkSession, base_dir: str, target: str | None = None,
                    kafka_options: dict | None = None, topic: str | None = None) -> DataFrame:
     """Keyed store rows as ``id,name`` text messages keyed by id; null names are not sent.
 
-    With ``kafka_options`` and ``topic`` the messages are sent to Kafka;
-    with ``target`` they are appended to the folder a stream reads.
+    With ``kafka_options`` the messages are sent to Kafka; otherwise they are
+    appended to ``target``, the folder a stream reads, by default a fresh one
+    below the session's work folder.
     """
     store = table(spark, base_dir, "employee_store")
     key = F.col("emp_id").cast("string")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from weft.functions.numbers import parity, parse_int
 from weft.functions.text import join_fields
 from weft.operators.records import parse_layout, union_layouts
-from weft.session import table
+from weft.session import output_path, table
 from weft.sinks.files import write_lines, write_routed
 
 log = logging.getLogger(__name__)
@@ -68,17 +68,16 @@ def even_odd_routing(spark: SparkSession, base_dir: str, output: str | None = No
                      rejects: str | None = None) -> DataFrame:
     """Valid integers of ``number_lines`` with their route, ``even`` or ``odd``.
 
-    With ``output``, one pass writes ``route=even/`` and ``route=odd/``
-    folders, one decimal number per line, and the number of rows written per
+    One pass writes ``route=even/`` and ``route=odd/`` folders below
+    ``output``, one decimal number per line, and the number of rows written per
     route is observed during that write (see :func:`write_even_odd_lines`).
-    With ``rejects``, malformed lines are written apart as text.
+    Malformed lines are written apart as text to ``rejects``. Either is a fresh
+    folder below the session's work folder when not given.
     """
     routed = _routed(spark, base_dir)
-    if output:
-        write_even_odd_lines(routed, output)
-    if rejects:
-        parsed = parse_int_lines(spark, base_dir)
-        write_lines(parsed.where(~F.col("valid")), "value", rejects)
+    write_even_odd_lines(routed, output_path(spark, output, "even-odd"))
+    parsed = parse_int_lines(spark, base_dir)
+    write_lines(parsed.where(~F.col("valid")), "value", output_path(spark, rejects, "even-odd-rejects"))
     return routed
 
 
@@ -119,8 +118,8 @@ def student_union(spark: SparkSession, base_dir: str, output: str | None = None,
     Each row of ``student_lines`` carries the layout of the folder it came
     from, so both folders are parsed in one scan without a shuffle; with
     ``folders`` (``[(path, layout), ...]``) the text folders are read
-    instead. With ``output``, ``name<TAB>id`` lines are written; with
-    ``rejects``, malformed lines are written apart.
+    instead. ``name<TAB>id`` lines are written to ``output`` and malformed
+    lines to ``rejects`` (fresh folders below the work folder by default).
     """
     if folders:
         parsed = read_student_folders(spark, folders)
@@ -129,10 +128,8 @@ def student_union(spark: SparkSession, base_dir: str, output: str | None = None,
         parsed = parse_layout(lines, "value", F.col("layout"))
     good = parsed.where(~F.col("malformed")).select(
         "name", "id", join_fields("\t", "name", "id").alias("line"))
-    if output:
-        write_lines(good, "line", output)
-    if rejects:
-        write_lines(parsed.where("malformed"), "line", rejects)
+    write_lines(good, "line", output_path(spark, output, "students"))
+    write_lines(parsed.where("malformed"), "line", output_path(spark, rejects, "students-rejects"))
     return good
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.functions.binary import from_hex, is_hex, to_hex
-from weft.session import table
+from weft.session import output_path, table
 from weft.sinks.files import write_parquet
 
 PAYLOAD_HEX_EXPORT_SQL = "SELECT msg_id, lower(hex(payload)) AS hex FROM framed_messages"
@@ -23,9 +23,10 @@ def import_hex(texts: DataFrame, key: str = "msg_id", column: str = "hex",
     """``(key, payload)`` decoded from hex text, either case accepted.
 
     Malformed text (odd length or a non-hex character) gives a null
-    payload; with ``rejects`` those rows are also written apart as Parquet.
+    payload; those rows are also written apart as Parquet to ``rejects``, by
+    default a fresh folder below the session's work folder.
     """
     checked = texts.select(key, column, (F.col(column).isNotNull() & ~is_hex(column)).alias("_bad"))
-    if rejects:
-        write_parquet(checked.where("_bad").select(key, column), rejects)
+    write_parquet(checked.where("_bad").select(key, column),
+                  output_path(texts.sparkSession, rejects, "hex-rejects"))
     return checked.select(key, from_hex(column).alias("payload"))

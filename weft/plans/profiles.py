@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators.keyed import family_cells, fetch_cells
-from weft.session import table
-from weft.sinks.files import write_parquet
+from weft.session import output_path, table
+from weft.sinks import files
 from weft.sources.text import read_lines_recursive
 
 log = logging.getLogger(__name__)
@@ -63,28 +63,27 @@ def profile_fetch(spark: SparkSession, base_dir: str, output: str | None = None,
     Key lines are row keys as written (not trimmed or parsed); empty lines
     are skipped. ``key_paths`` reads the key lines from text folders instead
     (several roots, subfolders included; an unreadable file fails the job
-    unless ``skip_bad_files``). With ``output`` the cells are written as
-    Parquet while the cells per qualifier are counted in the same pass.
+    unless ``skip_bad_files``). The cells are written as Parquet to ``output``
+    (by default a fresh folder below the session's work folder) while the
+    cells per qualifier are counted in the same pass.
     """
     rows = table(spark, base_dir, "profile_rows")
     if key_paths:
         cells = fetch_from_key_folders(spark, key_paths, rows, skip_bad_files)
     else:
         cells = _fetch(table(spark, base_dir, "number_lines"), rows)
-    if output:
-        write_fetched(cells, output)
-    return cells
+    return write_fetched(cells, output_path(spark, output, "profile-cells"))[0]
 
 
-def write_fetched(cells: DataFrame, output: str) -> dict[str, int]:
-    """Write fetched cells and return the number written per requested qualifier."""
+def write_fetched(cells: DataFrame, output: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write fetched cells; return them and the number written per requested qualifier."""
     obs = Observation("cells")
     counted = cells.observe(obs, *[F.count_if(F.col("qualifier") == q).alias(q)
                                    for q in FETCH_QUALIFIERS])
-    write_parquet(counted, output)
+    written = files.save(counted, output)
     counts = {k: int(v) for k, v in obs.get.items()}
     log.info("cells written per qualifier: %s", counts)
-    return counts
+    return written, counts
 
 
 def fetch_from_key_folders(spark: SparkSession, key_paths: str | list[str], rows: DataFrame,
@@ -96,7 +95,7 @@ def fetch_from_key_folders(spark: SparkSession, key_paths: str | list[str], rows
 
 def profile_cell_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exactly three rows: cells fetched per requested qualifier, zero included."""
-    cells = profile_fetch(spark, base_dir)
+    cells = _fetch(table(spark, base_dir, "number_lines"), table(spark, base_dir, "profile_rows"))
     totals = cells.agg(*[F.count_if(F.col("qualifier") == q).alias(q) for q in FETCH_QUALIFIERS])
     pairs = ", ".join(f"'{q}', {q}" for q in FETCH_QUALIFIERS)
     return totals.select(F.expr(f"stack({len(FETCH_QUALIFIERS)}, {pairs}) AS (qualifier, n)"))

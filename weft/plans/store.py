@@ -2,7 +2,9 @@
 
 ``employee_store`` is a keyed table, one row per ``emp_id`` with bins
 ``emp_name`` and ``emp_country``. Lookups return Employee-shaped rows whose
-optional fields (bonus, subordinates, departments) are null.
+optional fields (bonus, subordinates, departments) are null. Outputs and
+reports go to fresh folders below the session's work folder unless a path is
+given.
 """
 
 from __future__ import annotations
@@ -12,8 +14,8 @@ from pyspark.sql import functions as F
 
 from weft.functions.numbers import parse_int
 from weft.operators.keyed import lookup, upsert
-from weft.session import table
-from weft.sinks.files import write_lines, write_parquet
+from weft.session import output_path, table
+from weft.sinks import files
 from weft.sources.text import read_lines
 
 STRICT_INT = ("CASE WHEN regexp_full_match(value, '[+-]?[0-9]+') "
@@ -31,6 +33,17 @@ SELECT coalesce(t.emp_id, u.emp_id) AS emp_id,
 FROM employee_store t FULL OUTER JOIN u ON t.emp_id = u.emp_id
 """
 
+EMPLOYEE_STORE_RECONCILE_SQL = """
+WITH r AS (
+  SELECT emp_id, emp_name FROM employee_records
+  QUALIFY row_number() OVER (PARTITION BY emp_id ORDER BY updated_at DESC, emp_name DESC) = 1)
+SELECT coalesce(s.emp_id, r.emp_id) AS emp_id,
+       CASE WHEN s.emp_id IS NULL THEN 'missing' WHEN r.emp_id IS NULL THEN 'extra' ELSE 'name' END AS difference,
+       s.emp_name AS store_name, r.emp_name AS record_name
+FROM employee_store s FULL OUTER JOIN r ON s.emp_id = r.emp_id
+WHERE s.emp_id IS NULL OR r.emp_id IS NULL OR s.emp_name IS DISTINCT FROM r.emp_name
+"""
+
 _LOOKUP = """
 SELECT k.key AS emp_id, s.emp_name, s.emp_country, NULL::BIGINT AS bonus,
        NULL::MAP(VARCHAR, VARCHAR) AS subordinates, NULL::VARCHAR[] AS departments
@@ -56,18 +69,15 @@ def employee_store_upsert(spark: SparkSession, base_dir: str, output: str | None
 
     The winning record of each employee has the greatest ``updated_at``,
     then the greatest name. Existing keys get the new name and keep their
-    country; new keys get a null country. With ``output`` the new table is
-    written to that (new) location; with ``passthrough`` the update rows are
-    also written unchanged as Parquet.
+    country; new keys get a null country. The new table is written to
+    ``output``, a new location, and the update rows unchanged to
+    ``passthrough``, both as Parquet.
     """
     store = table(spark, base_dir, "employee_store").select("emp_id", "emp_name", "emp_country")
     records = table(spark, base_dir, "employee_records")
     result = upsert(store, records, "emp_id", ["emp_name"], ["updated_at", "emp_name"])
-    if passthrough:
-        write_parquet(records, passthrough)
-    if output:
-        write_parquet(result, output)
-    return result
+    files.write_parquet(records, output_path(spark, passthrough, "store-updates"))
+    return files.save(result, output_path(spark, output, "employee-store"))
 
 
 def _keys(spark: SparkSession, base_dir: str, key_paths: str | list[str] | None = None) -> DataFrame:
@@ -75,36 +85,62 @@ def _keys(spark: SparkSession, base_dir: str, key_paths: str | list[str] | None
     return lines.select("value", parse_int("value").alias("key"))
 
 
+def _write_malformed(keys: DataFrame, rejects: str | None) -> None:
+    path = output_path(keys.sparkSession, rejects, "malformed-keys")
+    files.write_lines(keys.where(F.col("key").isNull()), "value", path)
+
+
 def employee_store_lookup(spark: SparkSession, base_dir: str, rejects: str | None = None,
                           missing: str | None = None,
                           key_paths: str | list[str] | None = None) -> DataFrame:
     """Employee rows for the integer key lines found in the store.
 
     Key lines come from ``number_lines`` or, with ``key_paths``, from text
-    files. Malformed lines and unknown keys give no row. With ``rejects``
-    the malformed lines, and with ``missing`` the valid keys the store
-    lacks, are written apart as text.
+    files. Malformed lines and unknown keys give no row: the malformed lines
+    are written as text to ``rejects``, the valid keys the store lacks to
+    ``missing``.
     """
     keys = _keys(spark, base_dir, key_paths)
     valid = keys.where(F.col("key").isNotNull())
     store = table(spark, base_dir, "employee_store")
     found = lookup(valid, store, "key", "emp_id", ["emp_name", "emp_country"], on_missing="drop")
-    if rejects:
-        write_lines(keys.where(F.col("key").isNull()), "value", rejects)
-    if missing:
-        absent = valid.join(store, valid["key"] == store["emp_id"], "left_anti")
-        write_lines(absent, F.col("key").cast("string"), missing)
+    _write_malformed(keys, rejects)
+    absent = valid.join(store, valid["key"] == store["emp_id"], "left_anti")
+    files.write_lines(absent, F.col("key").cast("string"), output_path(spark, missing, "missing-keys"))
     return _employee_shape(found)
 
 
 def employee_store_lookup_nulls(spark: SparkSession, base_dir: str,
                                 rejects: str | None = None,
                                 key_paths: str | list[str] | None = None) -> DataFrame:
-    """One Employee row per valid key line; bins are null for keys the store lacks."""
+    """One Employee row per valid key line; bins are null for keys the store lacks.
+
+    Malformed lines are written as text to ``rejects``.
+    """
     keys = _keys(spark, base_dir, key_paths)
     store = table(spark, base_dir, "employee_store")
     found = lookup(keys.where(F.col("key").isNotNull()), store, "key", "emp_id",
                    ["emp_name", "emp_country"], on_missing="null")
-    if rejects:
-        write_lines(keys.where(F.col("key").isNull()), "value", rejects)
+    _write_malformed(keys, rejects)
     return _employee_shape(found)
+
+
+def employee_store_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Employees on which the keyed store and the employee records disagree.
+
+    ``difference`` is ``missing`` (not in the store), ``extra`` (not in the
+    records) or ``name``. An employee's record name is that of the newest
+    record, the greatest name among ties. Both sides hold one row per employee
+    when they meet, so no key is hot in the join.
+    """
+    newest = F.max(F.struct("updated_at", "emp_name"))["emp_name"]
+    records = (table(spark, base_dir, "employee_records").groupBy("emp_id")
+               .agg(newest.alias("record_name")).withColumn("recorded", F.lit(True)))
+    stored = table(spark, base_dir, "employee_store").select(
+        "emp_id", F.col("emp_name").alias("store_name"), F.lit(True).alias("stored"))
+    difference = (F.when(F.col("stored").isNull(), "missing")
+                   .when(F.col("recorded").isNull(), "extra")
+                   .when(~F.col("store_name").eqNullSafe(F.col("record_name")), "name"))
+    return (stored.join(records, "emp_id", "full_outer")
+                  .select("emp_id", difference.alias("difference"), "store_name", "record_name")
+                  .where(F.col("difference").isNotNull()))

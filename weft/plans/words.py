@@ -7,7 +7,8 @@ Two tokenisations are offered because text jobs disagree on what a word is:
 * *whitespace tokens*: maximal runs of characters other than space, tab,
   LF, CR and form feed; there are no empty words.
 
-All counts are BIGINT partial-then-final aggregates.
+All counts are BIGINT partial-then-final aggregates. Jobs that write files
+use a fresh folder below the session's work folder when given no ``output``.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from weft.functions.text import first_field, join_fields, render_pair, split_fields, tokenize
 from weft.operators.aggregates import collect_by_key, count_words, render_key_list
-from weft.session import table
-from weft.sinks.files import write_lines, write_sorted_lines
+from weft.session import new_work_path, output_path, table
+from weft.sinks import files
 
 SPACE_SPLIT_WORD_COUNT_SQL = """
 SELECT word, count(*)::BIGINT AS n, '(' || word || ',' || count(*)::BIGINT || ')' AS line
@@ -78,14 +79,12 @@ def word_count_space_tuples(spark: SparkSession, base_dir: str, output: str | No
                             num_files: int | None = None) -> DataFrame:
     """Count space-split words of ``text_lines``; each result line is ``(word,n)``.
 
-    With ``output``, the lines are written as text files, spread over
+    The lines are written as text files to ``output``, spread over
     ``num_files`` files when given (no repartition otherwise).
     """
     counts = space_split_counts(table(spark, base_dir, "text_lines"))
     result = counts.withColumn("line", render_pair("word", "n"))
-    if output:
-        write_lines(result, "line", output, num_files=num_files)
-    return result
+    return files.save_with_lines(result, "line", output, "word-count", num_files)
 
 
 def word_count_combine_by_key(spark: SparkSession, base_dir: str, output: str | None = None,
@@ -102,9 +101,7 @@ def word_count_combine_by_key(spark: SparkSession, base_dir: str, output: str |
     words = lines.select(F.explode(split_fields("value", " ")).alias("word"))
     counts = words.groupBy("word").agg(F.sum(F.lit(1).cast("bigint")).alias("n"))
     result = counts.withColumn("line", render_pair("word", "n"))
-    if output:
-        write_lines(result, "line", output, num_files=num_files)
-    return result
+    return files.save_with_lines(result, "line", output, "word-count", num_files)
 
 
 def word_count_space_csv(spark: SparkSession, base_dir: str, output: str | None = None,
@@ -112,9 +109,7 @@ def word_count_space_csv(spark: SparkSession, base_dir: str, output: str | None
     """Space-split word count written as ``word,n`` lines, no header and no quoting."""
     counts = space_split_counts(table(spark, base_dir, "text_lines"))
     result = counts.withColumn("line", join_fields(",", "word", "n"))
-    if output:
-        write_lines(result, "line", output, num_files=num_files)
-    return result
+    return files.save_with_lines(result, "line", output, "word-count", num_files)
 
 
 def word_count_whitespace_tsv(spark: SparkSession, base_dir: str, output: str | None = None,
@@ -126,8 +121,9 @@ def word_count_whitespace_tsv(spark: SparkSession, base_dir: str, output: str |
     """
     counts = whitespace_counts(table(spark, base_dir, "text_lines"))
     result = counts.withColumn("line", join_fields("\t", "word", "n"))
-    if output:
-        write_sorted_lines(result, "word", "line", output, num_files=num_files, unique_keys=True)
+    result = files.save(result, new_work_path(spark, "word-count-rows"))
+    files.write_sorted_lines(result, "word", "line", output_path(spark, output, "word-count"),
+                             num_files=num_files, unique_keys=True)
     return result
 
 
@@ -139,12 +135,10 @@ def document_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
 def collect_lines_by_key(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Group ``country_city_lines`` by their first comma field and list whole lines.
 
-    ``rendered`` is ``(key,[line, line, ...])``; with ``output`` one rendered
-    line per key is written as text.
+    ``rendered`` is ``(key,[line, line, ...])``; one rendered line per key is
+    written as text to ``output``.
     """
     lines = table(spark, base_dir, "country_city_lines")
     grouped = collect_by_key(lines, first_field("value"), F.col("value"), "key", "lines")
     result = grouped.withColumn("rendered", render_key_list("key", "lines"))
-    if output:
-        write_lines(result, "rendered", output)
-    return result
+    return files.save_with_lines(result, "rendered", output, "lines-by-key")

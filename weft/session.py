@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import logging
 import os
 import threading
 import uuid
@@ -10,6 +11,8 @@ import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 _shipped_lock = threading.Lock()
 _shipped: set[str] = set()
 
@@ -67,6 +70,13 @@ def new_work_path(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, given: str | None, label: str) -> str:
+    """The path a caller gave or, without one, a fresh folder below :func:`work_dir`, named in the log."""
+    path = given or new_work_path(spark, label)
+    log.info("%s: writing to %s", label, path)
+    return path
+
+
 def _package_zip() -> bytes:
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weft.functions.numbers import parity
+from weft.session import new_work_path, output_path
 
 
 def with_file_count(df: DataFrame, num_files: int | None) -> DataFrame:
@@ -72,6 +72,21 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None
     df.write.mode(mode).parquet(path)
 
 
+def save(df: DataFrame, path: str) -> DataFrame:
+    """Write Parquet (failing when the target exists) and return the written rows, so the plan runs once."""
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def save_with_lines(df: DataFrame, line: str, output: str | None, label: str,
+                    num_files: int | None = None) -> DataFrame:
+    """Compute the rows once, write their ``line`` column as text files and return the rows."""
+    spark = df.sparkSession
+    rows = save(df, new_work_path(spark, f"{label}-rows"))
+    write_lines(rows, line, output_path(spark, output, label), num_files=num_files)
+    return rows
+
+
 def write_routed(df: DataFrame, route: Column | str, path: str,
                  line: Column | str | None = None, mode: str = "errorifexists") -> None:
     """Write every row under ``<path>/route=<value>/`` in a single pass.
@@ -88,8 +103,3 @@ def write_routed(df: DataFrame, route: Column | str, path: str,
                .write.mode(mode).partitionBy("route").text(path))
     else:
         routed.write.mode(mode).partitionBy("route").parquet(path)
-
-
-def write_even_odd(df: DataFrame, number: str, path: str, mode: str = "errorifexists") -> None:
-    """Route integers to ``route=even`` and ``route=odd`` folders, one number per line."""
-    write_routed(df, parity(number), path, line=F.col(number).cast("string"), mode=mode)
