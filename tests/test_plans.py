@@ -36,8 +36,12 @@ NATIVE = [
 
 @pytest.fixture(autouse=True)
 def computing_plans(monkeypatch):
-    """Jobs return what they saved; these tests look at the plan that computes it, so nothing is saved."""
-    monkeypatch.setattr(files, "save", lambda df, path: df)
+    """Jobs return the rows they saved; these tests look at the plan that computed them."""
+    def save(df, path):
+        files.write_parquet(df, path)
+        return df
+
+    monkeypatch.setattr(files, "save", save)
 
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "PythonUDF")
