@@ -54,3 +54,15 @@ def odd_dir():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture()
+def computing_plans(monkeypatch):
+    """Jobs return the rows they saved; these tests look at the plan that computed them."""
+    from weft.sinks import files
+
+    def save(df, path):
+        files.write_parquet(df, path)
+        return df
+
+    monkeypatch.setattr(files, "save", save)

@@ -20,7 +20,7 @@ def test_language_oracles(spark, base_name):
     assert_same(languages.country_lang_json_read(spark, base), base, languages.COUNTRY_LANG_JSON_READ_SQL)
 
 
-def test_broadcast_plan(spark, sf001):
+def test_broadcast_plan(spark, sf001, computing_plans):
     plan = languages.employee_language_broadcast_join(spark, sf001)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "BroadcastHashJoin" in plan

@@ -14,7 +14,8 @@ from weft.plans import (
     store,
     words,
 )
-from weft.sinks import files
+
+pytestmark = pytest.mark.usefixtures("computing_plans")
 
 NATIVE = [
     words.word_count_space_tuples, words.word_count_whitespace_tsv, words.word_count_space_csv,
@@ -33,17 +34,6 @@ NATIVE = [
     framed.framed_encode,
 ]
 
-
-@pytest.fixture(autouse=True)
-def computing_plans(monkeypatch):
-    """Jobs return the rows they saved; these tests look at the plan that computed them."""
-    def save(df, path):
-        files.write_parquet(df, path)
-        return df
-
-    monkeypatch.setattr(files, "save", save)
-
-
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "PythonUDF")
 
 

@@ -35,7 +35,7 @@ def test_space_tuples_oracle(spark, sf001):
     assert_same(words.word_count_space_tuples(spark, sf001), sf001, words.SPACE_SPLIT_WORD_COUNT_SQL)
 
 
-def test_combine_by_key_matches_plain(spark, sf001):
+def test_combine_by_key_matches_plain(spark, sf001, computing_plans):
     plain = spark_rows(words.word_count_space_tuples(spark, sf001))
     for parts in (1, 3, 16):
         spark.conf.set("spark.sql.files.maxPartitionBytes", str(1 << 20) if parts != 1 else str(1 << 30))
