@@ -94,3 +94,23 @@ def test_csv_is_standard(spark, scratch):
         rows = list(csv.reader(fh))
     assert rows[0] == ["emp_id", "emp_name"]
     assert [r[1] for r in rows[1:]] == names
+
+
+def test_airline_lines_and_malformed_report(spark, sf0001, scratch):
+    from weft.plans import airlines
+
+    out, report = os.path.join(scratch, "pairs"), os.path.join(scratch, "malformed")
+    pairs = airlines.country_airline_map_side_join(spark, sf0001, output=out, report=report)
+    assert sorted(_lines(out)) == sorted(r.line for r in pairs.collect())
+    assert {r.side: r.malformed for r in spark.read.parquet(report).collect()} == {
+        "left": airlines.country_city(spark, sf0001).where("malformed").count(),
+        "right": airlines.city_airline(spark, sf0001).where("malformed").count()}
+
+
+def test_outputs_have_a_default_place(spark, sf0001, scratch, monkeypatch):
+    from weft import session
+
+    monkeypatch.setattr(session, "work_dir", lambda _: scratch)
+    counts = words.word_count_space_tuples(spark, sf0001)
+    (folder,) = [f for f in glob.glob(os.path.join(scratch, "word-count-*")) if "-rows-" not in f]
+    assert sorted(_lines(folder)) == sorted(r.line for r in counts.collect())
