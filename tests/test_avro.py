@@ -1,5 +1,7 @@
 import json
 import os
+from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -264,6 +266,53 @@ def test_read_files_written_by_avro_library(spark, scratch):
                                                           for i in range(300)]
 
 
+def test_compressed_files_and_logical_types(spark, scratch):
+    text = json.dumps({"type": "record", "name": "R", "fields": [
+        {"name": "k", "type": "int"},
+        {"name": "amount", "type": ["null", {"type": "bytes", "logicalType": "decimal", "precision": 21, "scale": 2}]},
+        {"name": "day", "type": {"type": "int", "logicalType": "date"}},
+        {"name": "at", "type": {"type": "long", "logicalType": "timestamp-micros"}},
+        {"name": "ms", "type": {"type": "long", "logicalType": "timestamp-millis"}}]})
+    avro = _java(spark)
+    js = _jschema(spark, text)
+    path = os.path.join(scratch, "java")
+    os.makedirs(path)
+    codecs = ["null", "deflate", "snappy", "bzip2", "zstandard"]
+    for n, codec in enumerate(codecs):
+        writer = avro.file.DataFileWriter(avro.generic.GenericDatumWriter(js))
+        writer.setCodec(avro.file.CodecFactory.fromString(codec))
+        writer.setSyncInterval(64)
+        writer.create(js, spark._jvm.java.io.File(os.path.join(path, f"part-{n}.avro")))
+        for i in range(-20, 20):
+            rec = avro.generic.GenericData.Record(js)
+            rec.put("k", 100 * n + i)
+            raw = (i * 10**15 + 5).to_bytes(9, "big", signed=True)
+            rec.put("amount", spark._jvm.java.nio.ByteBuffer.wrap(raw) if i else None)
+            rec.put("day", i)
+            rec.put("at", spark._jvm.java.lang.Long(i * 86_400_000_000 + 1))
+            rec.put("ms", spark._jvm.java.lang.Long(i * 1000 + 7))
+            writer.append(rec)
+        writer.close()
+    want = {(100 * n + i, Decimal(i * 10**15 + 5).scaleb(-2) if i else None, date(1970, 1, 1) + timedelta(i),
+             i * 86_400_000_000 + 1, i * 1_000_000 + 7000) for n in range(len(codecs)) for i in range(-20, 20)}
+
+    def rows(df):
+        return {tuple(r) for r in df.select("k", "amount", "day", F.unix_micros("at"), F.unix_micros("ms")).collect()}
+
+    loaded = avro_records.load_avro_archive(spark, path)
+    assert loaded.count() == len(want) and rows(loaded) == want
+    # Written again under every codec, into one folder.
+    schema, again = avro_schema.parse(text), os.path.join(scratch, "again")
+    for n, codec in enumerate([*codecs, "xz"]):
+        part = loaded.where(F.floor((F.col("k") + 50) / 100) == n).select(encode_record(schema).alias("record"))
+        write_avro_files(part, again, text, append=True, codec=codec)
+    back = avro_records.load_avro_archive(spark, again)
+    assert back.count() == len(want) and rows(back) == want
+    with pytest.raises(Exception, match="already holds"):
+        write_avro_files(part, again, text)
+    assert back.count() == len(want)
+
+
 def test_container_files_at_file_uri(spark, sf0001, scratch):
     path = "file:" + os.path.join(scratch, "uri")
     back = avro_records.avro_file_export(spark, sf0001, output=path)

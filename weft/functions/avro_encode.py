@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from weft.functions.avro_schema import Schema, SchemaError, nullable_branch, type_name
+from weft.functions.avro_schema import Schema, SchemaError, logical_type, nullable_branch, type_name
 
 
 def _lit_hex_varint(n: int) -> str:
@@ -90,6 +90,30 @@ def _bytes_hex_sql(b: str) -> str:
     return f"concat({varint_hex_sql(f'octet_length({b})', 'length')}, hex({b}))"
 
 
+def _decimal_bytes_sql(c: str, node: dict) -> str:
+    """SQL text: the unscaled value of a decimal as 12 big-endian bytes, in two's complement."""
+    if node["precision"] > 28 or type_name(node) != "bytes":
+        raise SchemaError("only decimals of up to 28 digits stored as bytes can be written")
+    unscaled = f"CAST({c} * 1{'0' * node.get('scale', 0)} AS DECIMAL(28, 0))"
+    low = f"pmod({unscaled}, 4294967296)"
+    high = f"(({unscaled} - {low}) div 4294967296)"
+    return f"unhex(concat(lpad(hex({high}), 16, '0'), lpad(hex(CAST({low} AS BIGINT)), 8, '0')))"
+
+
+def _stored_sql(node, c: str) -> str:
+    """SQL text: the value of a logical type as its stored type."""
+    logical = logical_type(node)
+    if logical is None:
+        return c
+    if logical == "decimal":
+        return _decimal_bytes_sql(c, node)
+    if logical == "date":
+        return f"unix_date({c})"
+    if logical.startswith("local"):
+        c = f"CAST(concat(CAST({c} AS STRING), 'Z') AS TIMESTAMP)"
+    return f"unix_millis({c})" if logical.endswith("millis") else f"unix_micros({c})"
+
+
 def _required_sql(c: str, enc: str, what: str) -> str:
     return f"if({c} IS NULL, raise_error({_sql_str('null value for non-null Avro ' + what)}), {enc})"
 
@@ -105,6 +129,7 @@ def value_hex_sql(node, c: str, what: str = "value", depth: int = 0) -> str:
         return (f"if({c} IS NULL, '{_lit_hex_varint(null_index)}', "
                 f"concat('{_lit_hex_varint(value_index)}', {value_hex_sql(inner, c, what, depth)}))")
     t = type_name(node)
+    c = _stored_sql(node, c)
     if t == "null":
         return "''"
     if t == "boolean":

@@ -30,6 +30,16 @@ PROMOTIONS = {
 }
 
 
+#: Logical types that have a Spark type of their own; others are read as what they are stored as.
+LOGICAL = {
+    ("int", "date"): T.DateType(),
+    ("long", "timestamp-millis"): T.TimestampType(),
+    ("long", "timestamp-micros"): T.TimestampType(),
+    ("long", "local-timestamp-millis"): T.TimestampNTZType(),
+    ("long", "local-timestamp-micros"): T.TimestampNTZType(),
+}
+
+
 class SchemaError(ValueError):
     """The schema uses a construct the jobs do not support."""
 
@@ -95,7 +105,7 @@ def parse(schema_json: str | dict) -> Schema:
         if t == "map":
             return {"type": "map", "values": walk(node["values"], namespace, stack)}
         if t in PRIMITIVES:
-            return t
+            return dict(node) if logical_type(node) else t
         return walk(t, namespace, stack)
 
     root = walk(doc, None, frozenset())
@@ -110,6 +120,17 @@ def type_name(node) -> str:
     return node["type"]
 
 
+def logical_type(node) -> str | None:
+    """The logical type of a node if it is one that changes the Spark type."""
+    if not isinstance(node, dict):
+        return None
+    kind, stored = node.get("logicalType"), node["type"]
+    if kind == "decimal" and stored in ("bytes", "fixed"):
+        precision, scale = node.get("precision", 0), node.get("scale", 0)
+        return kind if 0 < precision <= 38 and 0 <= scale <= precision else None
+    return kind if isinstance(stored, str) and (stored, kind) in LOGICAL else None
+
+
 def nullable_branch(node):
     """For ``[null, T]`` or ``[T, null]`` return ``(T, null_index)``; otherwise ``None``."""
     if isinstance(node, list):
@@ -128,6 +149,11 @@ def spark_type(node) -> T.DataType:
     if nb is not None:
         return spark_type(nb[0])
     t = type_name(node)
+    logical = logical_type(node)
+    if logical == "decimal":
+        return T.DecimalType(node["precision"], node.get("scale", 0))
+    if logical:
+        return LOGICAL[t, logical]
     simple = {
         "null": T.NullType(), "boolean": T.BooleanType(), "int": T.IntegerType(),
         "long": T.LongType(), "float": T.FloatType(), "double": T.DoubleType(),
@@ -188,6 +214,8 @@ def can_read(reader, writer) -> tuple[bool, str]:
                 return True, ""
         return False, f"no union branch reads {type_name(writer)}"
     rt, wt = type_name(reader), type_name(writer)
+    if logical_type(reader) == logical_type(writer) == "decimal" and reader.get("scale", 0) != writer.get("scale", 0):
+        return False, "decimal scales differ"
     if wt in PROMOTIONS:
         if rt in PROMOTIONS[wt]:
             return True, ""

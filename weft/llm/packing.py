@@ -98,6 +98,7 @@ def pack_documents(
     docs: DataFrame,
     window: int = 1024,
     shard_tokens: int = 1_000_000,
+    shard_documents: int = 8_192,
     query_terms: int = 16,
     ranks_path: str | None = None,
     id_column: str = "doc_id",
@@ -107,7 +108,8 @@ def pack_documents(
 
     ``ids`` holds the piece's token ids as little-endian unsigned 32-bit
     integers. Each document's ids end with one ``END_ID``, and each of its ids
-    lies in exactly one piece. A shard closes once it holds ``shard_tokens``.
+    lies in exactly one piece. A shard closes once it holds ``shard_tokens`` or
+    ``shard_documents``; the latter bounds the search where documents are tiny.
     """
     source = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
     ranks = read_ranks(ranks_path)
@@ -144,7 +146,7 @@ def pack_documents(
                 encoded = encoder.encode(text.as_py() or "", allowed_special="all")
                 shard.append(np.array([*encoded, END_ID], "<u4"))
                 held += len(encoded) + 1
-                if held >= shard_tokens:
+                if held >= shard_tokens or len(shard) >= shard_documents:
                     ids.append(batch.column("id").slice(first, k + 1 - first))
                     yield packed(shard, ids)
                     shard, ids, held, first = [], [], 0, k + 1

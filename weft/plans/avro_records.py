@@ -218,6 +218,15 @@ def avro_file_ingest(spark: SparkSession, path: str, reader_schema_json: str) ->
     return read_avro_files(spark, path, reader_schema_json)
 
 
+def load_avro_archive(spark: SparkSession, path: str) -> DataFrame:
+    """One table from a folder of container files, whatever their codecs.
+
+    Decimals, dates and timestamps keep their types and don't depend on the
+    session's time zone.
+    """
+    return read_avro_files(spark, path)
+
+
 def grade_schema_text(spark: SparkSession, base_dir: str) -> str:
     """The newer Employee schema (with the optional ``grade`` field)."""
     return avro_schema_text(spark, base_dir, EMPLOYEE_WITH_GRADE_SCHEMA_ID)

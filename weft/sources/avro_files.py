@@ -7,20 +7,26 @@ into blocks; reading splits files at sync markers so one large file is read
 by several tasks.
 
 Write: ``df.select(encode_record(schema).alias("record"))`` then
-``.write.format("avro_container").option("schema", json).save(path)``.
-Files use the null codec, embed the schema and are one per write task;
-they are written under a staging folder and moved into place on commit, so
-retried or failed tasks leave no partial files behind.
+``.write.format("avro_container").mode("append").option("schema", json).save(path)``.
+Files embed the schema and are one per write task. Their blocks are stored
+plainly unless the option ``codec`` names one of :data:`CODECS`. Files are
+written under a staging folder and moved into place on commit, so retried or
+failed tasks leave no partial files behind. Files that are already there are
+never removed: appending adds to them, overwriting is refused.
 
 Read: ``spark.read.format("avro_container").option("readerSchema", json)``
 ``.load(path)`` resolves each file's writer schema against the reader
-schema (default: the writer schema of the first file).
+schema (default: the writer schema of the first file). The files of one
+folder may use different codecs.
 """
 
 from __future__ import annotations
 
+import bz2
+import lzma
 import os
 import uuid
+import zlib
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -40,6 +46,56 @@ BLOCK_RECORDS = 4096
 BLOCK_BYTES = 1 << 20
 
 
+CODECS = ("null", "deflate", "snappy", "bzip2", "xz", "zstandard")
+
+
+def compress(codec: str, block: bytes) -> bytes:
+    """The stored form of a block's records."""
+    if codec == "null":
+        return block
+    if codec == "deflate":
+        packer = zlib.compressobj(wbits=-15)
+        return packer.compress(block) + packer.flush()
+    if codec == "snappy":
+        return pa.compress(block, "snappy", asbytes=True) + zlib.crc32(block).to_bytes(4, "big")
+    if codec == "bzip2":
+        return bz2.compress(block)
+    if codec == "xz":
+        return lzma.compress(block)
+    if codec == "zstandard":
+        return pa.compress(block, "zstd", asbytes=True)
+    raise ValueError(f"unsupported codec {codec!r}")
+
+
+def decompress(codec: str, stored: bytes) -> bytes:
+    """The records of a stored block; damaged blocks raise an error."""
+    if codec == "null":
+        return stored
+    if codec == "deflate":
+        return zlib.decompress(stored, wbits=-15)
+    if codec == "snappy":
+        # The data starts with its plain size, in groups of seven bits, and ends with a checksum.
+        size = shift = at = 0
+        while True:
+            size |= (stored[at] & 0x7F) << shift
+            shift += 7
+            at += 1
+            if not stored[at - 1] & 0x80:
+                break
+        block = pa.decompress(stored[:-4], size, "snappy", asbytes=True)
+        if zlib.crc32(block) != int.from_bytes(stored[-4:], "big"):
+            raise ValueError("checksum mismatch in a snappy block")
+        return block
+    if codec == "bzip2":
+        return bz2.decompress(stored)
+    if codec == "xz":
+        return lzma.decompress(stored)
+    if codec == "zstandard":
+        with pa.CompressedInputStream(pa.BufferReader(stored), "zstd") as stream:
+            return stream.read()
+    raise ValueError(f"unsupported codec {codec!r}")
+
+
 def _filesystem(path: str):
     from weft.session import filesystem_for
     return filesystem_for(path)
@@ -62,9 +118,9 @@ def _avro_bytes(raw: bytes) -> bytes:
     return _zigzag_bytes(len(raw)) + raw
 
 
-def header_bytes(schema_json: str, sync: bytes) -> bytes:
-    """Container header: magic, metadata map (schema and null codec), sync marker."""
-    meta = {"avro.schema": schema_json.encode("utf-8"), "avro.codec": b"null"}
+def header_bytes(schema_json: str, sync: bytes, codec: str = "null") -> bytes:
+    """Container header: magic, metadata map (schema and codec), sync marker."""
+    meta = {"avro.schema": schema_json.encode("utf-8"), "avro.codec": codec.encode("utf-8")}
     body = bytearray(MAGIC)
     body += _zigzag_bytes(len(meta))
     for k, v in meta.items():
@@ -209,9 +265,7 @@ class AvroContainerReader(DataSourceReader):
         with fs_.open_input_file(partition.path) as handle:
             head = _Stream(handle, 0, partition.size)
             meta, sync = read_header(head)
-            codec = meta.get("avro.codec", b"null")
-            if codec not in (b"null", b""):
-                raise ValueError(f"unsupported codec {codec!r}")
+            codec = meta.get("avro.codec", b"").decode("utf-8") or "null"
             writer = avro_schema.parse(meta["avro.schema"].decode("utf-8"))
             ok, why = avro_schema.can_read(reader, writer)
             if not ok:
@@ -227,6 +281,7 @@ class AvroContainerReader(DataSourceReader):
                 block = stream.read(stream.read_long())
                 if stream.read(SYNC_SIZE) != sync:
                     raise ValueError(f"sync marker mismatch in {partition.path}")
+                block = decompress(codec, block)
                 at = 0
                 columns: dict[str, list] = {f.name: [] for f in arrow_struct}
                 for _ in range(count):
@@ -271,10 +326,13 @@ class AvroContainerWriter(DataSourceArrowWriter):
         self.path = options["path"]
         self.schema_json = options["schema"]
         self.column = options.get("column", "record")
+        self.codec = options.get("codec", "null")
+        if self.codec not in CODECS:
+            raise ValueError(f"unsupported codec {self.codec!r}")
         self.job = uuid.uuid4().hex
         fs_, root = _filesystem(self.path)
-        if not overwrite and _list_files(fs_, root):
-            raise FileExistsError(f"{self.path} already holds Avro files")
+        if overwrite and _list_files(fs_, root):
+            raise FileExistsError(f"{self.path} already holds Avro files, which are never overwritten")
         self.staging = f"{root}/_staging-{self.job}"
 
     def write(self, iterator):
@@ -289,7 +347,7 @@ class AvroContainerWriter(DataSourceArrowWriter):
         target = f"{self.staging}/{name}"
         rows = 0
         with fs_.open_output_stream(target) as out:
-            out.write(header_bytes(self.schema_json, sync))
+            out.write(header_bytes(self.schema_json, sync, self.codec))
             block, size = [], 0
             for batch in iterator:
                 for rec in batch.column(self.column).to_pylist():
@@ -298,11 +356,11 @@ class AvroContainerWriter(DataSourceArrowWriter):
                     block.append(rec)
                     size += len(rec)
                     if len(block) >= BLOCK_RECORDS or size >= BLOCK_BYTES:
-                        out.write(_block(block, size, sync))
+                        out.write(_block(block, sync, self.codec))
                         rows += len(block)
                         block, size = [], 0
             if block:
-                out.write(_block(block, size, sync))
+                out.write(_block(block, sync, self.codec))
                 rows += len(block)
         return AvroCommitMessage(file=target, name=name, rows=rows)
 
@@ -320,9 +378,9 @@ class AvroContainerWriter(DataSourceArrowWriter):
             fs_.delete_dir(self.staging)
 
 
-def _block(records: list[bytes], size: int, sync: bytes) -> bytes:
-    """One data block: record count, byte size, the records, the sync marker."""
-    return _zigzag_bytes(len(records)) + _zigzag_bytes(size) + b"".join(records) + sync
+def _block(records: list[bytes], sync: bytes, codec: str) -> bytes:
+    """One data block: record count, stored size, the records as stored, the sync marker."""
+    return _zigzag_bytes(len(records)) + _avro_bytes(compress(codec, b"".join(records))) + sync
 
 
 def _exists(fs_, path: str) -> bool:
@@ -345,11 +403,15 @@ def register(spark) -> None:
     spark.dataSource.register(AvroContainerDataSource)
 
 
-def write_avro_files(df, path: str, schema_json: str, mode: str = "append") -> None:
-    """Write a DataFrame of pre-encoded ``record`` bytes as container files."""
+def write_avro_files(df, path: str, schema_json: str, append: bool = False, codec: str = "null") -> None:
+    """Write a DataFrame of pre-encoded ``record`` bytes as container files.
+
+    A folder that already holds Avro files is refused unless ``append`` is set,
+    which adds files to it.
+    """
     register(df.sparkSession)
-    (df.write.format("avro_container").mode(mode)
-       .option("schema", schema_json).option("column", "record").save(path))
+    (df.write.format("avro_container").mode("append" if append else "overwrite")
+       .option("schema", schema_json).option("column", "record").option("codec", codec).save(path))
 
 
 def read_avro_files(spark, path: str, reader_schema_json: str | None = None):
