@@ -5,6 +5,7 @@ import pytest
 from tests.oracle import assert_same
 from weft.operators.callbacks import call_per_partition, combine_by_key, map_rows, reduce_groups
 from weft.plans import callbacks
+from weft.sources.text import read_lines
 
 
 @pytest.mark.parametrize("base_name", ["sf0.01", "odd"])
@@ -25,6 +26,18 @@ def test_map_partitions_counts(spark, sf001, scratch):
     assert stored == sum(r.rows for r in reports)
 
 
+def test_no_valid_line_is_lost(spark, scratch):
+    values = [str(i) for i in range(100)] + ["x", "", None, " 5", "2147483648", "7\r", "+3", "-4"]
+    spark.createDataFrame([(v,) for v in values], "value string").repartition(3) \
+        .write.parquet(os.path.join(scratch, "number_lines.parquet"))
+    out, rejects = os.path.join(scratch, "files"), os.path.join(scratch, "rejects")
+    reports = callbacks.map_partitions_number_files(spark, scratch, output=out, rejects=rejects).collect()
+    stored = [int(r.value) for r in read_lines(spark, out).collect()]
+    assert sorted(stored) == sorted([*range(100), 3, -4])
+    assert sorted(r.value for r in read_lines(spark, rejects).collect()) == sorted(["x", "", "", " 5", "2147483648", "7\r"])
+    assert sum(r.rows for r in reports) == 102 and sum(r.refused_rows for r in reports) == 6
+
+
 class _Recorder:
     """A client that records what it receives, for checking batch boundaries."""
 
@@ -64,3 +77,10 @@ def test_combine_matches_whole_group(spark):
     reduced = reduce_groups(df, "k", lambda k, rows: [(k, sum(r["v"] for r in rows))], "k string, s bigint")
     assert sorted(tuple(r) for r in combined.collect()) == sorted(tuple(r) for r in reduced.collect()) \
         == [("x", 50), ("y", 5)]
+
+
+def test_more_keys_than_a_task_holds(spark):
+    df = spark.range(20_000).selectExpr("IF(id % 3 = 0, -1, IF(id % 50 = 1, NULL, id % 7000)) AS k", "id AS v")
+    combined = combine_by_key(df, "k", "v", lambda v: v, lambda a, v: a + v, lambda a, b: a + b, "bigint", held_keys=10)
+    assert sorted(map(tuple, combined.collect()), key=repr) == \
+        sorted(map(tuple, df.groupBy("k").sum("v").collect()), key=repr)

@@ -7,6 +7,9 @@ the JVM, and each callback runs inside the task that owns the rows.
 
 from __future__ import annotations
 
+import functools
+import itertools
+import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
@@ -16,6 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+#: Combiners that a task holds before it passes them on.
+HELD_KEYS = 100_000
+RESULT_ROWS = 10_000
+
 
 def _schema(schema: T.StructType | str, spark) -> T.StructType:
     from weft.session import ship_package
@@ -53,6 +60,7 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("rows", T.LongType()),
     T.StructField("batches", T.LongType()),
     T.StructField("failed_batches", T.LongType()),
+    T.StructField("refused_rows", T.LongType()),
     T.StructField("opened", T.IntegerType()),
     T.StructField("closed", T.IntegerType()),
 ])
@@ -64,10 +72,13 @@ def call_per_partition(df: DataFrame, open_client: Callable[[], Any], batch_size
 
     Per task the client is opened once (``open_client()``), receives full
     batches through ``client.send(rows)``, then the remainder, and is
-    closed even when a batch fails. With ``on_error='count'`` a failing
-    batch is counted and the task goes on; with ``'fail'`` the task fails
-    (and Spark retries it). Returns one report row per task: rows sent,
-    batches, failed batches, and open/close counts.
+    closed even when a batch fails. With ``on_error='fail'`` a failing batch
+    fails the task (and Spark retries it); with ``'count'`` it is counted and
+    the task goes on without its rows. With ``'isolate'`` it is counted and its
+    rows are sent again one by one, so only those refused on their own are left
+    out; these go to ``client.refuse(row)``. A batch must then fail as a whole,
+    having stored nothing. Returns one report row per task: rows sent, batches,
+    failed batches, refused rows, and open/close counts.
 
     A retried or speculative task sends its batches again, so delivery is
     at least once; clients should make their writes idempotent (keyed puts,
@@ -75,6 +86,8 @@ def call_per_partition(df: DataFrame, open_client: Callable[[], Any], batch_size
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
+    if on_error not in ("fail", "count", "isolate"):
+        raise ValueError(f"unknown on_error {on_error!r}")
     _schema(REPORT_SCHEMA, df.sparkSession)
     arrow_schema = to_arrow_schema(REPORT_SCHEMA)
 
@@ -83,7 +96,7 @@ def call_per_partition(df: DataFrame, open_client: Callable[[], Any], batch_size
 
         ctx = TaskContext.get()
         report = {"task": ctx.partitionId() if ctx else 0, "rows": 0, "batches": 0,
-                  "failed_batches": 0, "opened": 0, "closed": 0}
+                  "failed_batches": 0, "refused_rows": 0, "opened": 0, "closed": 0}
         pending: list[dict] = []
         client = open_client()
         report["opened"] = 1
@@ -96,11 +109,22 @@ def call_per_partition(df: DataFrame, open_client: Callable[[], Any], batch_size
                 client.send(list(pending))
                 report["rows"] += len(pending)
             except Exception:
-                if on_error != "count":
+                if on_error == "fail":
                     raise
                 report["failed_batches"] += 1
+                if on_error == "isolate":
+                    send_singly()
             pending.clear()
 
+        def send_singly():
+            for row in pending:
+                try:
+                    client.send([row])
+                    report["rows"] += 1
+                except Exception:
+                    client.refuse(row)
+                    report["refused_rows"] += 1
+
         try:
             for batch in batches:
                 for row in batch.to_pylist():
@@ -143,17 +167,23 @@ def combine_by_key(df: DataFrame, key: str, value: str,
                    create: Callable[[Any], Any], merge_value: Callable[[Any, Any], Any],
                    merge_combiners: Callable[[Any, Any], Any],
                    result_type: T.DataType | str,
-                   finish: Callable[[Any], Any] = lambda c: c) -> DataFrame:
+                   finish: Callable[[Any], Any] = lambda c: c,
+                   held_keys: int = HELD_KEYS) -> DataFrame:
     """Per-key aggregation with user create / merge-value / merge-combiner functions.
 
     Each task first folds its rows into one combiner per key (``create``
     for the first value, ``merge_value`` for the rest); only those
-    combiners are shuffled, and ``merge_combiners`` joins the at most one
-    combiner per task of each key. ``finish`` maps the final combiner to a
-    value of ``result_type``. A key holding most rows therefore moves one
-    small combiner per task, not its rows. Each task keeps one combiner per
-    distinct key it sees.
+    combiners are shuffled, and ``merge_combiners`` joins those of each key.
+    ``finish`` maps the final combiner to a value of ``result_type``. A key
+    holding most rows therefore moves a few small combiners per task, not its
+    rows.
+
+    Memory is bounded however many keys there are: a task passes its combiners
+    on once it holds ``held_keys`` of them, and the last step reads them sorted
+    by key, holding one at a time. Keys must be of a type that Spark can sort.
     """
+    if held_keys < 1:
+        raise ValueError("held_keys must be at least 1")
     spark = df.sparkSession
     _schema(T.StructType([]), spark)
     key_type = df.schema[key].dataType
@@ -163,13 +193,23 @@ def combine_by_key(df: DataFrame, key: str, value: str,
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc: dict = {}
+
+        def combiners() -> pa.RecordBatch:
+            rows = [{"key": k, "combiner": pickle.dumps(c)} for k, c in acc.items()]
+            acc.clear()
+            return pa.RecordBatch.from_pylist(rows, schema=partial_arrow)
+
         for batch in batches:
             keys = batch.column(key).to_pylist()
             vals = batch.column(value).to_pylist()
             for k, v in zip(keys, vals):
-                acc[k] = merge_value(acc[k], v) if k in acc else create(v)
-        rows = [{"key": k, "combiner": pickle.dumps(c)} for k, c in acc.items()]
-        yield pa.RecordBatch.from_pylist(rows, schema=partial_arrow)
+                if k in acc:
+                    acc[k] = merge_value(acc[k], v)
+                    continue
+                if len(acc) >= held_keys:
+                    yield combiners()
+                acc[k] = create(v)
+        yield combiners()
 
     rtype = result_type if isinstance(result_type, T.DataType) else \
         spark.createDataFrame([], f"r {result_type}").schema["r"].dataType
@@ -177,15 +217,12 @@ def combine_by_key(df: DataFrame, key: str, value: str,
     final_arrow = to_arrow_schema(final_schema)
 
     def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged: dict = {}
-        for batch in batches:
-            keys = batch.column("key").to_pylist()
-            for k, raw in zip(keys, batch.column("combiner").to_pylist()):
-                c = pickle.loads(raw)
-                merged[k] = merge_combiners(merged[k], c) if k in merged else c
-        rows = [{key: k, "result": finish(c)} for k, c in merged.items()]
-        yield pa.RecordBatch.from_pylist(rows, schema=final_arrow)
+        pairs = ((k, pickle.loads(raw)) for batch in batches
+                 for k, raw in zip(batch.column("key").to_pylist(), batch.column("combiner").to_pylist()))
+        results = ({key: k, "result": finish(functools.reduce(merge_combiners, (c for _, c in same)))}
+                   for k, same in itertools.groupby(pairs, key=operator.itemgetter(0)))
+        while rows := list(itertools.islice(results, RESULT_ROWS)):
+            yield pa.RecordBatch.from_pylist(rows, schema=final_arrow)
 
     partials = df.select(key, value).mapInArrow(partial, partial_schema)
-    # All combiners of a key meet in one task: at most one per upstream task.
-    return partials.repartition("key").mapInArrow(final, final_schema)
+    return partials.repartition("key").sortWithinPartitions("key").mapInArrow(final, final_schema)

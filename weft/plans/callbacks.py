@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.operators.callbacks import call_per_partition, combine_by_key, map_rows
-from weft.session import new_work_path, ship_package, table
+from weft.session import new_work_path, output_path, ship_package, table
+from weft.sinks.files import save
 
 DEPARTMENT_ROWS_SQL = "SELECT emp_id, unnest(departments) AS department FROM employee_records"
 
@@ -38,22 +39,28 @@ def map_rows_departments(spark: SparkSession, base_dir: str) -> DataFrame:
 class NumberFileClient:
     """A client that stores batches of integer lines in one file per task.
 
-    The file is named after the task's partition, so a retried task
-    rewrites the same file instead of adding a second one. A batch holding a
-    line that is not a strict 32-bit integer is refused as a whole
-    (``send`` raises), as a remote store refuses a bad request.
+    The files are named after the task's partition, so a retried task
+    rewrites them instead of adding others. A batch holding a line that is
+    not a strict 32-bit integer is refused as a whole (``send`` raises), as a
+    remote store refuses a bad request; ``refuse`` keeps such a line, unchanged,
+    in a file of its own folder (a null as an empty line).
     """
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, rejects: str):
+        self.numbers = self._open(folder)
+        self.malformed = self._open(rejects)
+
+    @staticmethod
+    def _open(folder: str):
         from pyspark import TaskContext
 
         from weft.session import filesystem_for
 
-        self.fs, root = filesystem_for(folder)
-        self.fs.create_dir(root, recursive=True)
+        files, root = filesystem_for(folder)
+        files.create_dir(root, recursive=True)
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
-        self.out = self.fs.open_output_stream(f"{root}/part-{part:05d}.txt")
+        return files.open_output_stream(f"{root}/part-{part:05d}.txt")
 
     def send(self, rows: list[dict]) -> None:
         lines = []
@@ -62,24 +69,31 @@ class NumberFileClient:
             if v is None or not _STRICT_INT.match(v) or not -(1 << 31) <= int(v) < (1 << 31):
                 raise ValueError(f"not an integer line: {v!r}")
             lines.append(str(int(v)))
-        self.out.write(("\n".join(lines) + "\n").encode("utf-8"))
+        self.numbers.write(("\n".join(lines) + "\n").encode("utf-8"))
+
+    def refuse(self, row: dict) -> None:
+        self.malformed.write(((row["value"] or "") + "\n").encode("utf-8"))
 
     def close(self) -> None:
-        self.out.close()
+        self.numbers.close()
+        self.malformed.close()
 
 
 def map_partitions_number_files(spark: SparkSession, base_dir: str, output: str | None = None,
-                                batch_size: int = 10) -> DataFrame:
+                                batch_size: int = 10, rejects: str | None = None) -> DataFrame:
     """Send ``number_lines`` to a per-task file client in batches of ``batch_size``.
 
-    Returns one report per task (rows stored, batches, failed batches,
-    client opens and closes); batches holding a malformed line are counted
-    as failed.
+    Every valid line is stored under ``output``, every malformed one under
+    ``rejects``. Returns one report per task (rows stored, batches, failed
+    batches, refused rows, client opens and closes); a batch holding a
+    malformed line counts as failed, and its valid lines are sent again.
     """
     ship_package(spark)
-    folder = output or new_work_path(spark, "number-batches")
+    folder = output_path(spark, output, "number-batches")
+    malformed = output_path(spark, rejects, "number-rejects")
     lines = table(spark, base_dir, "number_lines")
-    return call_per_partition(lines, lambda: NumberFileClient(folder), batch_size, on_error="count")
+    reports = call_per_partition(lines, lambda: NumberFileClient(folder, malformed), batch_size, on_error="isolate")
+    return save(reports, new_work_path(spark, "number-reports"))
 
 
 def _create(bonus):
