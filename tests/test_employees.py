@@ -4,6 +4,7 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, canon, duck_rows
 from weft.plans import employees
@@ -113,3 +114,20 @@ def test_compaction(spark, sf001, scratch):
         df = read_compacted(spark, folder, max_split)
         assert df.rdd.getNumPartitions() <= max(1, -(-total // max_split))
         assert_same(df, sf001, "SELECT * FROM employee_records")
+
+
+def test_compacted_tasks_keep_to_the_maximum(spark, scratch):
+    folder = os.path.join(scratch, "small")
+    rows = spark.range(0, 600_000, 1, 600).selectExpr("id", "sha2(CAST(id AS STRING), 256) AS digest")
+    rows.write.option("compression", "none").parquet(folder)
+    sizes = {os.path.basename(f): os.path.getsize(f) for f in glob.glob(os.path.join(folder, "*.parquet"))}
+    total, maximum = sum(sizes.values()), 1 << 20
+    assert len(sizes) == 600 and total > 40 << 20
+    df = read_compacted(spark, folder, maximum)
+    assert df.rdd.getNumPartitions() <= -(-total // maximum)
+    read = df.select(F.spark_partition_id().alias("task"), F.input_file_name().alias("file")).distinct().collect()
+    tasks = {}
+    for r in read:
+        tasks[r.task] = tasks.get(r.task, 0) + sizes[os.path.basename(r.file)]
+    assert len(read) == len(sizes) and max(tasks.values()) <= maximum + max(sizes.values())
+    assert df.count() == 600_000

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from weft.operators.records import conform
 
 DEFAULT_MAX_SPLIT_BYTES = 1 << 20
+PIECES_PER_TASK = 8
 
 
 def read_parquet_declared(spark: SparkSession, path: str, schema: T.StructType,
@@ -43,11 +44,24 @@ def read_compacted(spark: SparkSession, path: str,
                    max_split_bytes: int = DEFAULT_MAX_SPLIT_BYTES) -> DataFrame:
     """Read a folder of many small Parquet files into few read tasks, rows unchanged.
 
-    The number of read tasks is ``ceil(total bytes / max_split_bytes)`` (at
-    least one). ``coalesce`` merges the scan's file splits into that many
-    tasks without a shuffle, so files are packed rather than re-distributed.
+    There are at most ``ceil(total bytes / max_split_bytes)`` read tasks (at
+    least one). The scan plans pieces of a small part of ``max_split_bytes``,
+    and ``coalesce`` joins them evenly without a shuffle. Row groups are never
+    divided, so that few tasks can't always stay within the maximum. They exceed
+    it by about one file where files are small, and may reach twice the maximum
+    where files are nearly as large as it is.
+
+    The size of the pieces is a session setting, so the rows belong to a session
+    of their own that has all other settings of ``spark``.
     """
     if max_split_bytes <= 0:
         raise ValueError("max_split_bytes must be positive")
     tasks = max(1, math.ceil(total_file_bytes(spark, path) / max_split_bytes))
-    return spark.read.parquet(path).coalesce(tasks)
+    reader = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if reader.conf.isModifiable(name):
+            reader.conf.set(name, value)
+    reader.conf.set("spark.sql.files.maxPartitionBytes", max(1, max_split_bytes // PIECES_PER_TASK))
+    reader.conf.set("spark.sql.files.openCostInBytes", 0)
+    reader.conf.set("spark.sql.files.minPartitionNum", 1)
+    return reader.read.parquet(path).coalesce(tasks)
