@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from weft.functions.avro_encode import encode_framed
 from weft.plans.employees import EMPLOYEE_SCHEMA_ID, employee_schema
 from weft.session import new_work_path, output_path, table
+from weft.sources.text import read_lines
 from weft.streaming import jobs
 from weft.streaming.topics import distinct_messages, publish_to_folder, with_key_ip, \
     read_topic_batch, read_topic_stream, run_until_caught_up, \
@@ -91,7 +92,7 @@ def stream_archive(spark: SparkSession, base_dir: str, output: str | None = None
     root = output or new_work_path(spark, "archive")
     run_until_caught_up(jobs.archive_values(_ip_events_stream(spark, base_dir), f"{root}/data",
                                             f"{root}/_checkpoint", writers))
-    return spark.read.text(f"{root}/data")
+    return read_lines(spark, f"{root}/data")
 
 
 def stream_ip_upsert(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
