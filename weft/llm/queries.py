@@ -78,7 +78,7 @@ def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Verdict of every page's URL by site prefixes, then by words in the host name."""
     rules = [url_filter.prefix_rule(rule, verdict) for rule, verdict in URL_PREFIXES.items()]
-    rules += [url_filter.host_word_rule(word) for word in BLOCKED_HOST_WORDS]
+    rules += [rule for word in BLOCKED_HOST_WORDS for rule in url_filter.host_word_rules(word)]
     return url_filter.judge_urls(table(spark, base_dir, "pages"), rules).withColumnRenamed("id", "page_id")
 
 

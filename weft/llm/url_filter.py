@@ -4,9 +4,9 @@ All rules are packed side by side into 64-bit masks (Shift-And). One pass over
 the characters of a canonical URL advances every rule together, and the
 characters of many URLs are processed as arrays.
 
-A pattern is matched against the whole of ``.host/path``: ``*`` stands for any
-run of characters without a slash, ``**`` for any run at all, every other
-character for itself.
+A pattern is matched against the whole of ``.host./path``, where the dot after
+the host is there even without a path: ``*`` stands for any run of characters
+without a slash, ``**`` for any run at all, every other character for itself.
 """
 
 from __future__ import annotations
@@ -33,12 +33,12 @@ class UrlRule(NamedTuple):
 
 def prefix_rule(rule: str, verdict: str) -> UrlRule:
     """A rule ``host/path``: fits the host and all its subdomains where the path starts with the rule's."""
-    return UrlRule(f"*.{rule}**", verdict, rule, len(rule))
+    return UrlRule(f"*.{rule.replace('/', './', 1)}**", verdict, rule, len(rule))
 
 
-def host_word_rule(word: str) -> UrlRule:
-    """Block every host that holds ``word``; yields to every named rule."""
-    return UrlRule(f"*{word}*/**", "block", None, 0)
+def host_word_rules(word: str) -> list[UrlRule]:
+    """Block every host that holds ``word`` between dots, hyphens or its ends; yields to every named rule."""
+    return [UrlRule(f"*{before}{word}{after}**", "block", None, 0) for before in ".-" for after in ".-:"]
 
 
 class GlobAutomaton:
@@ -115,7 +115,7 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], default: str = "allow", i
             for start in range(0, whole.num_rows, 1024):
                 batch = whole.slice(start, 1024)
                 parts = [split_url(u) for u in batch.column("url").to_pylist()]
-                found = automaton.matches([f".{h}{p}".encode() if h else b"" for h, p in parts])
+                found = automaton.matches([f".{h.rpartition('@')[2]}.{p}".encode() if h else b"" for h, p in parts])
                 best = [ranked[k] if hit else None for k, hit in zip(found.argmax(1), found.any(1))] if ranked else [None] * len(parts)
                 yield pa.RecordBatch.from_arrays(
                     [
