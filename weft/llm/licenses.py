@@ -5,7 +5,9 @@ separates), so one regular expression covers all punctuation and line breaks.
 A rule runs only where its keyword occurs. Of overlapping detections, one that
 lies within a detection of the same or a higher priority is suppressed, so that
 "gnu lesser general public license version 3" is not also reported as a
-mention of some public license.
+mention of some public license. Texts of licenses that do not name themselves are
+known by their characteristic clauses; such a detection takes in an "all rights
+reserved" of the copyright lines right before it.
 """
 
 from __future__ import annotations
@@ -116,9 +118,32 @@ GNU_VERSIONS = {"gpl": ["1", "2", "3"], "lgpl": ["2", "2.1", "3"], "agpl": ["1",
 CREATIVE_COMMONS = {"by": "attribution", "by-sa": "attribution share ?alike", "by-nd": "attribution no ?deriv(?:ative)?s?(?: works)?", "by-nc": "attribution non ?commercial", "by-nc-sa": "attribution non ?commercial share ?alike", "by-nc-nd": "attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?"}
 CREATIVE_COMMONS_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
 
-#: Priorities: a stated identifier or address, a full name with its version, a family's name alone.
-IDENTIFIER, NAME, MENTION = 3, 2, 1
-CONFIDENCE = {IDENTIFIER: 1.0, NAME: 0.9, MENTION: 0.5}
+#: Copyright lines before a license text, from their first "all rights reserved" on.
+RESERVED = "(?:all rights reserved (?:(?:portions )?copyright (?:(?!all rights reserved )[^ ]+ ){1,20}?)?){0,200}"
+MIT_GRANT = "permission is hereby granted free of charge to any person obtaining a copy"
+BSD_GRANT = "redistribution and use (?:of this software )?in source and binary forms"
+ENDORSEMENT = "names? of (?:[^ ]+ ){1,40}?used to endorse or promote products"
+
+#: Label, keyword, and clauses of the license's own text. Of those that match the same words, the first counts.
+CLAUSES = [
+    ("bsd-4-clause", "advertising", f"{BSD_GRANT} (?:[^ ]+ ){{0,120}}?all advertising materials mentioning features (?:[^ ]+ ){{0,60}}?{ENDORSEMENT}"),
+    ("bsd-3-clause", "redistribution", f"{BSD_GRANT} (?:[^ ]+ ){{0,120}}?{ENDORSEMENT}"),
+    ("bsd-2-clause", "redistribution", BSD_GRANT),
+    ("mit-0", "hereby", f"{MIT_GRANT} (?:[^ ]+ ){{0,60}}?furnished to do so(?! subject)"),
+    ("ncsa", "hereby", f"{MIT_GRANT} (?:[^ ]+ ){{0,10}}?to deal with the software"),
+    ("mit", "hereby", f"{MIT_GRANT}|permission is hereby granted free of charge(?! to any person or organization)"),
+    ("bsl-1.0", "hereby", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("isc", "hereby", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided"),
+    ("0bsd", "hereby", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("postgresql", "hereby", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("hpnd", "hereby", "permission to use copy modify (?:and )?distribute (?:and sell )?this software and its documentation for any purpose (?:and )?(?:is hereby granted )?without fee"),
+    ("zlib", "liable", "in no event will the authors? be held liable for any damages arising from the use of this software"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+]
+
+#: Priorities: a stated identifier or address, clauses of the text itself, a full name with its version, a family's name alone.
+IDENTIFIER, CLAUSE, NAME, MENTION = 4, 3, 2, 1
+CONFIDENCE = {IDENTIFIER: 1.0, CLAUSE: 0.95, NAME: 0.9, MENTION: 0.5}
 
 
 class Rule(NamedTuple):
@@ -148,8 +173,8 @@ def _words(identifier: str) -> str:
 
 
 def signature_rules() -> list[Rule]:
-    """All rules in order: identifiers first, then full names, then mentions of a family."""
-    rules = []
+    """All rules in order: identifiers first, then clauses, full names, and mentions of a family."""
+    rules = [_rule(label, CLAUSE, keyword, f"{RESERVED}(?:{clause})") for label, keyword, clause in CLAUSES]
     for label, keywords, name in NAMED:
         rules.append(_rule(label, IDENTIFIER, "identifier", f"spdx license identifier {_words(label)}"))
         rules.append(_rule(label, IDENTIFIER, "opensource", f"opensource org licen[sc]es? {_words(label)}"))
