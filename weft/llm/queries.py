@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm import exact_dedup, language_model, licenses, mixing, near_dedup, packing, quality_classifier, quality_rules, secrets, url_filter
+from weft.llm import exact_dedup, language_model, licenses, mixing, near_dedup, packing, periodic_runs, pieces, quality_classifier, quality_rules, secrets, url_filter
+from weft.llm.token_alignment import align_texts
 from weft.llm.words import id_remainder, stored
 from weft.session import table
 
@@ -129,3 +130,46 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return language_model.score_texts(docs, id_remainder("doc_id", 5) != 1).select(
         F.col("id").alias("doc_id"), (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: the longest one, and digests of all runs and of the text without its repetitions."""
+    longest = F.element_at(F.array_sort("runs", _longer_first), 1)
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    found = periodic_runs.periodic_runs(docs)
+    return found.select("*", F.when(F.size("runs") > 0, longest).alias("longest")).select(
+        F.col("id").alias("doc_id"),
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def _longer_first(a: Column, b: Column) -> Column:
+    key = lambda r: F.struct(-r["length"], r["start"], r["period"])
+    return F.when(key(a) < key(b), -1).when(key(a) > key(b), 1).otherwise(0)
+
+
+def piece_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids and decoded again: digests of both, and a checksum of the byte spans."""
+    encoded = pieces.encode_texts(table(spark, base_dir, "documents"))
+    spans = encoded.withColumn("spans_crc32", F.crc32(F.concat("starts", "ends"))).drop("starts", "ends")
+    return pieces.decode_texts(spans).select(
+        F.col("id").alias("doc_id"),
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        "spans_crc32",
+    )
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary meet in every document, with a digest of their groups."""
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups.cast("binary"), 256))
+    return align_texts(table(spark, base_dir, "documents"), digest).select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")
+    )
