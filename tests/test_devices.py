@@ -1,5 +1,6 @@
 """Device, store and department reports against SQL over the same tables, and their laws."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -58,3 +59,14 @@ def test_master_takes_the_latest_entry(spark, sf0001, scratch):
                 best[emp_id] = (rank, (name, country, at))
     assert master == {k: v for k, (_, v) in best.items()}
     assert spark.read.parquet(bad).count() == framed.framed_reject_report(spark, sf0001).count()
+
+
+def test_new_device_without_address_is_a_change(spark, scratch):
+    """A device that the last snapshot lacks has changed even if its address is null."""
+    schema = "device_id bigint, ip string, ts timestamp, partition int, offset bigint"
+    when = dt.datetime(2026, 3, 1)
+    spark.createDataFrame([(1, None, when, 0, 1)], schema).write.parquet(f"{scratch}/ip_snapshot.parquet")
+    updates = spark.createDataFrame([(1, None, when, 0, 2), (2, None, when, 0, 3)], schema).withColumn("batch_id", F.lit(1))
+    updates.write.parquet(f"{scratch}/ip_updates.parquet")
+    found = devices.keyed_store_compaction(spark, scratch)
+    assert {r.device_id: r.changed for r in found.collect()} == {1: False, 2: True}

@@ -76,7 +76,7 @@ def test_ten_message_stream(spark, tmp_path):
         sorted((str(n), f"192.168.2.{n}") for n in range(10))
     run_until_caught_up(jobs.archive_values(read_topic_stream(spark, src, "ip-events"), root + "/arch",
                                             root + "/_ck2", 2))
-    assert sorted(r.value for r in spark.read.text(root + "/arch").collect()) == \
+    assert sorted(r.value for r in jobs.read_archive(spark, root + "/arch").collect()) == \
         sorted(f"{n},192.168.2.{n}" for n in range(10))
 
 

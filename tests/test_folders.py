@@ -34,6 +34,14 @@ def test_side_files_as_list(spark, tmp_path):
     assert out.where("malformed").count() == 1
 
 
+def test_carriage_returns_belong_to_the_line(spark, tmp_path):
+    _write(str(tmp_path / "a" / "part-0.txt"), ["Ann,7\r", "Bob,8"])
+    out = read_student_folders(spark, [(str(tmp_path / "a"), "name,id")])
+    assert [(r.line, r.malformed) for r in out.orderBy("line").collect()] == [("Ann,7\r", True), ("Bob,8", False)]
+    _write(str(tmp_path / "s.txt"), ["Berlin,Tegel\r"])
+    assert [r.airline for r in read_side_files(spark, [str(tmp_path / "s.txt")]).collect()] == ["Tegel\r"]
+
+
 def test_key_folders_with_subfolders(spark, tmp_path):
     _write(str(tmp_path / "k1" / "deep" / "keys.txt"), ["k1", "k2", "", "007"])
     _write(str(tmp_path / "k2" / "keys.txt"), ["k1"])

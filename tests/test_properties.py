@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -150,6 +150,7 @@ def test_line_lists_against_brute_force(spark, lines):
 
 
 @SETTINGS
+@example(lines=["|||"])
 @given(lines=st.lists(st.text(alphabet=st.sampled_from(list("ab|.x")), max_size=10), min_size=1, max_size=20))
 def test_multi_character_separator(spark, lines):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, v string")

@@ -6,7 +6,7 @@ from tests.oracle import assert_same, spark_rows
 from weft.plans import framed, messages
 from weft.plans.employees import employee_schema
 from weft.streaming import jobs
-from weft.streaming.topics import read_topic_stream, run_until_caught_up
+from weft.streaming.topics import MESSAGE_SCHEMA, read_topic_stream, run_until_caught_up
 
 
 def _split_source(spark, base):
@@ -51,7 +51,7 @@ def test_restart_resumes_without_loss_or_repeat(spark, sf001, scratch):
     second.write.parquet(os.path.join(source, "b"))
     run_until_caught_up(jobs.archive_values(stream(), root + "/archive", ck + "/a", 3))
     run_until_caught_up(jobs.upsert_key_ip(stream(), root + "/keyed", ck + "/k"))
-    assert_same(spark.read.text(root + "/archive"), sf001, messages.STREAM_ARCHIVE_SQL)
+    assert_same(jobs.read_archive(spark, root + "/archive"), sf001, messages.STREAM_ARCHIVE_SQL)
     assert_same(jobs.current_key_ip(spark, root + "/keyed"), sf001, messages.STREAM_IP_UPSERT_SQL)
     assert jobs.fold_key_ip(spark, root + "/keyed") > folded
     assert_same(jobs.current_key_ip(spark, root + "/keyed"), sf001, messages.STREAM_IP_UPSERT_SQL)
@@ -67,12 +67,12 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     root = os.path.join(scratch, "keyed")
     run_until_caught_up(jobs.upsert_key_ip(read_topic_stream(spark, src, "ip-events"), root, root + "/_ck"))
     before = spark_rows(jobs.current_key_ip(spark, root))
-    archive_before = spark_rows(spark.read.text(root + "/archive"))
+    archive_before = spark_rows(jobs.read_archive(spark, root + "/archive"))
     batch = spark.read.parquet(src).dropDuplicates(["topic", "partition", "offset"])
     jobs.write_key_ip_batch(batch, 0, root)
     assert spark_rows(jobs.current_key_ip(spark, root)) == before == {("k", "c"): 1}
-    assert spark_rows(spark.read.text(root + "/archive")) == archive_before
-    assert sorted(r.value for r in spark.read.text(root + "/archive").collect()) == [",x", "k,a,b", "k,c"]
+    assert spark_rows(jobs.read_archive(spark, root + "/archive")) == archive_before
+    assert sorted(r.value for r in jobs.read_archive(spark, root + "/archive").collect()) == [",x", "k,a,b", "k,c"]
     rejects = [(r.offset, r.reason) for r in spark.read.parquet(root + "/rejects").collect()]
     assert rejects == [(2, "key")]
 
@@ -126,7 +126,7 @@ def test_several_batches_in_one_run(spark, sf001, scratch):
     batches = {r.batch_id for r in spark.read.parquet(root + "/updates").select("batch_id").distinct().collect()}
     assert len(batches) >= 3
     assert_same(jobs.current_key_ip(spark, root), sf001, messages.STREAM_IP_UPSERT_SQL)
-    assert_same(spark.read.text(root + "/archive").select("value"), sf001, messages.STREAM_ARCHIVE_SQL)
+    assert_same(jobs.read_archive(spark, root + "/archive").select("value"), sf001, messages.STREAM_ARCHIVE_SQL)
 
 
 def test_dedup_state_stays_small(spark, sf001, scratch):
@@ -138,3 +138,11 @@ def test_dedup_state_stays_small(spark, sf001, scratch):
     partitions = spark.read.parquet(os.path.join(sf001, "messages.parquet")) \
         .where("topic = 'ip-events'").select("partition").distinct().count()
     assert len(sizes) == partitions and sum(sizes) == partitions
+
+
+def test_archived_values_keep_line_feeds(spark, scratch):
+    # Made-up values that hold line ends of all kinds.
+    values = ["1,a\n2,b", "1,c\r\n", "\n", "1,d\r"]
+    rows = [("ip-events", 0, k, None, value, None) for k, value in enumerate(values)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{scratch}/messages.parquet")
+    assert spark_rows(messages.stream_archive(spark, scratch)) == {(value,): 1 for value in values}

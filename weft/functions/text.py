@@ -27,15 +27,17 @@ def split_fields(c: Column | str, sep: str) -> Column:
 
     Inner and leading empty fields are kept. An empty string gives ``[""]`` and
     a string made only of separators gives ``[]``. Spark's own ``split`` keeps
-    trailing empties, so they are stripped first.
+    trailing empties.
     """
     c = _col(c)
     quoted = re.escape(sep)
-    if len(sep) == 1:
-        # A plain right trim of the separator character; no regex needed.
-        stripped = F.rtrim(c, F.lit(sep))
-    else:
-        stripped = F.regexp_replace(c, f"(?:{quoted})+\\z", "")
+    if len(sep) > 1:
+        # Separators can overlap at the end, so the text is split from its start first.
+        parts = F.split(c, quoted, -1)
+        filled = F.array_position(F.transform(F.reverse(parts), lambda part: part != ""), True)
+        kept = F.when(filled > 0, F.size(parts) - filled.cast("int") + 1).otherwise(0)
+        return F.when(c == "", F.array(F.lit(""))).otherwise(F.slice(parts, 1, kept))
+    stripped = F.rtrim(c, F.lit(sep))
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

@@ -15,7 +15,8 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -55,6 +56,26 @@ def map_rows(df: DataFrame, fn: Callable[[dict], Iterable[Any]],
     return df.mapInArrow(run, out_schema)
 
 
+def register_row_function(spark: SparkSession, name: str, fn: Callable[[dict], Iterable[Any]],
+                          schema: T.StructType | str) -> None:
+    """Make a row callback, as for :func:`map_rows`, a table function of SQL.
+
+    ``SELECT r.*, f.* FROM rows r, LATERAL name(struct(r.a, r.b)) f`` joins each row with
+    those that ``fn`` makes of the given columns. With a table argument,
+    ``name(TABLE(rows) PARTITION BY k ORDER BY t)``, all rows of a key go
+    through one instance of the function, in order.
+    """
+    out_schema = _schema(schema, spark)
+    names = out_schema.fieldNames()
+
+    class RowFunction:
+        def eval(self, row):
+            for found in fn(row.asDict(recursive=True)) or ():
+                yield tuple(found[n] for n in names) if isinstance(found, dict) else tuple(found)
+
+    spark.udtf.register(name, F.udtf(RowFunction, returnType=out_schema))
+
+
 REPORT_SCHEMA = T.StructType([
     T.StructField("task", T.IntegerType()),
     T.StructField("rows", T.LongType()),

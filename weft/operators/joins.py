@@ -34,14 +34,25 @@ def measured_size(df: DataFrame) -> tuple[int, int]:
     return int(probe["rows"]), int(probe["bytes"] or 0)
 
 
+def _file_bytes(df: DataFrame) -> int:
+    """Size on disk of the columns that ``df`` reads, if it only filters and selects stored rows; else 0."""
+    plan = node = df._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() in ("Project", "Filter"):
+        node = node.children().head()
+    return int(plan.stats().sizeInBytes()) if node.nodeName().startswith(("Relation", "LogicalRelation")) else 0
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                        max_bytes: int = DEFAULT_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
     """Mark ``df`` for broadcast only when it is measured to fit the bounds.
 
     Returns the (possibly hinted) DataFrame and whether the hint was placed.
     Beyond the bounds the side is left to a shuffle join, where adaptive
-    execution still splits skewed partitions.
+    execution still splits skewed partitions. A side read from files that are
+    larger than the bound is not read to be measured.
     """
+    if _file_bytes(df) > max_bytes:
+        return df, False
     rows, size = measured_size(df)
     if rows <= max_rows and size <= max_bytes:
         return F.broadcast(df), True

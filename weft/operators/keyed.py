@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.functions.text import is_blank
-from weft.operators.joins import broadcast_if_small
+from weft.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small
+from weft.sinks import files
 
 
 def latest_values(updates: DataFrame, key: str, values: Sequence[str],
@@ -79,6 +80,33 @@ def lookup(keys: DataFrame, table: DataFrame, key: str, table_key: str,
     return joined.drop("_tk", "_found")
 
 
+def fetch_selected(keys: DataFrame, table: DataFrame, key: str, table_key: str, bins: Sequence[str],
+                   path: str, least_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Look up few keys in a table too large to copy, and write the rows found to ``path``.
+
+    One row per key row that the table holds. While the job runs, a Bloom filter of the keys
+    drops the table's rows that no key matches, so only the rest is shuffled. Spark builds it
+    for tables of at least ``least_bytes`` and for ``keys`` read through a
+    filter that picks rows by value, such as a comparison or a pattern.
+    """
+    side = table.select(F.col(table_key).alias("_tk"), *bins)
+    found = keys.join(side, keys[key] == side["_tk"]).drop("_tk")
+    wanted = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": str(least_bytes),
+    }
+    conf = keys.sparkSession.conf
+    before = {name: conf.get(name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            conf.set(name, value)
+        return files.save(found, path)
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)
+
+
 def family_cells(rows: DataFrame, row_key: str, family: str,
                  qualifiers: Sequence[str] | None = None) -> DataFrame:
     """Non-blank cells of one column family as ``(row_key, qualifier, value)``.

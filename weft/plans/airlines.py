@@ -22,6 +22,7 @@ from weft.operators.joins import join_distinct_pairs, join_lookup_set, pair_by_k
 from weft.operators.records import parse_pair_lines
 from weft.session import output_path, table
 from weft.sinks import files
+from weft.sources.text import read_lines
 
 _PAIRS_CTE = """
 WITH lf AS (SELECT string_split(regexp_replace(value, ',+$', ''), ',') AS f
@@ -70,7 +71,7 @@ def city_airline(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_side_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read several ``city,airline`` text side files into ``(source_file, city, airline, malformed)``."""
-    lines = spark.read.text(paths).withColumn("source_file", F.input_file_name())
+    lines = read_lines(spark, paths).withColumn("source_file", F.input_file_name())
     return parse_pair_lines(lines, "value", "city", "airline", keep=["source_file"])
 
 

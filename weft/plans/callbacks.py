@@ -8,7 +8,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.operators.callbacks import call_per_partition, combine_by_key, map_rows
+from weft.operators.callbacks import call_per_partition, combine_by_key, map_rows, register_row_function
 from weft.session import new_work_path, output_path, ship_package, table
 from weft.sinks.files import save
 
@@ -36,6 +36,13 @@ def map_rows_departments(spark: SparkSession, base_dir: str) -> DataFrame:
     return map_rows(records, department_rows, "emp_id bigint, department string")
 
 
+def lateral_department_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows of :func:`map_rows_departments` through SQL: the callback as a table function in a lateral join."""
+    register_row_function(spark, "department_rows", department_rows, "emp_id bigint, department string")
+    return spark.sql("SELECT d.* FROM {records} r, LATERAL department_rows(struct(r.emp_id, r.departments)) d",
+                     records=table(spark, base_dir, "employee_records"))
+
+
 class NumberFileClient:
     """A client that stores batches of integer lines in one file per task.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from weft.session import new_work_path, output_path, table
 from weft.sinks import files
 from weft.streaming import jobs
+from weft.streaming.keyed import keep_latest, latest_rows
 from weft.streaming.topics import MESSAGE_SCHEMA, distinct_messages, read_topic_batch, read_topic_stream, \
     run_until_caught_up, stream_files, with_key_ip
 
@@ -37,6 +38,27 @@ SELECT key, run, ip, valid_from, lead(valid_from) OVER (PARTITION BY key ORDER B
 FROM spans
 """
 
+ADDRESS_HOLDERS_SQL = """
+WITH f AS (
+  SELECT ts, partition, "offset",
+         CASE WHEN value = '' THEN [''] ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS f
+  FROM messages WHERE topic = 'ip-events' AND value IS NOT NULL),
+w AS (
+  SELECT f[1] AS device, f[2] AS ip FROM f WHERE len(f) >= 2 AND f[1] <> ''
+  QUALIFY row_number() OVER (PARTITION BY f[1] ORDER BY ts DESC, partition DESC, "offset" DESC) = 1)
+SELECT ip, list(device ORDER BY device) AS devices FROM w GROUP BY ip
+"""
+
+DEVICE_LOG_FILES_SQL = """
+WITH f AS (
+  SELECT DISTINCT ON (partition, "offset") ts, partition, "offset", value,
+         CASE WHEN value = '' THEN [''] ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS f
+  FROM messages WHERE topic = 'ip-events' AND value IS NOT NULL)
+SELECT f[1] AS key, row_number() OVER (PARTITION BY f[1] ORDER BY ts, partition, "offset") AS line,
+       ts, partition, "offset", value
+FROM f WHERE len(f) >= 2 AND f[1] <> ''
+"""
+
 DEVICE_HOURLY_COUNTS_SQL = f"""
 SELECT date_trunc('hour', ts) AS hour, key, count(*)::BIGINT AS messages
 FROM ({_VALID_MESSAGES}) GROUP BY ALL
@@ -49,7 +71,7 @@ WITH entries AS (
 winners AS (
   SELECT * FROM entries
   QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY ts DESC, partition DESC, "offset" DESC, ip DESC) = 1)
-SELECT w.*, s.ip AS previous_ip, w.ip IS DISTINCT FROM s.ip AS changed
+SELECT w.*, s.ip AS previous_ip, s.device_id IS NULL OR w.ip IS DISTINCT FROM s.ip AS changed
 FROM winners w LEFT JOIN ip_snapshot s USING (device_id)
 """
 
@@ -137,10 +159,11 @@ def keyed_store_compaction(spark: SparkSession, base_dir: str, output: str | Non
     old = table(spark, base_dir, "ip_snapshot").select("device_id", *order, F.lit(True).alias("old"))
     new = table(spark, base_dir, "ip_updates").select("device_id", *order, F.lit(False).alias("old"))
     folded = old.unionByName(new).groupBy("device_id").agg(
-        F.max(F.struct(*order)).alias("last"), F.max(F.when(F.col("old"), F.col("ip"))).alias("previous_ip"))
+        F.max(F.struct(*order)).alias("last"), F.max("old").alias("known"),
+        F.max(F.when(F.col("old"), F.col("ip"))).alias("previous_ip"))
     result = folded.select(
         "device_id", "last.ip", "last.ts", "last.partition", "last.offset", "previous_ip",
-        (~F.col("last.ip").eqNullSafe(F.col("previous_ip"))).alias("changed"))
+        (~F.col("known") | ~F.col("last.ip").eqNullSafe(F.col("previous_ip"))).alias("changed"))
     result = files.save(result, new_work_path(spark, "folded"))
     files.write_parquet(result.drop("previous_ip", "changed"), output_path(spark, output, "ip-snapshot"))
     files.write_parquet(result.where("changed").drop("changed"), output_path(spark, report, "ip-changes"))
@@ -168,3 +191,33 @@ def stream_resume_from_positions(spark: SparkSession, base_dir: str, output: str
     (positions.unionByName(reached).groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
      .write.mode("overwrite").parquet(f"{root}/positions"))
     return delivered
+
+
+def stream_address_holders(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Which devices hold each address, kept current while ``ip-events`` stream in.
+
+    The stream's state holds each device's winning message (latest time, then
+    partition and offset), so repeated deliveries need no de-duplication. Each
+    batch appends only the devices that moved to ``<output>/moves``.
+    """
+    root = output_path(spark, output, "address-holders")
+    stream = with_key_ip(read_topic_stream(spark, base_dir, IP_EVENTS, file_glob="messages.parquet"))
+    valid = stream.where(F.col("reason").isNull()).select(F.col("value_key").alias("device"), "ts", "partition", "offset", "ip")
+    run_until_caught_up(keep_latest(valid, "device", ["ts", "partition", "offset"], ["ip"], f"{root}/moves", f"{root}/_checkpoint"))
+    return (latest_rows(spark, f"{root}/_checkpoint").groupBy("ip")
+            .agg(F.array_sort(F.collect_list("device")).alias("devices")))
+
+
+def device_log_files(spark: SparkSession, base_dir: str, output: str | None = None,
+                     num_files: int | None = None) -> DataFrame:
+    """Each device's ``ip-events`` messages as one log in time order, whatever its length.
+
+    The files at ``output`` are sorted by device and time over all files, so a
+    device with many messages fills several files that follow each other by name.
+    """
+    messages = distinct_messages(read_topic_batch(spark, base_dir, IP_EVENTS, "messages.parquet"))
+    valid = with_key_ip(messages.select("partition", "offset", "ts", "value")).where(F.col("reason").isNull())
+    order = ["ts", "partition", "offset"]
+    logs = files.write_ordered(valid.select(F.col("value_key").alias("key"), *order, "value"), ["key", *order],
+                               output_path(spark, output, "device-logs"), num_files)
+    return files.number_ordered(logs, order, "line", ["key"]).select("key", "line", *order, "value")

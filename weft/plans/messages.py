@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from weft.functions.avro_encode import encode_framed
 from weft.plans.employees import EMPLOYEE_SCHEMA_ID, employee_schema
 from weft.session import new_work_path, output_path, table
-from weft.sources.text import read_lines
 from weft.streaming import jobs
 from weft.streaming.topics import distinct_messages, publish_to_folder, with_key_ip, \
     read_topic_batch, read_topic_stream, run_until_caught_up, \
@@ -88,11 +87,11 @@ def stream_topic_read(spark: SparkSession, base_dir: str, output: str | None = N
 
 def stream_archive(spark: SparkSession, base_dir: str, output: str | None = None,
                    writers: int = DEFAULT_ARCHIVE_WRITERS) -> DataFrame:
-    """Each distinct ``ip-events`` message's value archived once as a text line."""
+    """Each distinct ``ip-events`` message's value archived once as text."""
     root = output or new_work_path(spark, "archive")
     run_until_caught_up(jobs.archive_values(_ip_events_stream(spark, base_dir), f"{root}/data",
                                             f"{root}/_checkpoint", writers))
-    return read_lines(spark, f"{root}/data")
+    return jobs.read_archive(spark, f"{root}/data")
 
 
 def stream_ip_upsert(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from weft.functions.text import join_fields
 from weft.operators.records import parse_layout, union_layouts
 from weft.session import output_path, table
 from weft.sinks.files import write_lines, write_routed
+from weft.sources.text import read_lines
 
 log = logging.getLogger(__name__)
 
@@ -135,5 +136,5 @@ def student_union(spark: SparkSession, base_dir: str, output: str | None = None,
 
 def read_student_folders(spark: SparkSession, folders: list[tuple[str, str]]) -> DataFrame:
     """Read several text folders, each with its own layout, into ``(name, id, malformed, line)``."""
-    inputs = [(spark.read.text(path), layout) for path, layout in folders]
+    inputs = [(read_lines(spark, path), layout) for path, layout in folders]
     return union_layouts(inputs, "value")

@@ -42,6 +42,22 @@ FROM number_lines k JOIN cells c ON c.row_key = k.value
 WHERE k.value <> '' AND c.qualifier IN ('col1', 'col2', 'col3')
 """
 
+PROFILE_BULK_LOAD_SQL = """
+WITH r AS (
+  SELECT emp_id::VARCHAR AS row_key, emp_name, emp_country, bonus FROM employee_records
+  QUALIFY row_number() OVER (PARTITION BY emp_id ORDER BY updated_at DESC, emp_name DESC, emp_country DESC,
+                             bonus DESC NULLS LAST) = 1),
+puts AS (
+  SELECT row_key, 'emp_name' AS qualifier, emp_name AS value FROM r
+  UNION ALL SELECT row_key, 'emp_country', emp_country FROM r
+  UNION ALL SELECT row_key, 'bonus', bonus::VARCHAR FROM r WHERE bonus IS NOT NULL),
+old AS (
+  SELECT row_key, e.key AS qualifier, e.value AS value
+  FROM (SELECT row_key, unnest(map_entries(general)) AS e FROM profile_rows) WHERE e.value IS NOT NULL),
+cells AS (SELECT * FROM puts UNION ALL SELECT old.* FROM old ANTI JOIN puts USING (row_key, qualifier))
+SELECT *, row_number() OVER (ORDER BY row_key, qualifier) AS position FROM cells
+"""
+
 PROFILE_CELL_COUNTS_SQL = _CELLS_CTE + """
 SELECT q.qualifier, count(c.row_key)::BIGINT AS n
 FROM (VALUES ('col1'), ('col2'), ('col3')) q(qualifier)
@@ -104,3 +120,29 @@ def profile_cell_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def profile_cells_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every non-blank cell of the family as ``(row_key, qualifier, value)``."""
     return family_cells(table(spark, base_dir, "profile_rows"), "row_key", FAMILY)
+
+
+def profile_bulk_load(spark: SparkSession, base_dir: str, output: str | None = None,
+                      num_files: int | None = None) -> DataFrame:
+    """Put each employee's latest name, country and bonus into the profile table and write it in row-key order.
+
+    ``output`` holds one row per row key, sorted over all files, so a range of
+    keys is read from the row groups that hold it alone. Cells that the records
+    don't set stay as they are; null cells are dropped. Returns all cells with
+    their position in the order of row key and qualifier.
+    """
+    columns = ["emp_name", "emp_country", "bonus"]
+    records = table(spark, base_dir, "employee_records").groupBy("emp_id").agg(
+        F.max(F.struct("updated_at", *columns)).alias("last"))
+    puts = F.map_from_arrays(F.array(*map(F.lit, columns)), F.array(*[F.col(f"last.{c}").cast("string") for c in columns]))
+    puts = records.select(F.col("emp_id").cast("string").alias("put_key"), F.map_filter(puts, lambda _, v: v.isNotNull()).alias("puts"))
+    rows = table(spark, base_dir, "profile_rows").select("row_key", FAMILY)
+    none = F.create_map().cast("map<string,string>")
+    kept = F.map_filter(F.coalesce(FAMILY, none), lambda k, v: v.isNotNull() & ~F.coalesce(F.map_contains_key("puts", k), F.lit(False)))
+    merged = rows.join(puts, F.col("row_key") == F.col("put_key"), "full_outer").select(
+        F.coalesce("row_key", "put_key").alias("row_key"), F.map_concat(kept, F.coalesce("puts", none)).alias(FAMILY))
+    written = files.write_ordered(merged, ["row_key"], output_path(spark, output, "profile-table"), num_files)
+    numbered = files.number_ordered(written, ["row_key"], "last", weight=F.size(FAMILY))
+    cells = numbered.select("row_key", "last", F.size(FAMILY).alias("cells"), F.posexplode(F.array_sort(F.map_entries(FAMILY))).alias("place", "cell"))
+    position = F.col("last") - F.col("cells") + F.col("place") + 1
+    return cells.select("row_key", F.col("cell.key").alias("qualifier"), F.col("cell.value").alias("value"), position.alias("position"))

@@ -9,11 +9,13 @@ given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.functions.numbers import parse_int
-from weft.operators.keyed import lookup, upsert
+from weft.operators.bucketed import create_store, open_store
+from weft.operators.joins import DEFAULT_BROADCAST_BYTES
+from weft.operators.keyed import fetch_selected, lookup, upsert
 from weft.session import output_path, table
 from weft.sinks import files
 from weft.sources.text import read_lines
@@ -44,6 +46,20 @@ FROM employee_store s FULL OUTER JOIN r ON s.emp_id = r.emp_id
 WHERE s.emp_id IS NULL OR r.emp_id IS NULL OR s.emp_name IS DISTINCT FROM r.emp_name
 """
 
+EMPLOYEE_STORE_DAILY_LOADS_SQL = """
+WITH d AS (
+  SELECT emp_id, (updated_at AT TIME ZONE 'UTC')::DATE AS day, emp_name FROM employee_records
+  QUALIFY row_number() OVER (PARTITION BY emp_id, day ORDER BY updated_at DESC, emp_name DESC) = 1),
+p AS (
+  SELECT d.*, lag(d.emp_name) OVER w AS before, row_number() OVER w AS load, s.emp_id AS stored, s.emp_name AS store_name
+  FROM d LEFT JOIN employee_store s USING (emp_id) WINDOW w AS (PARTITION BY d.emp_id ORDER BY day)),
+c AS (SELECT day, load = 1 AND stored IS NULL AS inserted,
+             emp_name IS DISTINCT FROM CASE WHEN load = 1 THEN store_name ELSE before END AS differs FROM p)
+SELECT day, count(*) FILTER (inserted) AS inserted, count(*) FILTER (NOT inserted AND differs) AS updated,
+       count(*) FILTER (NOT inserted AND NOT differs) AS unchanged
+FROM c GROUP BY day
+"""
+
 _LOOKUP = """
 SELECT k.key AS emp_id, s.emp_name, s.emp_country, NULL::BIGINT AS bonus,
        NULL::MAP(VARCHAR, VARCHAR) AS subordinates, NULL::VARCHAR[] AS departments
@@ -110,6 +126,21 @@ def employee_store_lookup(spark: SparkSession, base_dir: str, rejects: str | Non
     return _employee_shape(found)
 
 
+def employee_store_selected(spark: SparkSession, base_dir: str, output: str | None = None,
+                            least_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """The rows of :func:`employee_store_lookup` for a store far larger than the key lines.
+
+    Store rows that no key line can match are dropped by a Bloom filter before
+    the join shuffles them. The found rows are written to ``output``.
+    """
+    lines = table(spark, base_dir, "number_lines").where(F.col("value").rlike("^[+-]?[0-9]+$"))
+    keys = lines.select(parse_int("value").alias("key")).where(F.col("key").isNotNull())
+    store = table(spark, base_dir, "employee_store")
+    found = fetch_selected(keys, store, "key", "emp_id", ["emp_name", "emp_country"],
+                           output_path(spark, output, "selected-employees"), least_bytes)
+    return _employee_shape(found)
+
+
 def employee_store_lookup_nulls(spark: SparkSession, base_dir: str,
                                 rejects: str | None = None,
                                 key_paths: str | list[str] | None = None) -> DataFrame:
@@ -144,3 +175,45 @@ def employee_store_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     return (stored.join(records, "emp_id", "full_outer")
                   .select("emp_id", difference.alias("difference"), "store_name", "record_name")
                   .where(F.col("difference").isNotNull()))
+
+
+def employee_store_daily_loads(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Load the records into the bucketed employee store day by day, and count what each day's load changed.
+
+    A day's load puts, for each employee with a record of that UTC day, the
+    name of the newest one (the greatest name among ties). All days not loaded
+    yet are merged in one pass, with the same outcome as one after the other.
+    The store at ``output`` is created from ``employee_store`` at first. Its
+    merges are named by the last day that they hold: running a load again
+    changes nothing and returns the same counts.
+    """
+    root = output_path(spark, output, "bucketed-store")
+    store = open_store(spark, root)
+    if store is None:
+        rows = table(spark, base_dir, "employee_store").select("emp_id", "emp_name", "emp_country")
+        store = create_store(rows, root, "emp_id")
+    records = table(spark, base_dir, "employee_records").select("emp_id", "emp_name", "updated_at", _utc_day("updated_at").alias("day"))
+    last = records.agg(F.max("day")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], "day DATE, inserted BIGINT, updated BIGINT, unchanged BIGINT")
+    if store.name:
+        records = records.where(F.col("day") > F.lit(store.name).cast("date"))
+    daily = records.groupBy("emp_id", "day").agg(F.max(F.struct("updated_at", "emp_name"))["emp_name"].alias("name"))
+    # One entry for each day with a record, so an employee's list is as short as the load is.
+    loads = daily.groupBy("emp_id").agg(F.array_sort(F.collect_list(F.struct("day", "name"))).alias("loads"))
+    updates = loads.withColumn("emp_name", F.element_at("loads", -1)["name"])
+
+    outcome = F.expr("""transform(new.loads, (load, i) -> struct(load.day AS day, CASE
+        WHEN i = 0 AND old.emp_id IS NULL THEN 'inserted'
+        WHEN load.name <=> if(i = 0, old.emp_name, new.loads[i - 1].name) THEN 'unchanged'
+        ELSE 'updated' END AS outcome))""")
+    store = store.merge(last.isoformat(), updates, ["emp_name"], outcome)
+    outcomes = store.changes().select(F.inline("changes"))
+    counts = [F.count_if(F.col("outcome") == kind).alias(kind) for kind in ("inserted", "updated", "unchanged")]
+    return outcomes.groupBy("day").agg(*counts)
+
+
+def _utc_day(timestamp: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone is."""
+    micros, day = F.unix_micros(timestamp), F.lit(86_400_000_000)
+    return F.date_from_unix_date(((micros - F.pmod(micros, day)) / day).cast("int"))

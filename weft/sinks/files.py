@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weft.session import new_work_path, output_path
@@ -72,6 +72,41 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None
     df.write.mode(mode).parquet(path)
 
 
+def write_ordered(df: DataFrame, order: list[str], path: str, num_files: int | None = None) -> DataFrame:
+    """Write Parquet files that stand in one order: read by name, their rows ascend by ``order``.
+
+    Rows are dealt out by ranges of sampled keys. Put enough columns into
+    ``order`` to tell the rows of a common key apart, and they spread over
+    several files. Returns the written rows. A filter on the first column skips
+    all row groups outside its range.
+    """
+    ranges = df.repartitionByRange(num_files, *order) if num_files else df.repartitionByRange(*order)
+    return save(ranges.sortWithinPartitions(*order), path)
+
+
+def number_ordered(rows: DataFrame, order: list[str], name: str, groups: list[str] | None = None,
+                   weight: Column | None = None) -> DataFrame:
+    """Number rows returned by :func:`write_ordered` from 1 in column ``name``, for each of ``groups`` apart.
+
+    ``order`` is theirs, without the groups. With ``weight`` a row takes up so
+    many numbers and gets its last one. Only totals of each file are compared
+    across files, so a group of any size is numbered by many tasks.
+    """
+    groups = groups or []
+    weight = F.lit(1) if weight is None else weight
+    placed = rows.withColumn("_file", F.col("_metadata.file_name")).withColumn("_weight", weight.cast("bigint"))
+    totals = placed.groupBy(*groups, "_file").agg(F.sum("_weight").alias("_total"))
+    earlier = Window.partitionBy(*groups).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*[F.col(g).alias(f"_{g}") for g in groups], F.col("_file").alias("_in"),
+                           F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
+    inside = F.sum("_weight").over(Window.partitionBy(*groups, "_file").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    same = F.col("_file") == F.col("_in")
+    for group in groups:
+        same = same & F.col(group).eqNullSafe(F.col(f"_{group}"))
+    numbered = placed.withColumn("_inside", inside).join(totals, same)
+    return numbered.select(*rows.columns, (F.col("_before") + F.col("_inside")).alias(name))
+
+
 def save(df: DataFrame, path: str) -> DataFrame:
     """Write Parquet (failing when the target exists) and return the written rows, so the plan runs once."""
     write_parquet(df, path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +14,9 @@ from weft.streaming.topics import distinct_messages, with_key_ip
 # Winning message per key: latest ts, then partition, offset and topic.
 KEY_IP_ORDER = ["ts", "partition", "offset", "topic"]
 
+# Ends an archived value. Values may hold line feeds, but not this character before one.
+ARCHIVE_END = "\x1e\n"
+
 UPDATES = "updates"
 ARCHIVE = "archive"
 REJECTS = "rejects"
@@ -38,17 +41,22 @@ def copy_topic(stream: DataFrame, output: str, checkpoint: str, available_now: b
 
 def archive_values(stream: DataFrame, output: str, checkpoint: str, writers: int,
                    available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Archive each distinct message's non-null value unchanged as text lines.
+    """Archive each distinct message's non-null value unchanged as text, to be read by :func:`read_archive`.
 
     Messages are spread round-robin over ``writers`` tasks, each writing its
     own files; the file sink's log makes a restart neither lose nor repeat
     a line.
     """
     values = distinct_messages(stream).where(F.col("value").isNotNull()).select("value")
-    writer = values.repartition(writers).writeStream.format("text").outputMode("append")
+    writer = values.repartition(writers).writeStream.format("text").option("lineSep", ARCHIVE_END).outputMode("append")
     return _start(writer, checkpoint, available_now, processing_time).start(output)
 
 
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """One row per archived value, byte for byte, line feeds included."""
+    return spark.read.option("lineSep", ARCHIVE_END).text(path)
+
+
 def _batch_path(root: str, kind: str, batch_id: int) -> str:
     return f"{root}/{kind}/batch_id={batch_id}"
 
@@ -67,7 +75,7 @@ def write_key_ip_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         latest_per_key(good, "key", KEY_IP_ORDER) \
             .write.mode("overwrite").parquet(_batch_path(root, UPDATES, batch_id))
         batch.where(F.col("value").isNotNull()).select("value") \
-            .write.mode("overwrite").text(_batch_path(root, ARCHIVE, batch_id))
+            .write.mode("overwrite").option("lineSep", ARCHIVE_END).text(_batch_path(root, ARCHIVE, batch_id))
         parsed.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "value", "reason") \
             .write.mode("overwrite").parquet(_batch_path(root, REJECTS, batch_id))
     finally:
