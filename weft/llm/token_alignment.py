@@ -6,7 +6,7 @@ group ends. Within a group every token is linked to those of the other side that
 overlaps.
 
 Neither tokenizer joins anything across a single space between two words. Each
-distinct word of a few megabytes of text is therefore aligned once, and a
+distinct word of about a megabyte of text is therefore aligned once, and a
 document's alignment is put together from those of its words. How many documents
 hold a pair of linked tokens is counted for the distinct pairs of such a chunk
 first, so the shuffles carry a row for each distinct pair of a chunk rather than
@@ -35,8 +35,8 @@ from weft.llm.words import blocks, map_arrow, stored
 
 #: Spaces at which both tokenizers cut whatever stands around them.
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-#: Bytes of text in a chunk, and characters that are tokenized at once.
-CHUNK, AT_ONCE = 1 << 22, 1 << 18
+#: Bytes of text in a chunk (one text at least), and characters that are tokenized at once.
+CHUNK, AT_ONCE = 1 << 20, 1 << 18
 
 
 class Tokens(NamedTuple):
