@@ -16,7 +16,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Connect each node's larger neighbours to the smallest node it knows, itself included."""
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = _smallest(both).select("a", F.least("a", "least").alias("least"))
-    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -26,6 +26,13 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.union(least.select("a", F.col("least").alias("b"))).distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node is either linked to one smaller node alone or has only larger neighbours."""
+    ends = links.select("a", F.lit(1).alias("smaller"), F.lit(0).alias("larger")).union(links.select("b", F.lit(0), F.lit(1)))
+    counts = ends.groupBy("a").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return counts.where("smaller > 1 or smaller > 0 and larger > 0").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) of every node that a link between two nodes touches.
 
@@ -36,12 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     work folder. Repeated links and links of a node to itself change nothing.
     """
     current = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
-    while True:
+    while not _are_stars(current):
         current = stored(_small_star(_large_star(current)), "components")
-        state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
     stars = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.union(current.select("b", "b").distinct())
