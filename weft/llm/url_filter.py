@@ -37,8 +37,8 @@ def prefix_rule(rule: str, verdict: str) -> UrlRule:
 
 
 def host_word_rules(word: str) -> list[UrlRule]:
-    """Block every host that holds ``word`` between dots, hyphens or its ends; yields to every named rule."""
-    return [UrlRule(f"*{before}{word}{after}**", "block", None, 0) for before in ".-" for after in ".-:"]
+    """Block every host that holds ``word`` between dots, hyphens or its ends (a user name before it aside); yields to every named rule."""
+    return [UrlRule(f"*{before}{word}{after}**", "block", None, 0) for before in ".-@" for after in ".-:"]
 
 
 class GlobAutomaton:
@@ -115,7 +115,7 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], default: str = "allow", i
             for start in range(0, whole.num_rows, 1024):
                 batch = whole.slice(start, 1024)
                 parts = [split_url(u) for u in batch.column("url").to_pylist()]
-                found = automaton.matches([f".{h.rpartition('@')[2]}.{p}".encode() if h else b"" for h, p in parts])
+                found = automaton.matches([f".{h}.{p}".encode() if h else b"" for h, p in parts])
                 best = [ranked[k] if hit else None for k, hit in zip(found.argmax(1), found.any(1))] if ranked else [None] * len(parts)
                 yield pa.RecordBatch.from_arrays(
                     [
