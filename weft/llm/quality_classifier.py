@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from weft.llm.words import blocks, find_words, map_arrow, texts_of
 
 PASSAGE_BYTES = 512
+#: A longer text is encoded in parts of this size, which bounds the memory; a word that lies across two parts counts in each.
+PART_BYTES = 2048 * PASSAGE_BYTES
 _CLASSES = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\t\r\x0b\x0c", b"\n", b".", b",", b"!?", b"'\"", b";:", b"#*$%&", b"|<>", b"()[]{}/\\@+=_-^~`"]
 BYTE_CLASS = np.full(256, 14, np.int64)
 for _number, _bytes in enumerate(_CLASSES):
@@ -38,9 +40,24 @@ def encode_passages(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     the square roots of the shares of its character-class pairs, and of the
     share of its words that equal the word before them.
     """
-    sizes = np.fromiter((len(t) if t else 0 for t in texts), np.int64, len(texts))
+    parts = [t[k : k + PART_BYTES] for t in ((t or b"") for t in texts) for k in range(0, max(1, len(t)), PART_BYTES)]
+    owner = np.repeat(np.arange(len(texts)), [max(1, -(-len(t or b"") // PART_BYTES)) for t in texts])
+    vectors, passages, first, held = [], [], 0, 0
+    for k, part in enumerate(parts):
+        held += len(part)
+        if held >= PART_BYTES or k == len(parts) - 1:
+            encoded = _encode_parts(parts[first : k + 1])
+            vectors.append(encoded[0])
+            passages.append(encoded[1])
+            first, held = k + 1, 0
+    return np.concatenate(vectors), np.bincount(owner, np.concatenate(passages), len(texts)).astype(np.int64)
+
+
+def _encode_parts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The passage vectors of texts that fit in memory together, and the number of passages of each."""
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     passages = np.maximum(1, -(-sizes // PASSAGE_BYTES))
-    data = BYTE_CLASS[np.frombuffer(b"".join(t or b"" for t in texts), np.uint8)]
+    data = BYTE_CLASS[np.frombuffer(b"".join(texts), np.uint8)]
     starts = np.cumsum(sizes) - sizes
     position = np.arange(len(data)) - np.repeat(starts, sizes)
     passage = np.repeat(np.cumsum(passages) - passages, sizes) + position // PASSAGE_BYTES
@@ -113,13 +130,12 @@ def train(x: np.ndarray, sizes: np.ndarray, labels: np.ndarray, epochs: int = 40
 
 
 def fit_classifier(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 4_000, max_passages: int = 32, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality"
+    docs: DataFrame, labels: DataFrame, max_rows: int = 3_000, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality"
 ) -> Model | None:
     """Learn from labelled documents; None where there are fewer than two kinds of label.
 
-    At most ``max_rows`` documents, chosen by a hash of the id, take part. Of a
-    longer one ``max_passages`` passages, evenly spread over the whole text,
-    reach the driver. Both bounds concern the fitting only.
+    At most ``max_rows`` documents, chosen by a hash of the id, take part, each
+    with all its passages. The bound concerns the fitting only.
     """
     known = labels.select(labels[id_column].alias("id"), labels[label_column].cast("int").alias("label")).where("label is not null")
     chosen = known.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(max_rows)
@@ -129,9 +145,8 @@ def fit_classifier(
         for batch, texts in blocks(batches, "text"):
             x, sizes = encode_passages(texts)
             starts = np.cumsum(sizes) - sizes
-            picked = [x[s + np.unique(np.linspace(0, n - 1, min(n, max_passages)).astype(int))] for s, n in zip(starts, sizes)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([p.astype("<f2").tobytes() for p in picked], pa.binary()), batch.column("label")], ["passages", "label"]
+                [pa.array([x[s : s + n].astype("<f2").tobytes() for s, n in zip(starts, sizes)], pa.binary()), batch.column("label")], ["passages", "label"]
             )
 
     rows = map_arrow(source, encode, "passages binary, label int").orderBy(F.xxhash64("passages")).toPandas()
@@ -163,10 +178,8 @@ def keep_good(docs: DataFrame, model: Model | None, threshold: float = 0.5, text
     """The rows whose text scores ``threshold`` or more, with all their columns."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                texts = [t.encode() if isinstance(t, str) else t for t in part.column(text_column).to_pylist()]
-                yield part.filter(pa.array(_scores(model, texts) >= threshold))
+        for part, texts in blocks(batches, text_column):
+            encoded = [t.encode() if isinstance(t, str) else t for t in texts]
+            yield part.filter(pa.array(_scores(model, encoded) >= threshold))
 
     return map_arrow(docs, choose, docs.schema)
