@@ -12,13 +12,13 @@ Within a bucket of equal sketches every text is compared with one leader, not
 with all others, so a bucket of thousands of copies costs thousands of
 alignments, not millions. Each text has another leader in each of its buckets.
 
-A text may resemble only a few members of a very large group and miss them all
-in this way. The texts of buckets that still hold several groups are therefore also
-sorted by further sketches, in several orders that put those with most in common side
-by side, and neighbours of different groups are compared. This is repeated with other
-orders until a round finds no link. A text whose buckets hold its own group alone has
-no candidates left and takes no part. Texts that merely share a passage lie side by side as well; the
-counts of their words tell them apart within the sort, before any pair is written.
+A text may resemble only a few members of a very large group and miss them all in
+this way. In buckets that still hold several groups, every text is therefore compared
+with every text of the other groups. Lengths and counts of words rule out most of
+these pairs, texts that merely share a passage among them; no pair is written before
+it is known to be a link. A pair whose groups were joined meanwhile needs no alignment.
+Buckets with too much text for one task are cut into blocks, and each two blocks meet
+in a task.
 """
 
 from __future__ import annotations
@@ -36,10 +36,10 @@ from weft.llm.words import blocks, find_words, map_arrow, mix, stored, windows
 from weft.operators.joins import broadcast_if_small
 
 NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
-#: Sketches of single short runs by which candidates are sorted, how many of them make an order, orders in a round, and followers that a text is compared with.
-FINE_SKETCHES, SORTED_BY, ORDERS, FOLLOWERS = 32, 4, 12, 4
-#: Classes of words that are counted for each text.
-WORD_CLASSES = 128
+#: Classes of words that are counted for each text, and those for a closer look at two texts of one bucket.
+WORD_CLASSES, FINE_CLASSES = 128, 4096
+#: Bytes of text, each text counted as 8 KB more, from which a bucket is cut into blocks.
+BLOCK_BYTES = 1 << 25
 
 
 def _labelled_runs(texts: list[bytes | None], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,11 +142,11 @@ def edit_distance(a: list[bytes], b: list[bytes], limit: int) -> int | None:
     return distance
 
 
-def word_profile(texts: list[bytes | None]) -> np.ndarray:
+def word_profile(texts: list[bytes | None], classes: int = WORD_CLASSES) -> np.ndarray:
     """How many words of each class every text has, up to 255. One edit changes a class by one, and at most two classes."""
     words = find_words([(t or b"").translate(TO_WORDS) for t in texts])
-    place = words.text * WORD_CLASSES + (words.hashes % np.uint64(WORD_CLASSES)).astype(np.int64)
-    return np.minimum(np.bincount(place, minlength=len(texts) * WORD_CLASSES), 255).astype(np.uint8).reshape(len(texts), WORD_CLASSES)
+    place = words.text * classes + (words.hashes % np.uint64(classes)).astype(np.int64)
+    return np.minimum(np.bincount(place, minlength=len(texts) * classes), 255).astype(np.uint8).reshape(len(texts), classes)
 
 
 def _can_be_close(one: np.ndarray, two: np.ndarray, words_one: np.ndarray, words_two: np.ndarray, similarity: float) -> np.ndarray:
@@ -173,8 +173,13 @@ def _possible(pairs: DataFrame, similarity: float) -> DataFrame:
     return map_arrow(pairs.where(fitting).select("a", "b", "words_a", "words_b", "profile_a", "profile_b"), compare, "a bigint, b bigint")
 
 
+def _are_similar(one: list[bytes], two: list[bytes], similarity: float) -> bool:
+    """Whether the edit distance is at most ``1 - similarity`` of the longer text's words."""
+    return edit_distance(one, two, int((1 - similarity) * max(len(one), len(two)) + 1e-9)) is not None
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``a``, ``b`` whose edit distance is at most ``1 - similarity`` of the longer text's words.
+    """The pairs ``a``, ``b`` whose texts are similar.
 
     While the ids of the texts in pairs are few enough for every task, only those
     texts are shuffled.
@@ -190,8 +195,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
         for batch in batches:
             close = []
             for left, right in zip(batch.column("left"), batch.column("right")):
-                one, two = (x.as_py().translate(TO_WORDS).split() for x in (left, right))
-                close.append(edit_distance(one, two, int((1 - similarity) * max(len(one), len(two)) + 1e-9)) is not None)
+                close.append(_are_similar(*(x.as_py().translate(TO_WORDS).split() for x in (left, right)), similarity))
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
     return map_arrow(rows.select("a", "b", "left", "right"), align, "a bigint, b bigint")
@@ -220,42 +224,72 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _unsettled(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and ``component`` of the buckets in ``shared`` that hold texts of several groups."""
-    placed = shared.select("bucket", "node").join(groups, "node")
+    """``bucket``, ``node``, ``component`` and all ``buckets`` of the text, for buckets that hold texts of several groups."""
+    placed = shared.groupBy("node").agg(F.collect_set("bucket").alias("buckets")).join(groups, "node")
+    placed = placed.select(F.explode("buckets").alias("bucket"), "node", "component", "buckets")
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
-    return stored(placed.join(mixed, "bucket", "left_semi"), "unsettled-buckets")
+    return placed.join(mixed, "bucket", "left_semi")
 
 
-def _neighbours(groups: DataFrame, fine: DataFrame, orders: range, similarity: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of different groups that may be similar and stand close together when all texts are sorted by fine sketches.
+def links_between_groups(
+    texts: list[bytes], components: np.ndarray, blocks_of: np.ndarray, buckets: list[set[int]], bucket: int, similarity: float
+) -> list[tuple[int, int]]:
+    """Links (places in ``texts``) that join all groups of one bucket between which there is any link.
 
-    The texts are sorted in each of the numbered ``orders``. Ranges of an order are
-    dealt to the tasks, so no group is too large for one.
+    Texts of one block are compared only if all are of that block. Of the buckets
+    that two texts share, the smallest compares them.
     """
-    keys = [F.get("fine", F.pmod(F.xxhash64("order", F.lit(k)), F.lit(FINE_SKETCHES)).cast("int")).alias(f"key{k}") for k in range(SORTED_BY)]
-    rows = fine.join(groups, "node").withColumn("order", F.explode(F.sequence(F.lit(orders.start), F.lit(orders.stop - 1))))
-    rows = rows.select("order", *keys, "node", "component", "words", "profile")
-    order = rows.columns[:-3]
-
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, profiles = np.empty((4, 0), np.int64), np.empty((0, WORD_CLASSES), np.uint8)
-        for batch in batches:
-            new = np.array([batch.column(c).to_numpy() for c in ("order", "node", "component", "words")])
-            held, rows, profiles = rows.shape[1], np.concatenate([rows, new], axis=1), np.concatenate([profiles, _profiles(batch.column("profile"))])
-            for step in range(1, FOLLOWERS + 1):
-                two = np.arange(max(held, step), rows.shape[1])
-                two = two[(rows[0, two] == rows[0, two - step]) & (rows[2, two] != rows[2, two - step])]
-                one = two - step
-                close = _can_be_close(profiles[one], profiles[two], rows[3, one], rows[3, two], similarity)
-                nodes = np.sort(np.stack([rows[1, one], rows[1, two]])[:, close], axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(nodes[0]), pa.array(nodes[1])], ["a", "b"])
-            rows, profiles = rows[:, -FOLLOWERS:], profiles[-FOLLOWERS:]
-
-    return map_arrow(rows.repartitionByRange(*order).sortWithinPartitions(*order), pair, "a bigint, b bigint").distinct()
+    words = [t.translate(TO_WORDS).split() for t in texts]
+    sizes = np.array([len(w) for w in words])
+    order = np.argsort(sizes, kind="stable")
+    ordered, groups, blocks_of = sizes[order], components[order], blocks_of[order]
+    several = bool((blocks_of != blocks_of[0]).any())
+    coarse, fine = (word_profile([texts[k] for k in order], classes) for classes in (WORD_CLASSES, FINE_CLASSES))
+    longest = np.searchsorted(ordered, ordered / similarity + 1e-6, "right")
+    links = []
+    for k in range(len(order)):
+        others = np.arange(k + 1, longest[k])
+        others = others[groups[others] != groups[k]]
+        if several:
+            others = others[blocks_of[others] != blocks_of[k]]
+        others = others[_can_be_close(coarse[k : k + 1], coarse[others], ordered[k], ordered[others], similarity)]
+        own = buckets[order[k]]
+        others = others[np.array([min(own & buckets[order[n]]) == bucket for n in others], bool)]
+        for start in range(0, len(others), 1024):
+            part = others[start : start + 1024]
+            for n in part[_can_be_close(fine[k : k + 1], fine[part], ordered[k], ordered[part], similarity)]:
+                if groups[n] != groups[k] and _are_similar(words[order[k]], words[order[n]], similarity):
+                    links.append((int(order[k]), int(order[n])))
+                    groups[groups == groups[n]] = groups[k]
+    return links
+
+
+def _remaining_links(unsettled: DataFrame, texts: DataFrame, similarity: float, block_bytes: int) -> DataFrame:
+    """Links ``a``, ``b`` that join all groups between which two texts of one bucket are similar."""
+    rows = stored(unsettled.join(texts.select("node", F.octet_length("text").alias("size")), "node"), "unsettled-buckets")
+    cuts = rows.groupBy("bucket").agg(F.ceil(F.sum(F.col("size") + 8192) / block_bytes).cast("int").alias("cuts"))
+    rows = rows.join(cuts, "bucket").withColumn("block", F.pmod(F.xxhash64("node", F.lit(1)), "cuts").cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
+    rows = rows.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
+    rows = rows.select("bucket", "first", "second", "block", "node", "component", "buckets").join(texts, "node")
+
+    def compare(cell: pa.Table) -> pa.Table:
+        nodes = cell.column("node").to_pylist()
+        links = links_between_groups(
+            cell.column("text").to_pylist(),
+            cell.column("component").to_numpy().copy(),
+            cell.column("block").to_numpy(),
+            [set(b) for b in cell.column("buckets").to_pylist()],
+            cell.column("bucket")[0].as_py(),
+            similarity,
+        )
+        return pa.table({end: pa.array([nodes[link[k]] for link in links], pa.int64()) for k, end in enumerate("ab")})
+
+    return rows.groupBy("bucket", "first", "second").applyInArrow(compare, "a bigint, b bigint")
 
 
 def near_duplicates(
-    docs: DataFrame, similarity: float = 0.8, sketches: int = 16, length: int = 2, width: int = 5, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, similarity: float = 0.8, sketches: int = 16, length: int = 2, width: int = 5, id_column: str = "doc_id", text_column: str = "text", block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """``id``, ``class_id`` (smallest id of the class), ``class_size`` (rows) and ``n_words`` of each row.
 
@@ -282,29 +316,22 @@ def near_duplicates(
     of_chosen = (source["node"] == chosen["node"]) & source["id"].eqNullSafe(chosen["first"])
     texts = stored(source.join(chosen, of_chosen, "left_semi").select("node", "text").dropDuplicates(["node"]), "candidate-texts")
 
-    def fine_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, found in blocks(batches, "text"):
-            values, sizes = order_minhash(found, FINE_SKETCHES, 1, 2)
-            values = (values >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            lists = pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * FINE_SKETCHES, pa.array(values.ravel()))
-            profiles = pa.array([p.tobytes() for p in word_profile(found)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sizes, pa.int64()), lists, profiles], ["node", "words", "fine", "profile"])
+            profiles = word_profile(found)
+            sizes = np.array([len(t.translate(TO_WORDS).split()) for t in found])
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sizes, pa.int64()), pa.array([p.tobytes() for p in profiles], pa.binary())], ["node", "words", "profile"])
 
-    fine = stored(map_arrow(texts, fine_sketch, "node bigint, words bigint, fine array<int>, profile binary"), "fine-sketches")
+    profiles = stored(map_arrow(texts, profile, "node bigint, words bigint, profile binary"), "word-profiles")
 
     pairs = shared.where("node != leader")
     pairs = pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
     for end in ("a", "b"):
-        pairs = pairs.join(fine.select(F.col("node").alias(end), F.col("words").alias(f"words_{end}"), F.col("profile").alias(f"profile_{end}")), end)
+        pairs = pairs.join(profiles.select(F.col("node").alias(end), F.col("words").alias(f"words_{end}"), F.col("profile").alias(f"profile_{end}")), end)
     links = stored(_verified(_possible(pairs, similarity), texts, similarity), "links")
     groups = met.join(connected_components(links), "node", "left").select("node", F.coalesce("component", "node").alias("component"))
     groups = stored(groups, "groups")
-    orders = range(ORDERS)
-    unsettled = _unsettled(shared, groups)
-    while not (links := stored(_verified(_neighbours(unsettled.select("node", "component").distinct(), fine, orders, similarity), texts, similarity), "links")).isEmpty():
-        groups = _merged(groups, links)
-        unsettled = _unsettled(unsettled, groups)
-        orders = range(orders.stop, orders.stop + ORDERS)
+    groups = _merged(groups, stored(_remaining_links(_unsettled(shared, groups), texts, similarity, block_bytes), "links"))
 
     rows = rows.join(groups, "node", "left").withColumn("class", F.coalesce("component", "node"))
     classes = rows.groupBy("class").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
