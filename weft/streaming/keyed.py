Keyed streams (stream_address_holders): reduce rows before the state

Symptom: stream_address_holders used 3,150 CPU seconds per input GB, nearly all of them in Python, and a device with many messages kept one task busy.
Evidence: the stateful step took 96 s of task time for 1,559,736 rows, although only 50,366 devices have a winner; turning one row into Python objects takes about 50 microseconds.
Fix: each task first keeps only the best row of each key with Arrow sorts, in bounded memory, so the shuffle and the state receive few rows per key.
Effect: at 1 GB of input CPU 1370 -> 913 s, shuffle 0.39 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 55 -> 12 s, peak JVM execution memory of a task 235 -> 34 MB; at 6 GB of input CPU 6455 -> 4656 s, shuffle 2.39 -> 0.51 GB, spill 0.07 -> 0.00 GB, read 1.71 -> 1.71 GB, longest task 272 -> 43 s, peak JVM execution memory of a task 671 -> 36 MB; with hot keys, at 1 GB of input CPU 1447 -> 1060 s, shuffle 0.36 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 63 -> 15 s, peak JVM execution memory of a task 336 -> 34 MB.

@@ -1,7 +1,9 @@
 """A keyed table kept up to date by a stream, in the stream's own state.
 
 For each key the state holds the row with the greatest order so far. A batch
-hands on only the keys whose values it changed. State and progress are committed
+hands on only the keys whose values it changed. Each task first reduces the rows it
+reads to the best one of each key, so neither the shuffle nor the state meets the others,
+however many rows a key has. State and progress are committed
 together, so a restarted stream or a replayed batch changes nothing, repeated
 and late messages included. The table can be read from the state at any time; it is
 that of the last completed batch.
@@ -12,15 +14,46 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.types import AtomicType
 
 from weft.session import ship_package
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 WINNER = "winner"
+#: Bytes of rows that a task gathers before it reduces them.
+GATHERED_BYTES = 1 << 22
+
+
+def best_rows(rows: pa.Table, key: str, order: Sequence[str]) -> pa.Table:
+    """The row with the greatest ``order`` of each key, the first one of equals. All rows if an order is null."""
+    if any(rows[c].null_count for c in order):
+        return rows
+    places = pc.sort_indices(rows, [(c, "descending") for c in order]).to_numpy()
+    keys = rows[key].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+    _, firsts = np.unique(keys[places], return_index=True)
+    return rows.take(places[firsts])
+
+
+def reduce_batches(batches: Iterator[pa.RecordBatch], key: str, order: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """:func:`best_rows` of a task's rows. Best rows that fill half of the gathered bytes are handed on; a key can then come again."""
+    gathered, size = [], 0
+    for batch in batches:
+        gathered.append(batch)
+        size += batch.nbytes
+        if size >= GATHERED_BYTES:
+            best = best_rows(pa.Table.from_batches(gathered), key, order)
+            gathered, size = best.to_batches(), best.nbytes
+            if size >= GATHERED_BYTES // 2:
+                yield from gathered
+                gathered, size = [], 0
+    if gathered:
+        yield from best_rows(pa.Table.from_batches(gathered), key, order).to_batches()
 
 
 class LatestRow(StatefulProcessor):
@@ -69,6 +102,8 @@ def keep_latest(stream: DataFrame, key: str, order: Sequence[str], values: Seque
     rows = stream.select(key, *order, *values)
     columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema]
     processor = LatestRow(key, ", ".join(columns[1:]), order, values)
+    if all(isinstance(rows.schema[c].dataType, AtomicType) for c in (key, *order)):  # Arrow sorts and groups no others
+        rows = rows.mapInArrow(lambda batches: reduce_batches(batches, key, order), rows.schema)
     changed = rows.groupBy(key).transformWithState(processor, ", ".join(columns), "append", "none")
     with _rocksdb(stream.sparkSession):
         return (changed.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
