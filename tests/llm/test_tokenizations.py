@@ -114,3 +114,11 @@ def test_alignment(spark, small_parts):
     digests = token_alignment.align_texts(docs_of(spark, texts), lambda groups: F.sha2(groups.cast("binary"), 256)).collect()
     assert {r["id"]: r["groups"] for r in digests} == {k: hashlib.sha256(w[3].encode()).hexdigest() for k, w in enumerate(want)}
     assert token_alignment.align_texts(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_repeated_words_do_not_make_a_chunk_larger():
+    both = token_alignment.tokenizers(read_ranks(), pieces.read_model())
+    once, often = (token_alignment._chunk(["one two" + " one two" * times, None, "three"], both) for times in (0, 500))
+    assert [len(once[k]) for k in ("places", "times")] == [len(often[k]) for k in ("places", "times")]
+    assert once["n_pairs"].tolist() == often["n_pairs"].tolist() and once["n_pairs"][1] == 0
+    assert (often["totals"][0] == 501 * once["totals"][0]).all()

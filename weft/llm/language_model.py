Token alignment (op12_token_alignment): shuffle pairs instead of words

Symptom: op12_token_alignment shuffled 162 MB for 0.1 GB of documents, more than it reads.
Evidence: most of it is the stored chunks, which are joined with the counts of their token pairs and carried the number of every word and the links of every distinct word.
Fix: a chunk now keeps each document's distinct token pairs and how many links each has, which is all that the sums need; the summing helper moved to weft.llm.words.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1063 -> 1116 s, shuffle 0.90 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 0.83 GB, longest task 77 -> 81 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 7790 -> 7973 s, shuffle 9.02 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 14.45 -> 8.32 GB, longest task 157 -> 185 s, peak JVM execution memory of a task 168 -> 201 MB; with hot keys, at 0.6 GB of input CPU 471 -> 394 s, shuffle 0.29 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.32 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weft.llm.words import blocks, find_words, map_arrow, mix, stored
+from weft.llm.words import add_up, blocks, find_words, map_arrow, mix, stored
 
 END = np.uint64(0x5851F42D4C957F2D)
 BITS_PER_ENTRY = 6
@@ -127,14 +127,6 @@ def count_words(texts: DataFrame) -> DataFrame:
     return map_arrow(texts, tally, "gram bigint, count bigint").groupBy("gram").agg(F.sum("count").alias("count"))
 
 
-def add_up(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams in order, and the sum of each one's counts."""
-    order = np.argsort(grams)
-    grams = grams[order]
-    starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])[: len(grams)])
-    return grams[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)
-
-
 def by_segment(grams: np.ndarray, counts: np.ndarray, bits: int) -> list[pa.Array]:
     """Columns ``segment``, ``grams`` and ``counts`` with a row for each segment that some of the sorted n-grams fall in."""
     segments, starts = np.unique(grams >> np.uint64(64 - bits), return_index=True)

@@ -10,7 +10,8 @@ distinct word of about a megabyte of text is therefore aligned once, and a
 document's alignment is put together from those of its words. How many documents
 hold a pair of linked tokens is counted for the distinct pairs of such a chunk
 first, so the shuffles carry a row for each distinct pair of a chunk rather than
-one for each link.
+one for each link. Of a document they carry its distinct pairs, each with the number
+of its links, as its sums need neither the words nor their order.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 
 from weft.llm import pieces
 from weft.llm.tokens import encoding, read_ranks
-from weft.llm.words import blocks, map_arrow, stored
+from weft.llm.words import add_up, blocks, map_arrow, stored
 
 #: Spaces at which both tokenizers cut whatever stands around them.
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
@@ -203,20 +204,20 @@ def _chunk(texts: list[str | None], both: Tokenizers) -> dict:
     totals = _sums(aligned.totals[flat], sizes)
 
     pairs, places = np.unique(aligned.links, return_inverse=True)
-    held = np.unique(np.repeat(np.arange(len(texts)), sizes) * len(words) + flat)
+    held, times = np.unique(np.repeat(np.arange(len(texts)), sizes) * len(words) + flat, return_counts=True)
     document, word = np.divmod(held, max(len(words), 1))
     links = aligned.totals[:, 3]
     at = places[_spread((np.cumsum(links) - links)[word], links[word])]
-    seen = np.unique(np.repeat(document, links[word]) * max(len(pairs), 1) + at)
+    seen, times = add_up(np.repeat(document, links[word]) * max(len(pairs), 1) + at, np.repeat(times, links[word]))
+    document, place = np.divmod(seen, max(len(pairs), 1))
     return {
         "totals": totals,
         "groups": [";".join([aligned.groups[k] for k in found.tolist()]) for found in own],
-        "n_words": sizes,
-        "words": _packed(flat),
-        "links": _packed(places),
-        "n_links": _packed(links),
+        "n_pairs": np.bincount(document, minlength=len(texts)),
+        "places": _packed(place),
+        "times": _packed(times),
         "pairs": pairs,
-        "holders": np.bincount(seen % max(len(pairs), 1), minlength=len(pairs)),
+        "holders": np.bincount(place, minlength=len(pairs)),
     }
 
 
@@ -244,28 +245,28 @@ def align_texts(
     ranks, model = read_ranks(ranks_path), pieces.read_model(model_path)
     source = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    texts = f"array<struct<id: {id_type}, n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, n_words: bigint, groups: string>>"
+    texts = f"array<struct<id: {id_type}, n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, n_pairs: bigint, groups: string>>"
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = tokenizers(ranks, model)
         chunk = TaskContext.get().partitionId() << 32
         for batch, found in blocks(batches, "text", CHUNK):
             result = _chunk(found, both)
-            columns = [batch.column("id"), *(pa.array(c) for c in result["totals"].T), pa.array(result["n_words"]), pa.array(result["groups"], pa.string())]
-            rows = pa.StructArray.from_arrays(columns, ["id", "n_a", "n_b", "n_groups", "n_links", "n_words", "groups"])
+            columns = [batch.column("id"), *(pa.array(c) for c in result["totals"].T), pa.array(result["n_pairs"]), pa.array(result["groups"], pa.string())]
+            rows = pa.StructArray.from_arrays(columns, ["id", "n_a", "n_b", "n_groups", "n_links", "n_pairs", "groups"])
             whole = lambda values: pa.ListArray.from_arrays([0, len(values)], values)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([chunk]),
                     whole(rows),
-                    *(pa.array([result[k]], pa.binary()) for k in ("words", "links", "n_links")),
+                    *(pa.array([result[k]], pa.binary()) for k in ("places", "times")),
                     *(whole(pa.array(result[k], pa.int64())) for k in ("pairs", "holders")),
                 ],
-                ["chunk", "texts", "words", "links", "n_links", "pairs", "holders"],
+                ["chunk", "texts", "places", "times", "pairs", "holders"],
             )
             chunk += 1
 
-    chunks = map_arrow(source, align, f"chunk bigint, texts {texts}, words binary, links binary, n_links binary, pairs array<bigint>, holders array<bigint>")
+    chunks = map_arrow(source, align, f"chunk bigint, texts {texts}, places binary, times binary, pairs array<bigint>, holders array<bigint>")
     chunks = stored(chunks.withColumn("texts", F.transform("texts", lambda t: t.withField("groups", keep_groups(t["groups"])))), "aligned-chunks")
 
     held = chunks.select("chunk", F.posexplode(F.arrays_zip("pairs", "holders")).alias("place", "pair"))
@@ -277,19 +278,19 @@ def align_texts(
     found = held.select("chunk", "place", "pairs").join(counts, "pairs").groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("place", "count", "best"))).alias("found"))
     answered = chunks.drop("pairs", "holders").join(found.select("chunk", "found.count", "found.best"), "chunk", "left")
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sum_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 rows = pa.RecordBatch.from_struct_array(batch.column("texts")[k].values)
-                words, places, links = (_unpacked(batch.column(c)[k].as_py()) for c in ("words", "links", "n_links"))
+                places, times = (_unpacked(batch.column(c)[k].as_py()) for c in ("places", "times"))
                 values = np.zeros((len(places), 2), np.int64)
                 for column, name in enumerate(("best", "count")):
                     if len(places):
-                        values[:, column] = batch.column(name)[k].values.to_numpy(zero_copy_only=False)[places]
-                sums = _sums(_sums(values, links)[words], rows.column("n_words").to_numpy())
+                        values[:, column] = batch.column(name)[k].values.to_numpy(zero_copy_only=False)[places] * times
+                sums = _sums(values, rows.column("n_pairs").to_numpy())
                 shown = rows.select(["id", "n_a", "n_b", "n_groups", "n_links", "groups"])
                 yield pa.RecordBatch.from_arrays([*shown.columns, pa.array(sums[:, 0]), pa.array(sums[:, 1])], [*shown.schema.names, "n_best", "count_sum"])
 
     groups_type = chunks.schema["texts"].dataType.elementType["groups"].dataType.simpleString()
     schema = f"id {id_type}, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups {groups_type}, n_best bigint, count_sum bigint"
-    return map_arrow(answered, add_up, schema)
+    return map_arrow(answered, sum_links, schema)

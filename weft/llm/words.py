@@ -92,6 +92,14 @@ def windows(hashes: np.ndarray, text: np.ndarray, width: int) -> tuple[np.ndarra
     return mix(combined[first]), first
 
 
+def add_up(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the sum of each one's counts."""
+    order = np.argsort(values)
+    values = values[order]
+    starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
+    return values[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)
+
+
 def blocks(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 << 21) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
     """Slices of Arrow batches whose texts hold about ``max_bytes`` at most, with the texts; a longer text comes alone."""
     for batch in batches:
