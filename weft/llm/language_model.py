@@ -39,7 +39,7 @@ MIXTURES = (0.0, 0.1, 0.25, 0.45, 0.7, 0.9)
 
 def pack(values: np.ndarray) -> bytes:
     """An array, compressed after its size in bytes. The first bytes of all values come first, so that leading zeros lie together."""
-    data = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    data = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
     return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
 
@@ -77,7 +77,8 @@ def tokenise(source: DataFrame) -> DataFrame:
         number = TaskContext.get().partitionId() << 40
         for batch, texts in blocks(batches, "text", BLOCK_BYTES):
             stream, sizes = token_stream(texts)
-            vocabulary, tokens, counts = np.unique(stream, return_inverse=True, return_counts=True)
+            vocabulary, counts = _runs(np.sort(stream))
+            tokens = np.searchsorted(vocabulary, stream)
             order = np.argsort(-counts, kind="stable")
             rank = np.empty(len(order), np.uint32)
             rank[order] = np.arange(len(order), dtype=np.uint32)
@@ -127,6 +128,21 @@ def count_words(texts: DataFrame) -> DataFrame:
     return map_arrow(texts, tally, "gram bigint, count bigint").groupBy("gram").agg(F.sum("count").alias("count"))
 
 
+def count_taught(grams: np.ndarray, taught: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in order, and how often each one occurs where ``taught`` holds. Sorting values alone is several times as fast as finding their order."""
+    distinct, _ = _runs(np.sort(grams))
+    learned, times = _runs(np.sort(grams[taught]))
+    counts = np.zeros(len(distinct), np.int64)
+    counts[np.searchsorted(distinct, learned)] = times
+    return distinct, counts
+
+
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of sorted values, and how often each occurs."""
+    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(ordered)])
+    return ordered[starts], np.diff(starts, append=len(ordered))
+
+
 def by_segment(grams: np.ndarray, counts: np.ndarray, bits: int) -> list[pa.Array]:
     """Columns ``segment``, ``grams`` and ``counts`` with a row for each segment that some of the sorted n-grams fall in."""
     segments, starts = np.unique(grams >> np.uint64(64 - bits), return_index=True)
@@ -146,7 +162,7 @@ def deal_grams(texts: DataFrame, bits: int) -> DataFrame:
                 block, number = Block.read(batch, k), batch.column("block")[k].as_py()
                 order = np.argsort(block.vocabulary)
                 words = block.vocabulary[order], np.bincount(block.tokens[block.taught], minlength=len(order))[order]
-                pairs = add_up(pair_hashes(block.vocabulary[block.tokens])[1], block.taught)
+                pairs = count_taught(pair_hashes(block.vocabulary[block.tokens])[1], block.taught)
                 for word, (grams, counts) in ((False, pairs), (True, words)):
                     columns = by_segment(grams, counts, bits)
                     size = len(columns[0])
